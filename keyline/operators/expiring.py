@@ -29,6 +29,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from keyline.operators.running import running_scan
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 from keyline.operators.timeline import epoch_micros, is_ntz
+from keyline.session import ship_by_value
 
 
 def _period_scan(ttl_us: int):
@@ -85,6 +86,7 @@ def expiring_lookup(
     greatest ``version_tiebreak`` wins.  The value is null when no version existed at the
     refresh or the version's value is null.  ``events`` must have flat columns.
     """
+    ship_by_value()
     ev_cols = events.columns
     vtype = versions.schema[value_col].dataType
     ev = events.select(

@@ -1,0 +1,150 @@
+"""Event-ordered stateful processing for streams read in arrival order.
+
+Rows reach a stateful processor in arrival order, and even within one micro-batch unsorted.
+``OrderedProcessor`` restores event order per key: it appends incoming rows to a list state
+and registers an event-time timer; when the watermark passes rows, it releases them sorted by
+``(time, side, event id)``, drops redelivered copies (an event's copies carry one time, so
+they are released together) and hands them to ``apply``, the key's state machine.  Because
+the watermark trails the newest event time by the lateness bound, every row of a key that
+precedes a released row has arrived, so released rows are final and in order: the output is
+the same whatever the batch boundaries, and the list, value and map states and the timers
+live in the checkpoint, so a restart resumes exactly.
+
+Subclasses implement ``setup`` (create their state), ``apply`` (process released rows and
+return output rows) and optionally ``deadline_us`` (the next event time at which ``apply``
+must run even without new rows, for timeouts).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from keyline.operators.timeline import epoch_micros
+from keyline.session import ship_by_value
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Default watermark delay: the feeds promise at most three days of arrival lateness.
+DEFAULT_LATENESS = "4 days"
+
+
+def to_datetime(us: int) -> dt.datetime:
+    return EPOCH + dt.timedelta(microseconds=int(us))
+
+
+def envelope(df: DataFrame, key_cols: list[str], time_col: str, side: int, id_col: Column,
+             payload: Column) -> DataFrame:
+    """Project a feed onto the processor input layout: keys, ``_t``, ``_us``, ``_side``,
+    ``_eid`` and the payload struct ``_p``."""
+    return df.select(
+        *[F.col(k) for k in key_cols],
+        F.col(time_col).cast("timestamp").alias("_t"),
+        epoch_micros(F.col(time_col), False).alias("_us"),
+        F.lit(side).alias("_side"),
+        id_col.cast("long").alias("_eid"),
+        payload.alias("_p"),
+    )
+
+
+def buffer_schema(payload: StructType) -> StructType:
+    return StructType([
+        StructField("_us", LongType()), StructField("_side", IntegerType()),
+        StructField("_eid", LongType()), StructField("_p", payload),
+    ])
+
+
+class OrderedProcessor(StatefulProcessor):
+    """Base class: buffers a key's rows and releases them in event order."""
+
+    def __init__(self, payload: StructType):
+        self._buffer_schema = buffer_schema(payload)
+        self._fields = payload.fieldNames()
+
+    # Hooks ------------------------------------------------------------------------------
+    def setup(self, handle: StatefulProcessorHandle) -> None:  # pragma: no cover - abstract
+        pass
+
+    def apply(self, key: tuple, rows: list, wm_us: int) -> list[Row]:  # pragma: no cover
+        return []
+
+    def deadline_us(self) -> int | None:
+        return None
+
+    # Spark callbacks --------------------------------------------------------------------
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", self._buffer_schema)
+        self.setup(handle)
+
+    def _plain(self, p) -> tuple | None:
+        # State values are stored as plain tuples (nested Rows do not round-trip); a nested
+        # struct may arrive as a Row, a tuple or a dict.
+        if p is None:
+            return None
+        if isinstance(p, dict):
+            return tuple(p.get(f) for f in self._fields)
+        return tuple(p)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = [(r["_us"], r["_side"], r["_eid"], self._plain(r["_p"])) for r in rows]
+        if new:
+            self.pending.appendList(new)
+            self.handle.registerTimer(min(x[0] for x in new) // 1000 + 1)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        pending = [(p[0], p[1], p[2], self._plain(p[3]))
+                   for p in (self.pending.get() if self.pending.exists() else [])]
+        ready = sorted((p for p in pending if p[0] < wm_us), key=lambda p: (p[0], p[1], p[2]))
+        rest = [p for p in pending if p[0] >= wm_us]
+        if rest:
+            self.pending.put(rest)
+        else:
+            self.pending.clear()
+        rows, seen = [], set()
+        for p in ready:
+            if (p[1], p[2]) not in seen:
+                seen.add((p[1], p[2]))
+                payload = dict(zip(self._fields, p[3])) if p[3] is not None else {}
+                rows.append((p[0], p[1], p[2], payload))
+        out = self.apply(key, rows, wm_us)
+        upcoming = [p[0] for p in rest]
+        deadline = self.deadline_us()
+        if deadline is not None:
+            upcoming.append(deadline)
+        if upcoming:
+            self.handle.registerTimer(min(upcoming) // 1000 + 1)
+        return iter(out)
+
+    def close(self) -> None:
+        pass
+
+
+def ordered_stream(grouped_input: DataFrame, key_cols: list[str], processor: OrderedProcessor,
+                   out_schema: StructType, lateness: str = DEFAULT_LATENESS,
+                   initial_state=None) -> DataFrame:
+    """Apply ``processor`` per key to an enveloped stream (rows with null keys are dropped).
+
+    ``initial_state`` (a grouped static DataFrame) seeds the processor's state on the first run.
+    """
+    ship_by_value()
+    spark = grouped_input.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    keyed = grouped_input.withWatermark("_t", lateness)
+    # One predicate that also reads the event time: the optimizer then keeps it above the
+    # watermark, so keyless heartbeat rows still move the watermark before being dropped.
+    has_key = F.col("_us").isNotNull()
+    for k in key_cols:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = keyed.where(F.when(F.col("_t").isNotNull(), has_key).otherwise(F.lit(False)))
+    return keyed.groupBy(*key_cols).transformWithState(
+        statefulProcessor=processor, outputStructType=out_schema, outputMode="Append",
+        timeMode="EventTime", initialState=initial_state)

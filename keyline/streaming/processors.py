@@ -1,0 +1,310 @@
+"""Per-key state machines run by ``OrderedProcessor`` on event-ordered rows.
+
+Each class is the streaming form of a batch job in ``keyline.plans`` and emits the same
+rows.  Released rows are tuples ``(us, side, event_id, payload)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessorHandle
+from pyspark.sql.types import StructType
+
+from keyline.streaming.ordered import OrderedProcessor, to_datetime
+
+
+class ShipmentMatcher(OrderedProcessor):
+    """One-to-one order/shipment matching (side 0 orders, side 1 shipments).
+
+    Payload: ``shipment_id``.  State: the single waiting row of the key.
+    """
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getValueState(
+            "waiting", "us long, side int, eid long, sid string")
+
+    def apply(self, key, rows, wm_us):
+        (order_id,) = key
+        w = self.waiting.get() if self.waiting.exists() else None
+        out = []
+        for us, side, eid, p in rows:
+            if w is not None and w[1] != side:
+                o, s = (w, (us, side, eid, p["shipment_id"])) if w[1] == 0 else ((us, side, eid, None), w)
+                sid = s[3]
+                out.append(Row(
+                    order_id=order_id, order_event_id=o[2], order_ts=to_datetime(o[0]),
+                    shipment_event_id=s[2], shipment_id=sid, shipment_ts=to_datetime(s[0]),
+                    matched_at=to_datetime(us),
+                    message=f"Order: {order_id} matched with Shipment: {sid if sid is not None else 'null'}"))
+                w = None
+            else:
+                w = (us, side, eid, p["shipment_id"] if side == 1 else None)
+        if w is None:
+            self.waiting.clear()
+        else:
+            self.waiting.update(w)
+        return out
+
+
+class PaymentMatcher(OrderedProcessor):
+    """Order/payment matching with an event-time timeout (side 0 orders, side 1 payments).
+
+    A waiting row is live while ``t < its time + T``.  A waiting order that expires is
+    reported once the watermark shows that no row can arrive before its deadline.
+    """
+
+    def __init__(self, payload: StructType, timeout_s: float = 60.0):
+        super().__init__(payload)
+        self.timeout_us = int(round(timeout_s * 1_000_000))
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getValueState("waiting", "us long, side int, eid long, pid string")
+        self._deadline = None
+
+    def _timeout(self, order_id, w):
+        return Row(outcome="timeout", order_id=order_id, order_event_id=w[2],
+                   order_ts=to_datetime(w[0]), payment_event_id=None, payment_id=None,
+                   payment_ts=None, emitted_at=to_datetime(w[0] + self.timeout_us),
+                   message=f"Order {order_id} did not receive a payment within the expected time.")
+
+    def apply(self, key, rows, wm_us):
+        (order_id,) = key
+        w = self.waiting.get() if self.waiting.exists() else None
+        out = []
+        for us, side, eid, p in rows:
+            if w is not None and us >= w[0] + self.timeout_us:
+                if w[1] == 0:
+                    out.append(self._timeout(order_id, w))
+                w = None
+            if w is not None and w[1] != side:
+                o, pay = (w, (us, side, eid, p["payment_id"])) if w[1] == 0 else ((us, side, eid, None), w)
+                pid = pay[3]
+                out.append(Row(
+                    outcome="matched", order_id=order_id, order_event_id=o[2],
+                    order_ts=to_datetime(o[0]), payment_event_id=pay[2], payment_id=pid,
+                    payment_ts=to_datetime(pay[0]), emitted_at=to_datetime(us),
+                    message=f"Order {order_id} has been matched with payment {pid if pid is not None else 'null'}"))
+                w = None
+            else:
+                w = (us, side, eid, p["payment_id"] if side == 1 else None)
+        # Every row before the watermark has been released, so a deadline at or below it is final.
+        if w is not None and w[0] + self.timeout_us <= wm_us:
+            if w[1] == 0:
+                out.append(self._timeout(order_id, w))
+            w = None
+        if w is None:
+            self.waiting.clear()
+            self._deadline = None
+        else:
+            self.waiting.update(w)
+            self._deadline = w[0] + self.timeout_us
+        return out
+
+    def deadline_us(self):
+        return self._deadline
+
+
+class LatestProfileLookup(OrderedProcessor):
+    """Comments (side 1) take the user's latest earlier profile (side 0); no profile, no row."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", "eid long, name string, age int")
+
+    def apply(self, key, rows, wm_us):
+        (user_id,) = key
+        cur = self.latest.get() if self.latest.exists() else None
+        out = []
+        for _us, side, eid, p in rows:
+            if side == 0:
+                cur = (eid, p["name"], p["age"])
+            elif cur is not None:
+                out.append(Row(event_id=eid, user_id=user_id, profile_event_id=cur[0],
+                               name=cur[1], age=cur[2]))
+        if cur is not None:
+            self.latest.update(cur)
+        return out
+
+
+class CommentProfileJoin(OrderedProcessor):
+    """Running comment map per code (sequence_num -> event_id) plus the latest profile."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", "eid long, name string, age int")
+        self.entries = handle.getMapState("entries", "code int, seq int", "eid long")
+
+    def apply(self, key, rows, wm_us):
+        (user_id,) = key
+        cur = self.latest.get() if self.latest.exists() else None
+        out = []
+        for _us, side, eid, p in rows:
+            if side == 0:
+                cur = (eid, p["name"], p["age"])
+                comments = {}
+            else:
+                code = p["comment_code"]
+                self.entries.updateValue((code, p["sequence_num"]), (eid,))
+                comments = {k[1]: v[0] for k, v in self.entries.iterator() if k[0] == code}
+            out.append(Row(
+                event_id=eid, kind="profile" if side == 0 else "comment", user_id=user_id,
+                comments=dict(sorted(comments.items())),
+                profile_event_id=cur[0] if cur else None, profile_name=cur[1] if cur else None,
+                profile_age=cur[2] if cur else None))
+        if cur is not None:
+            self.latest.update(cur)
+        return out
+
+
+class AgeIndexedMap(OrderedProcessor):
+    """Web (side 0) and app (side 1) profiles upsert age -> name; each row emits the map."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.users = handle.getMapState("users", "age int", "name string")
+
+    def apply(self, key, rows, wm_us):
+        (user_id,) = key
+        out = []
+        for _us, _side, eid, p in rows:
+            self.users.updateValue((p["age"],), (p["name"],))
+            users = {k[0]: v[0] for k, v in self.users.iterator()}
+            out.append(Row(event_id=eid, user_id=user_id, users=dict(sorted(users.items()))))
+        return out
+
+
+class ClassRoster(OrderedProcessor):
+    """Running section and name lists of a class, oldest first."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.lists = handle.getValueState("lists", "sections string, names string")
+
+    def apply(self, key, rows, wm_us):
+        school_id, class_name = key
+        cur = self.lists.get() if self.lists.exists() else None
+        s, n = (cur[0], cur[1]) if cur else (None, None)
+        out = []
+        for _us, _side, eid, p in rows:
+            sec = p["section"] if p["section"] is not None else "null"
+            name = p["student_name"] if p["student_name"] is not None else "null"
+            s = sec if s is None else f"{s}, {sec}"
+            n = name if n is None else f"{n}, {name}"
+            out.append(Row(event_id=eid, school_id=school_id, class_name=class_name,
+                           roster=f"{s} - {n}"))
+        if s is not None:
+            self.lists.update((s, n))
+        return out
+
+
+class StudentSchoolMerge(OrderedProcessor):
+    """Students (side 0) pass through and are stored if their seq is greater; a school row
+    (side 1) re-emits every stored student of the school, enriched."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.students = handle.getMapState("students", "student_id string", "seq int, mesg string")
+
+    def apply(self, key, rows, wm_us):
+        (school_id,) = key
+        out = []
+        for _us, side, eid, p in rows:
+            if side == 0:
+                sid = p["student_id"]
+                stored = self.students.getValue((sid,)) if self.students.containsKey((sid,)) else None
+                if stored is None or p["seq"] > stored[0]:
+                    self.students.updateValue((sid,), (p["seq"], p["mesg"]))
+                out.append(Row(trigger_event_id=eid, kind="student", school_id=school_id,
+                               school_name="", address="", student_id=sid,
+                               combined_message=p["mesg"]))
+            else:
+                for k, v in self.students.iterator():
+                    out.append(Row(trigger_event_id=eid, kind="school", school_id=school_id,
+                                   school_name=p["school_name"], address=p["address"],
+                                   student_id=k[0],
+                                   combined_message=v[1] if v[1] is not None else "null"))
+        return out
+
+
+class RunningProbe(OrderedProcessor):
+    """Updates (side 0) add to a running total and set a per-entry value; reads (side 1)
+    report both."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "total long")
+        self.entries = handle.getMapState("entries", "map_key string", "amount long")
+
+    def apply(self, key, rows, wm_us):
+        (rec_key,) = key
+        total = self.total.get()[0] if self.total.exists() else None
+        out = []
+        for _us, side, eid, p in rows:
+            mk = p["map_key"]
+            if side == 0:
+                total = p["amount"] if total is None else total + p["amount"]
+                self.entries.updateValue((mk,), (p["amount"],))
+            entry = self.entries.getValue((mk,))[0] if self.entries.containsKey((mk,)) else None
+            out.append(Row(event_id=eid, kind="update" if side == 0 else "read", rec_key=rec_key,
+                           map_key=mk, total=total, entry=entry))
+        if total is not None:
+            self.total.update((total,))
+        return out
+
+
+class ValueListGrouping(OrderedProcessor):
+    """Newest-first list of a key's put values; emits the key's new state after each release."""
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "records long, value_list string, last_event_id long")
+
+    def apply(self, key, rows, wm_us):
+        (rec_key,) = key
+        if not rows:
+            return []
+        cur = self.state.get() if self.state.exists() else (0, None, None)
+        records, values, last = cur
+        for _us, _side, eid, p in rows:
+            v = p["rec_value"] if p["rec_value"] is not None else "null"
+            values = v if values is None else f"{v}, {values}"
+            records += 1
+            last = eid
+        self.state.update((records, values, last))
+        return [Row(rec_key=rec_key, records=records, value_list=values, last_event_id=last)]
+
+
+class CredentialCache(OrderedProcessor):
+    """Per service, a cache period of ``ttl`` opened by the first event at or after the
+    previous period's end; a refresh reads the version current at the event.
+
+    The service's versions come from the static version table as initial state.
+    """
+
+    def __init__(self, payload: StructType, ttl_s: float = 86400.0):
+        super().__init__(payload)
+        self.ttl_us = int(round(ttl_s * 1_000_000))
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.versions = handle.getListState("versions", "vf_us long, version_id long, token string")
+        self.period = handle.getValueState("period", "expires_us long, token string")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.versions.appendValue((initialState["vf_us"], initialState["version_id"],
+                                   initialState["secret_token"]))
+
+    def _lookup(self, t_us):
+        best = None
+        if self.versions.exists():
+            for vf, vid, tok in self.versions.get():
+                if vf <= t_us and (best is None or (vf, vid) > (best[0], best[1])):
+                    best = (vf, vid, tok)
+        return best[2] if best else None
+
+    def apply(self, key, rows, wm_us):
+        (service_key,) = key
+        cur = self.period.get() if self.period.exists() else None
+        out = []
+        for us, _side, eid, p in rows:
+            refreshed = cur is None or us >= cur[0]
+            if refreshed:
+                cur = (us + self.ttl_us, self._lookup(us))
+            out.append(Row(log_id=eid, service_key=service_key, received_at=p["received_at"],
+                           secret_token=cur[1], refreshed=refreshed,
+                           expires_at=to_datetime(cur[0])))
+        if cur is not None:
+            self.period.update(cur)
+        return out
