@@ -187,8 +187,7 @@ def age_indexed_user_map_stream(spark: SparkSession, base_dir: str) -> DataFrame
     def project(d: DataFrame) -> DataFrame:
         d = d.where((F.col("source").isin("web", "app") & F.col("age").isNotNull()) | F.col("user_id").isNull())
         side = F.when(F.col("source") == "app", F.lit(1)).otherwise(F.lit(0))
-        return envelope(d, ["user_id"], "event_ts", 0, F.col("event_id"), F.struct("name", "age")
-                        ).withColumn("_side", side)
+        return envelope(d, ["user_id"], "event_ts", side, F.col("event_id"), F.struct("name", "age"))
 
     out = _s(("event_id", LongType()), ("user_id", LongType()),
              ("users", MapType(IntegerType(), StringType())))
@@ -242,9 +241,8 @@ def running_state_probe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         upd = (F.col("op") == "put") & F.col("map_key").isNotNull() & F.col("amount").isNotNull()
         read = (F.col("op") == "get") & F.col("map_key").isNotNull()
         d = d.where(upd | read | F.col("rec_key").isNull())
-        return envelope(d, ["rec_key"], "event_ts", 0, F.col("event_id"),
-                        F.struct("map_key", "amount")).withColumn(
-            "_side", F.when(upd, F.lit(0)).otherwise(F.lit(1)))
+        return envelope(d, ["rec_key"], "event_ts", F.when(upd, F.lit(0)).otherwise(F.lit(1)),
+                        F.col("event_id"), F.struct("map_key", "amount"))
 
     out = _s(("event_id", LongType()), ("kind", StringType()), ("rec_key", StringType()),
              ("map_key", StringType()), ("total", LongType()), ("entry", LongType()))

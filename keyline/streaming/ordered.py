@@ -39,7 +39,7 @@ def to_datetime(us: int) -> dt.datetime:
     return EPOCH + dt.timedelta(microseconds=int(us))
 
 
-def envelope(df: DataFrame, key_cols: list[str], time_col: str, side: int, id_col: Column,
+def envelope(df: DataFrame, key_cols: list[str], time_col: str, side: int | Column, id_col: Column,
              payload: Column) -> DataFrame:
     """Project a feed onto the processor input layout: keys, ``_t``, ``_us``, ``_side``,
     ``_eid`` and the payload struct ``_p``."""
@@ -47,7 +47,7 @@ def envelope(df: DataFrame, key_cols: list[str], time_col: str, side: int, id_co
         *[F.col(k) for k in key_cols],
         F.col(time_col).cast("timestamp").alias("_t"),
         epoch_micros(F.col(time_col), False).alias("_us"),
-        F.lit(side).alias("_side"),
+        (side if isinstance(side, Column) else F.lit(side)).cast("int").alias("_side"),
         id_col.cast("long").alias("_eid"),
         payload.alias("_p"),
     )
