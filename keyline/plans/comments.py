@@ -152,3 +152,25 @@ def age_maps(pf: DataFrame) -> DataFrame:
 def age_indexed_user_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age-indexed map of profile names per user, emitted on every profile row."""
     return age_maps(profiles(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect).
+
+NESTED_USER_MAP_SNAPSHOT_SQL = """
+WITH c AS (SELECT DISTINCT ON (event_id) * FROM comment_feed),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id, comment_code, sequence_num
+                                        ORDER BY event_ts DESC, event_id DESC) AS rn FROM c)
+SELECT user_id, comment_code, sequence_num, name, age, event_id FROM r WHERE rn = 1
+"""
+
+PROFILE_LOOKUP_LATEST_SQL = """
+WITH c AS (SELECT DISTINCT ON (event_id) * FROM comment_feed),
+     p AS (SELECT DISTINCT ON (event_id) * FROM profile_feed),
+     tl AS (SELECT user_id, event_ts, 0 AS side, event_id, {'id': event_id, 'name': name, 'age': age} AS prof FROM p
+            UNION ALL SELECT user_id, event_ts, 1, event_id, NULL FROM c),
+     s AS (SELECT *, last_value(prof IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY event_ts, side, event_id
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latest
+           FROM tl)
+SELECT event_id, user_id, latest.id AS profile_event_id, latest.name AS name, latest.age AS age
+FROM s WHERE side = 1 AND latest IS NOT NULL
+"""

@@ -96,3 +96,43 @@ def time_sort_asc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log rows in chronological ISO time order, with their positions."""
     rows = _iso_rows(spark, base_dir)
     return positions(rows, [F.col("iso_ts").asc_nulls_last()]).select("log_id", "iso_ts", "pos")
+
+
+# Reference SQL (DuckDB dialect) for the stateless device-log jobs.
+
+HOUR_MINUTE_LABEL_SQL = """
+SELECT log_id, strftime(timezone('UTC', received_at), '%H:%M') AS hhmm FROM device_log
+"""
+
+DATE_PLUS_MILLIS_SQL = """
+SELECT log_id, CAST(log_date AS TIMESTAMP) + to_milliseconds(offset_ms) AS device_ts FROM device_log
+"""
+
+FRACTION_TRIM_SQL = r"""
+SELECT log_id,
+       CASE WHEN regexp_full_match(raw_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+                 AND try_strptime(substr(raw_time, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            THEN substr(raw_time, 1, 19) END AS trimmed
+FROM device_log
+"""
+
+TIMESTAMP_NORMALIZATION_SQL = r"""
+WITH parts AS (
+  SELECT log_id,
+    CASE
+      WHEN regexp_full_match(raw_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN raw_time
+      WHEN regexp_full_match(raw_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}') THEN raw_time || ':00'
+      WHEN regexp_full_match(raw_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?(Z|[+-]\d{4})?')
+        THEN substr(raw_time, 1, 10) || ' ' || substr(raw_time, 12, 8)
+      WHEN regexp_full_match(raw_time, '\d{14}')
+        THEN substr(raw_time, 1, 4) || '-' || substr(raw_time, 5, 2) || '-' || substr(raw_time, 7, 2) || ' '
+             || substr(raw_time, 9, 2) || ':' || substr(raw_time, 11, 2) || ':' || substr(raw_time, 13, 2)
+      WHEN regexp_full_match(raw_time, '\d{12}')
+        THEN substr(raw_time, 1, 4) || '-' || substr(raw_time, 5, 2) || '-' || substr(raw_time, 7, 2) || ' '
+             || substr(raw_time, 9, 2) || ':' || substr(raw_time, 11, 2) || ':00'
+    END AS cand
+  FROM device_log)
+SELECT log_id,
+       CASE WHEN try_strptime(cand, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN cand END AS normalized
+FROM parts
+"""

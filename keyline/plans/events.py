@@ -97,3 +97,27 @@ def order_line_pairs(orders: DataFrame, lines: DataFrame,
 def order_lineitem_pairing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The line item each order pairs with under the one-to-one consuming match."""
     return order_line_pairs(read_table(spark, base_dir, "orders"), read_table(spark, base_dir, "lineitem"))
+
+
+# Reference SQL (DuckDB dialect).
+
+ORDER_LINEITEM_PAIRING_SQL = """
+WITH tl AS (SELECT o_orderkey AS k, o_orderdate AS t, 0 AS side, NULL::INTEGER AS ln, NULL::BIGINT AS pk,
+                   NULL::BIGINT AS sk FROM orders WHERE o_orderdate IS NOT NULL
+            UNION ALL SELECT l_orderkey, l_shipdate, 1, l_linenumber, l_partkey, l_suppkey
+            FROM lineitem WHERE l_shipdate IS NOT NULL),
+a AS (SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS pside, lag(t) OVER w AS pt,
+             lag(ln) OVER w AS pln, lag(pk) OVER w AS ppk, lag(sk) OVER w AS psk
+      FROM tl WINDOW w AS (PARTITION BY k ORDER BY t, side, ln, pk, sk)),
+b AS (SELECT *, max(CASE WHEN pside IS NULL OR pside = side THEN rn END) OVER (
+                   PARTITION BY k ORDER BY t, side, ln, pk, sk
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs FROM a)
+SELECT k AS o_orderkey,
+       CASE WHEN side = 0 THEN t ELSE pt END AS o_orderdate,
+       CASE WHEN side = 1 THEN ln ELSE pln END AS l_linenumber,
+       CASE WHEN side = 1 THEN pk ELSE ppk END AS l_partkey,
+       CASE WHEN side = 1 THEN sk ELSE psk END AS l_suppkey,
+       CASE WHEN side = 1 THEN t ELSE pt END AS l_shipdate,
+       CASE WHEN side = 1 THEN t < pt ELSE pt < t END AS line_first
+FROM b WHERE (rn - rs) % 2 = 1
+"""

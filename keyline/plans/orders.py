@@ -224,3 +224,100 @@ def orphan_payment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     payments = clean_orders(spark, base_dir, "payment_feed")
     return payments.join(orders, "order_id", "left_anti").select(
         "event_id", "order_id", "payment_id", "event_ts", "amount", "method")
+
+
+# Reference SQL (DuckDB dialect).  The matching queries state the run rule directly: a row
+# starts a run when the previous row of its order is on the same side (or, with the timeout,
+# 60 s or more older); odd offsets from the run start pair with the row before them.
+
+_CLEAN_SQL = """
+o AS (SELECT DISTINCT ON (event_id) * FROM order_feed WHERE order_id IS NOT NULL AND event_ts IS NOT NULL),
+{other} AS (SELECT DISTINCT ON (event_id) * FROM {feed} WHERE order_id IS NOT NULL AND event_ts IS NOT NULL)
+"""
+
+ORDER_SHIPMENT_MATCHING_SQL = "WITH " + _CLEAN_SQL.format(other="s", feed="shipment_feed") + """,
+tl AS (SELECT order_id, event_ts AS t, 0 AS side, event_id, NULL::VARCHAR AS sid FROM o
+       UNION ALL SELECT order_id, event_ts, 1, event_id, shipment_id FROM s),
+a AS (SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS pside, lag(event_id) OVER w AS pid,
+             lag(t) OVER w AS pt, lag(sid) OVER w AS psid
+      FROM tl WINDOW w AS (PARTITION BY order_id ORDER BY t, side, event_id)),
+b AS (SELECT *, max(CASE WHEN pside IS NULL OR pside = side THEN rn END) OVER (
+                   PARTITION BY order_id ORDER BY t, side, event_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs FROM a)
+SELECT order_id,
+       CASE WHEN side = 0 THEN event_id ELSE pid END AS order_event_id,
+       CASE WHEN side = 0 THEN t ELSE pt END AS order_ts,
+       CASE WHEN side = 1 THEN event_id ELSE pid END AS shipment_event_id,
+       CASE WHEN side = 1 THEN sid ELSE psid END AS shipment_id,
+       CASE WHEN side = 1 THEN t ELSE pt END AS shipment_ts,
+       t AS matched_at,
+       'Order: ' || order_id || ' matched with Shipment: ' || coalesce(CASE WHEN side = 1 THEN sid ELSE psid END, 'null') AS message
+FROM b WHERE (rn - rs) % 2 = 1
+"""
+
+_PAYMENT_RUNS_SQL = "WITH " + _CLEAN_SQL.format(other="p", feed="payment_feed") + """,
+tl AS (SELECT order_id, event_ts AS t, 0 AS side, event_id, NULL::VARCHAR AS pay FROM o
+       UNION ALL SELECT order_id, event_ts, 1, event_id, payment_id FROM p),
+a AS (SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS pside, lag(event_id) OVER w AS pid,
+             lag(t) OVER w AS pt, lag(pay) OVER w AS ppay, lead(t) OVER w AS nt
+      FROM tl WINDOW w AS (PARTITION BY order_id ORDER BY t, side, event_id)),
+b AS (SELECT *, max(CASE WHEN pside IS NULL OR pside = side OR t >= pt + INTERVAL 60 SECOND THEN rn END) OVER (
+                   PARTITION BY order_id ORDER BY t, side, event_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs FROM a)
+"""
+
+ORDER_PAYMENT_MATCHING_SQL = _PAYMENT_RUNS_SQL + """
+SELECT 'matched' AS outcome, order_id,
+       CASE WHEN side = 0 THEN event_id ELSE pid END AS order_event_id,
+       CASE WHEN side = 0 THEN t ELSE pt END AS order_ts,
+       CASE WHEN side = 1 THEN event_id ELSE pid END AS payment_event_id,
+       CASE WHEN side = 1 THEN pay ELSE ppay END AS payment_id,
+       CASE WHEN side = 1 THEN t ELSE pt END AS payment_ts,
+       t AS emitted_at,
+       'Order ' || order_id || ' has been matched with payment ' || coalesce(CASE WHEN side = 1 THEN pay ELSE ppay END, 'null') AS message
+FROM b WHERE (rn - rs) % 2 = 1
+UNION ALL
+SELECT 'timeout', order_id, event_id, t, NULL, NULL, NULL, t + INTERVAL 60 SECOND,
+       'Order ' || order_id || ' did not receive a payment within the expected time.'
+FROM b WHERE (rn - rs) % 2 = 0 AND side = 0 AND (nt IS NULL OR nt >= t + INTERVAL 60 SECOND)
+"""
+
+UNPAID_ORDER_ALERTS_SQL = _PAYMENT_RUNS_SQL + """
+SELECT order_id, event_id AS order_event_id, t AS order_ts, t + INTERVAL 60 SECOND AS alert_at,
+       'Order ' || order_id || ' did not receive a payment within the expected time.' AS message
+FROM b WHERE (rn - rs) % 2 = 0 AND side = 0 AND (nt IS NULL OR nt >= t + INTERVAL 60 SECOND)
+"""
+
+FEED_MERGE_TIMELINE_SQL = "WITH " + _CLEAN_SQL.format(other="p", feed="payment_feed") + """,
+tl AS (SELECT order_id, 'order' AS side, 0 AS s, event_id, event_ts, NULL::VARCHAR AS payment_id FROM o
+       UNION ALL SELECT order_id, 'payment', 1, event_id, event_ts, payment_id FROM p)
+SELECT order_id, side, event_id, event_ts, payment_id,
+       row_number() OVER (PARTITION BY order_id ORDER BY event_ts, s, event_id) AS pos
+FROM tl
+"""
+
+ORPHAN_PAYMENT_REPORT_SQL = "WITH " + _CLEAN_SQL.format(other="p", feed="payment_feed") + """
+SELECT event_id, order_id, payment_id, event_ts, amount, method
+FROM p WHERE order_id NOT IN (SELECT order_id FROM o)
+"""
+
+PAYMENT_DELAY_BY_CHANNEL_SQL = f"""
+WITH m AS ({ORDER_PAYMENT_MATCHING_SQL}),
+     ch AS (SELECT DISTINCT ON (event_id) event_id, channel FROM order_feed),
+     d AS (SELECT ch.channel, (epoch_us(m.payment_ts) - epoch_us(m.order_ts)) / 1e6 AS delay_s
+           FROM m JOIN ch ON m.order_event_id = ch.event_id WHERE m.outcome = 'matched')
+SELECT channel, count(*) AS pairs, avg(delay_s) AS mean_delay_s, min(delay_s) AS min_delay_s,
+       max(delay_s) AS max_delay_s
+FROM d GROUP BY channel
+"""
+
+PAYMENT_TIMEOUT_DAILY_SQL = f"""
+WITH m AS ({ORDER_PAYMENT_MATCHING_SQL}),
+     ch AS (SELECT DISTINCT ON (event_id) event_id, channel FROM order_feed),
+     d AS (SELECT CAST(timezone('UTC', m.order_ts) AS DATE) AS day, ch.channel, m.outcome
+           FROM m JOIN ch ON m.order_event_id = ch.event_id)
+SELECT day, channel, count(*) FILTER (WHERE outcome = 'matched') AS matched,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timed_out,
+       count(*) FILTER (WHERE outcome = 'timeout') / count(*) AS timeout_share
+FROM d GROUP BY day, channel
+"""

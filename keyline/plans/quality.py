@@ -148,3 +148,29 @@ def distinct_customers_daily_approx(spark: SparkSession, base_dir: str, rsd: flo
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("customer_id", rsd).alias("est_customers"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH f AS (
+  SELECT 'order_feed' AS feed, * FROM (SELECT DISTINCT ON (event_id) event_id, event_ts, ingest_ts FROM order_feed)
+  UNION ALL SELECT 'payment_feed', * FROM (SELECT DISTINCT ON (event_id) event_id, event_ts, ingest_ts FROM payment_feed)
+  UNION ALL SELECT 'shipment_feed', * FROM (SELECT DISTINCT ON (event_id) event_id, event_ts, ingest_ts FROM shipment_feed)),
+d AS (SELECT feed, CAST(timezone('UTC', event_ts) AS DATE) AS day,
+             (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS delay_s
+      FROM f WHERE event_ts IS NOT NULL)
+SELECT feed, day, count(*) AS events, count(*) FILTER (WHERE delay_s > 600) AS late_events,
+       max(delay_s) AS max_delay_s, count(*) FILTER (WHERE delay_s < 0) AS early_events
+FROM d GROUP BY feed, day
+"""
+
+FEED_INGEST_VALIDATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, count(*) AS rows_read, count(*) - count(DISTINCT event_id) AS duplicate_rows,
+       count(DISTINCT CASE WHEN {" OR ".join(f"{k} IS NULL" for k in keys)} OR event_ts IS NULL THEN event_id END)
+           AS quarantined,
+       count(DISTINCT event_id) - count(DISTINCT CASE WHEN {" OR ".join(f"{k} IS NULL" for k in keys)}
+                                                      OR event_ts IS NULL THEN event_id END) AS clean_rows
+FROM {feed}"""
+    for feed, keys in FEED_KEYS.items()
+)

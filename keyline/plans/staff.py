@@ -62,3 +62,28 @@ def optional_value_default(spark: SparkSession, base_dir: str, default: int = 0)
 def optional_value_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """'Got a value: <bonus>' or 'No value found' per employee."""
     return staff(spark, base_dir).select("emp_id", label_presence(F.col("bonus")).alias("presence"))
+
+
+# Reference SQL (DuckDB dialect) for the staff jobs with their default parameters.
+
+SALARY_BY_ID_SET_SQL = """
+SELECT emp_id, salary FROM staff WHERE emp_id IN (SELECT emp_id FROM staff)
+"""
+
+NAME_CODE_ASSIGNMENT_SQL = """
+SELECT emp_id,
+       CASE WHEN name = 'prkash' AND lname = 'mahali' THEN 'pkm'
+            WHEN name = 'pratik' AND lname = 'mahali' THEN 'pm'
+            ELSE 'PKMM' END AS code
+FROM staff
+"""
+
+OPTIONAL_VALUE_DEFAULT_SQL = """
+SELECT emp_id, coalesce(bonus, 0) AS bonus_or_default FROM staff
+"""
+
+OPTIONAL_VALUE_LABEL_SQL = """
+SELECT emp_id, CASE WHEN bonus IS NOT NULL THEN 'Got a value: ' || CAST(bonus AS VARCHAR)
+                    ELSE 'No value found' END AS presence
+FROM staff
+"""

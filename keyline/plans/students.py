@@ -151,3 +151,57 @@ def final_rosters(st: DataFrame) -> DataFrame:
 def class_roster_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """The complete section and name lists of each class."""
     return final_rosters(students(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect).
+
+LATEST_STUDENT_VERSION_SQL = """
+WITH s AS (SELECT DISTINCT ON (event_id) * FROM student_feed),
+     r AS (SELECT *, row_number() OVER (PARTITION BY school_id, student_id
+                                        ORDER BY seq DESC, event_ts, event_id) AS rn FROM s)
+SELECT school_id, student_id, seq, mesg, student_name, event_id, event_ts FROM r WHERE rn = 1
+"""
+
+SCHOOL_ROSTER_SNAPSHOT_SQL = f"""
+WITH lv AS ({LATEST_STUDENT_VERSION_SQL}),
+     sc AS (SELECT DISTINCT ON (event_id) * FROM school_feed),
+     ls AS (SELECT *, row_number() OVER (PARTITION BY school_id ORDER BY event_ts DESC, event_id DESC) AS rn FROM sc)
+SELECT lv.school_id, lv.student_id, lv.seq, lv.mesg, ls.school_name, ls.address
+FROM lv LEFT JOIN ls ON lv.school_id = ls.school_id AND ls.rn = 1
+"""
+
+CLASS_ROSTER_FINAL_SQL = """
+WITH s AS (SELECT DISTINCT ON (event_id) * FROM student_feed)
+SELECT school_id, class_name, count(*) AS row_count,
+       string_agg(coalesce(section, 'null'), ', ' ORDER BY event_ts, event_id) || ' - ' ||
+       string_agg(coalesce(student_name, 'null'), ', ' ORDER BY event_ts, event_id) AS roster
+FROM s GROUP BY school_id, class_name
+"""
+
+CLASS_SECTION_LISTS_SQL = """
+WITH s AS (SELECT DISTINCT ON (event_id) * FROM student_feed)
+SELECT event_id, school_id, class_name,
+       string_agg(coalesce(section, 'null'), ', ') OVER w || ' - ' ||
+       string_agg(coalesce(student_name, 'null'), ', ') OVER w AS roster
+FROM s
+WINDOW w AS (PARTITION BY school_id, class_name ORDER BY event_ts, event_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STUDENT_SCHOOL_MERGE_SQL = """
+WITH s AS (SELECT DISTINCT ON (event_id) * FROM student_feed),
+     sc AS (SELECT DISTINCT ON (event_id) * FROM school_feed),
+     m AS (SELECT *, max(seq) OVER (PARTITION BY school_id, student_id ORDER BY event_ts, event_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM s),
+     acc AS (SELECT school_id, student_id, mesg, event_ts AS start_ts,
+                    lead(event_ts) OVER (PARTITION BY school_id, student_id ORDER BY event_ts, event_id) AS until_ts
+             FROM m WHERE prior IS NULL OR seq > prior)
+SELECT event_id AS trigger_event_id, 'student' AS kind, school_id, '' AS school_name, '' AS address,
+       student_id, mesg AS combined_message
+FROM s
+UNION ALL
+SELECT sc.event_id, 'school', sc.school_id, sc.school_name, sc.address, acc.student_id,
+       coalesce(acc.mesg, 'null')
+FROM sc JOIN acc ON sc.school_id = acc.school_id
+WHERE acc.start_ts <= sc.event_ts AND (acc.until_ts IS NULL OR acc.until_ts > sc.event_ts)
+"""
