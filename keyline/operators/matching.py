@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, assign_chunks
+from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, split_hot
 from keyline.operators.timeline import ORDER, epoch_micros, is_ntz, seconds_interval
 
 ROW_FIELDS = ("_side", "_t", "_o", "_l", "_r")
@@ -40,25 +40,50 @@ def _breaks(prev: Column, side: Column, t: Column, timeout_s: float | None) -> C
     return cond
 
 
-def annotate_matches(
-    timeline: DataFrame,
-    key_cols: Sequence[str],
-    timeout_s: float | None = None,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
-    """Annotate every timeline row with its matching outcome.
+def _row():
+    return F.struct(*[F.col(c) for c in ROW_FIELDS])
 
-    Adds ``_prev`` (the previous row of the key, a struct of ``_side, _t, _o, _l, _r``),
-    ``_paired`` (this row pairs with ``_prev``) and ``_expired`` (this row waits and is never
-    paired or replaced while live; only meaningful with a timeout, or for the last waiting
-    row of a key without one).
-    """
-    keys = list(key_cols)
-    row = F.struct(*[F.col(c) for c in ROW_FIELDS])
-    df = timeline.withColumn("_us", epoch_micros(F.col("_t"), is_ntz(timeline, "_t")))
-    df = assign_chunks(df, keys, "_us", rows_per_chunk)
 
+def _drop_copies(df: DataFrame, w) -> DataFrame:
+    """Drop redelivered copies: a copy has the same side and tie-breakers (which include the
+    event id) as the row before it, since copies sort next to each other."""
+    ident = F.struct("_side", "_o")
+    df = df.withColumn("_fresh", F.coalesce(F.lag(ident).over(w) != ident, F.lit(True)))
+    return df.where(F.col("_fresh")).drop("_fresh")
+
+
+def _finish(df: DataFrame, prev, nxt, grn, run_start, timeout_s: float | None) -> DataFrame:
+    df = df.withColumn("_prev", prev).withColumn("_runpos", grn - run_start)
+    paired = (F.col("_runpos") % 2) == 1
+    waits_out = nxt.isNull()
+    if timeout_s is not None:
+        waits_out = waits_out | (nxt["_t"] >= F.col("_t") + seconds_interval(timeout_s))
+    return df.withColumn("_paired", paired).withColumn("_expired", ~paired & waits_out)
+
+
+def _plain(df: DataFrame, keys: list[str], timeout_s: float | None, dedup: bool) -> DataFrame:
+    """The whole computation as windows over each key (one exchange, one sort)."""
+    w = Window.partitionBy(*keys).orderBy(*ORDER)
+    if dedup:
+        df = _drop_copies(df, w)
+    df = (
+        df.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_lprev", F.lag(_row()).over(w))
+        .withColumn("_lnext", F.lead(_row()).over(w))
+    )
+    is_break = _breaks(F.col("_lprev"), F.col("_side"), F.col("_t"), timeout_s)
+    df = df.withColumn("_brk", F.when(is_break, F.col("_rn")))
+    run_start = F.max("_brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = _finish(df, F.col("_lprev"), F.col("_lnext"), F.col("_rn"), run_start, timeout_s)
+    return out.drop("_rn", "_lprev", "_lnext", "_brk")
+
+
+def _chunked(df: DataFrame, keys: list[str], timeout_s: float | None, dedup: bool) -> DataFrame:
+    """Hot keys: windows per (key, chunk) plus carries from the earlier chunks."""
+    row = _row()
     wc = Window.partitionBy(*keys, "_chunk").orderBy(*ORDER)
+    if dedup:
+        df = _drop_copies(df, wc)
     df = (
         df.withColumn("_rn", F.row_number().over(wc))
         .withColumn("_lprev", F.lag(row).over(wc))
@@ -68,13 +93,11 @@ def annotate_matches(
         (F.col("_rn") > 1) & _breaks(F.col("_lprev"), F.col("_side"), F.col("_t"), timeout_s),
         F.col("_rn"),
     )
-
-    # Carries for the chunks of hot keys, computed on one row per chunk.
+    # One summary row per chunk: size, first and last row, last internal run start.
     wk = Window.partitionBy(*keys).orderBy("_chunk")
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        df.where(F.col("_hot"))
-        .groupBy(*keys, "_chunk")
+        df.groupBy(*keys, "_chunk")
         .agg(
             F.count(F.lit(1)).alias("_cn"),
             F.min_by(row, F.col("_rn")).alias("_first"),
@@ -85,45 +108,53 @@ def annotate_matches(
         .withColumn("_cprev", F.lag("_last").over(wk))
         .withColumn("_cnext", F.lead("_first").over(wk))
     )
-    first_breaks = _breaks(
-        F.col("_cprev"), F.col("_first._side"), F.col("_first._t"), timeout_s
-    )
+    first_breaks = _breaks(F.col("_cprev"), F.col("_first._side"), F.col("_first._t"), timeout_s)
     summary = (
         summary.withColumn(
             "_cmax",
-            F.coalesce(
-                F.col("_imax") + F.col("_off"),
-                F.when(first_breaks, F.col("_off") + F.lit(1)),
-            ),
+            F.coalesce(F.col("_imax") + F.col("_off"), F.when(first_breaks, F.col("_off") + F.lit(1))),
         )
         .withColumn("_crs", F.max("_cmax").over(before))
         .select(*keys, "_chunk", "_off", "_cprev", "_cnext", "_crs")
     )
-
     # At most rows / rows_per_chunk + hot keys rows: bounded, so it is broadcast.
     df = df.join(F.broadcast(summary), [*keys, "_chunk"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_cprev")).otherwise(F.col("_lprev"))
-    df = (
-        df.withColumn("_prev", prev)
-        .withColumn("_next", F.coalesce(F.col("_lnext"), F.col("_cnext")))
-        .withColumn("_grn", F.col("_rn") + F.coalesce(F.col("_off"), F.lit(0)))
-    )
-    is_break = _breaks(F.col("_prev"), F.col("_side"), F.col("_t"), timeout_s)
+    nxt = F.coalesce(F.col("_lnext"), F.col("_cnext"))
+    df = df.withColumn("_p", prev).withColumn("_grn", F.col("_rn") + F.col("_off"))
+    is_break = _breaks(F.col("_p"), F.col("_side"), F.col("_t"), timeout_s)
+    df = df.withColumn("_brk", F.when(is_break, F.col("_grn")))
     run_start = F.coalesce(
-        F.max(F.when(is_break, F.col("_grn"))).over(
-            wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+        F.max("_brk").over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         F.col("_crs"),
     )
-    df = df.withColumn("_runpos", F.col("_grn") - run_start)
-    paired = (F.col("_runpos") % 2) == 1
-    waits_out = F.col("_next").isNull()
-    if timeout_s is not None:
-        waits_out = waits_out | (F.col("_next._t") >= F.col("_t") + seconds_interval(timeout_s))
-    return df.withColumn("_paired", paired).withColumn("_expired", ~paired & waits_out).drop(
-        "_us", "_hot", "_chunk", "_rn", "_lprev", "_lnext", "_off", "_cprev", "_cnext",
-        "_crs", "_grn", "_next",
-    )
+    out = _finish(df, F.col("_p"), nxt, F.col("_grn"), run_start, timeout_s)
+    return out.drop("_chunk", "_rn", "_lprev", "_lnext", "_off", "_cprev", "_cnext", "_crs",
+                    "_grn", "_p", "_brk")
+
+
+def annotate_matches(
+    timeline: DataFrame,
+    key_cols: Sequence[str],
+    timeout_s: float | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    dedup: bool = False,
+) -> DataFrame:
+    """Annotate every timeline row with its matching outcome.
+
+    Adds ``_prev`` (the previous row of the key, a struct of ``_side, _t, _o, _l, _r``),
+    ``_paired`` (this row pairs with ``_prev``) and ``_expired`` (this row waits and is never
+    paired or replaced while live; without a timeout, the row left waiting at the end).
+    With ``dedup`` a row equal to its predecessor in side and tie-breakers (a redelivered copy,
+    when the tie-breakers hold the event id) is dropped first, inside the same window.
+    """
+    keys = list(key_cols)
+    df = timeline.withColumn("_us", epoch_micros(F.col("_t"), is_ntz(timeline, "_t")))
+    cold, hot = split_hot(df, keys, "_us", rows_per_chunk)
+    out = _plain(cold, keys, timeout_s, dedup)
+    if hot is not None:
+        out = out.unionByName(_chunked(hot, keys, timeout_s, dedup))
+    return out.drop("_us")
 
 
 def matched_pairs(annotated: DataFrame) -> DataFrame:
@@ -146,3 +177,25 @@ def expired_left_rows(annotated: DataFrame) -> DataFrame:
         F.col("_l").alias("left"),
         F.col("_t").alias("left_t"),
     )
+
+
+def outcomes(annotated: DataFrame, timeout_s: float) -> DataFrame:
+    """Matches and side-0 timeouts in one pass over ``annotate_matches`` output.
+
+    Columns: the key columns, ``outcome`` ('matched' or 'timeout'), ``left``, ``right``
+    (null on timeout), ``left_t``, ``right_t`` and ``emitted_at`` (the pair's later time, or
+    ``left_t + T``).
+    """
+    own_left = F.col("_side") == 0
+    matched = F.col("_paired")
+    timed_out = F.col("_expired") & own_left
+    left_t = F.when(matched & ~own_left, F.col("_prev._t")).otherwise(F.col("_t"))
+    return annotated.where(matched | timed_out).select(
+        *[c for c in annotated.columns if not c.startswith("_")],
+        F.when(matched, F.lit("matched")).otherwise(F.lit("timeout")).alias("outcome"),
+        F.when(matched & ~own_left, F.col("_prev._l")).otherwise(F.col("_l")).alias("left"),
+        F.when(matched, F.when(own_left, F.col("_prev._r")).otherwise(F.col("_r"))).alias("right"),
+        left_t.alias("left_t"),
+        F.when(matched, F.when(own_left, F.col("_prev._t")).otherwise(F.col("_t"))).alias("right_t"),
+        F.when(matched, F.col("_t")).otherwise(F.col("_t") + seconds_interval(timeout_s)).alias("emitted_at"),
+    )

@@ -1,9 +1,9 @@
 """Running (emit-per-row) aggregates over a key's timeline, safe for hot keys.
 
 A running aggregate is a window over ``RUN`` = rows from the key's first row up to the
-current one.  ``running_scan`` evaluates it per ``(key, _chunk)`` (see
-``keyline.operators.skew``) and adds a carry: the same aggregate over all earlier chunks of
-the key, computed on one summary row per chunk.  Supported kinds:
+current one.  Cold keys get exactly that window.  Hot keys (``keyline.operators.skew``) get
+it per ``(key, _chunk)`` plus a carry: the same aggregate over all earlier chunks of the
+key, computed on one summary row per chunk.  Supported kinds:
 
 * ``"last"``  last non-null value up to and including the row (carry: last non-null chunk value),
 * ``"sum"``   running sum, null while every value so far is null,
@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, assign_chunks
+from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, split_hot
 from keyline.operators.timeline import epoch_micros, is_ntz
 
 KINDS = ("last", "sum", "count", "max", "max_before")
@@ -33,59 +33,53 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _chunked(df: DataFrame, keys: list[str], time_col: str, rows_per_chunk: int) -> DataFrame:
-    df = df.withColumn("_us", epoch_micros(F.col(time_col), is_ntz(df, time_col)))
-    return assign_chunks(df, keys, "_us", rows_per_chunk).drop("_us")
+def _with_micros(df: DataFrame, time_col: str) -> DataFrame:
+    return df.withColumn("_us", epoch_micros(F.col(time_col), is_ntz(df, time_col)))
 
 
-def running_scan(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    order_cols: Sequence[str | Column],
-    time_col: str,
-    aggs: Mapping[str, tuple[str, Column]],
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
-    """Add one column per entry of ``aggs`` (name -> (kind, value expression)).
+def _local(kind: str, expr: Column, run, before_row) -> Column:
+    if kind == "last":
+        return F.last(expr, ignorenulls=True).over(run)
+    if kind == "sum":
+        return F.sum(expr).over(run)
+    if kind == "count":
+        return F.count(expr).over(run)
+    if kind == "max":
+        return F.max(expr).over(run)
+    return F.max(expr).over(before_row)
 
-    ``order_cols`` must start with ``time_col`` and be unique within a key.
-    """
-    keys = list(key_cols)
-    order = _cols(order_cols)
+
+def _scan_plain(df: DataFrame, keys: list[str], order: list[Column],
+                aggs: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = w.rowsBetween(Window.unboundedPreceding, -1)
+    for name, (kind, expr) in aggs.items():
+        df = df.withColumn(name, _local(kind, expr, run, before_row))
+    return df
+
+
+def _scan_chunked(df: DataFrame, keys: list[str], order: list[Column],
+                  aggs: Mapping[str, tuple[str, Column]]) -> DataFrame:
     ostruct = F.struct(*order)
-    df = _chunked(df, keys, time_col, rows_per_chunk)
-    run = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = w.rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-
     summary_aggs, carries = [], []
     for name, (kind, expr) in aggs.items():
-        if kind not in KINDS:
-            raise ValueError(f"unknown running aggregate {kind!r}")
+        df = df.withColumn(f"_l_{name}", _local(kind, expr, run, before_row))
         if kind == "last":
-            local = F.last(expr, ignorenulls=True).over(run)
             summary_aggs.append(F.max_by(expr, F.when(expr.isNotNull(), ostruct)).alias(f"_s_{name}"))
             carries.append(F.last(f"_s_{name}", ignorenulls=True).over(before).alias(f"_c_{name}"))
-        elif kind == "sum":
-            local = F.sum(expr).over(run)
-            summary_aggs.append(F.sum(expr).alias(f"_s_{name}"))
-            carries.append(F.sum(f"_s_{name}").over(before).alias(f"_c_{name}"))
-        elif kind == "count":
-            local = F.count(expr).over(run)
-            summary_aggs.append(F.count(expr).alias(f"_s_{name}"))
+        elif kind in ("sum", "count"):
+            agg = F.sum(expr) if kind == "sum" else F.count(expr)
+            summary_aggs.append(agg.alias(f"_s_{name}"))
             carries.append(F.sum(f"_s_{name}").over(before).alias(f"_c_{name}"))
         else:
-            frame = run if kind == "max" else Window.partitionBy(*keys, "_chunk").orderBy(
-                *order).rowsBetween(Window.unboundedPreceding, -1)
-            local = F.max(expr).over(frame)
             summary_aggs.append(F.max(expr).alias(f"_s_{name}"))
             carries.append(F.max(f"_s_{name}").over(before).alias(f"_c_{name}"))
-        df = df.withColumn(f"_l_{name}", local)
-
-    summary = (
-        df.where(F.col("_hot")).groupBy(*keys, "_chunk").agg(*summary_aggs)
-        .select(*keys, "_chunk", *carries)
-    )
+    summary = df.groupBy(*keys, "_chunk").agg(*summary_aggs).select(*keys, "_chunk", *carries)
     # At most rows / rows_per_chunk + hot keys rows: bounded, so it is broadcast.
     df = df.join(F.broadcast(summary), [*keys, "_chunk"], "left")
     for name, (kind, _) in aggs.items():
@@ -100,48 +94,78 @@ def running_scan(
         else:
             out = F.greatest(loc, car)
         df = df.withColumn(name, out).drop(f"_l_{name}", f"_c_{name}")
-    return df.drop("_hot", "_chunk")
+    return df.drop("_chunk")
 
 
-def running_list(
+def running_scan(
     df: DataFrame,
     key_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     time_col: str,
-    value: Column,
-    out_col: str,
-    newest_first: bool,
-    sep: str = ", ",
+    aggs: Mapping[str, tuple[str, Column]],
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Add ``out_col``: the key's values up to and including the row, joined by ``sep``.
+    """Add one column per entry of ``aggs`` (name -> (kind, value expression)).
 
-    Null values must be rendered by the caller (``collect_list`` skips nulls).
+    ``order_cols`` must start with ``time_col`` and be unique within a key.
     """
+    for kind, _ in aggs.values():
+        if kind not in KINDS:
+            raise ValueError(f"unknown running aggregate {kind!r}")
     keys = list(key_cols)
     order = _cols(order_cols)
-    ostruct = F.struct(*order)
-    df = _chunked(df, keys, time_col, rows_per_chunk)
-    run = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
+    cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    out = _scan_plain(cold, keys, order, aggs)
+    if hot is not None:
+        out = out.unionByName(_scan_chunked(hot, keys, order, aggs))
+    return out.drop("_us")
+
+
+def _list_plain(df, keys, order, value, out_col, newest_first, sep):
+    run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     values = F.collect_list(value).over(run)
-    df = df.withColumn("_lst", F.array_join(F.reverse(values) if newest_first else values, sep))
-    summary = (
-        df.where(F.col("_hot")).groupBy(*keys, "_chunk")
-        .agg(F.max_by("_lst", ostruct).alias("_whole"))
-    )
+    return df.withColumn(out_col, F.array_join(F.reverse(values) if newest_first else values, sep))
+
+
+def _list_chunked(df, keys, order, value, out_col, newest_first, sep):
+    ostruct = F.struct(*order)
+    df = _list_plain(df, [*keys, "_chunk"], order, value, "_lst", newest_first, sep)
+    summary = df.groupBy(*keys, "_chunk").agg(F.max_by("_lst", ostruct).alias("_whole"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.collect_list("_whole").over(before)
     earlier = F.reverse(earlier) if newest_first else earlier
     summary = summary.select(
-        *keys, "_chunk",
-        F.when(F.size(earlier) > 0, F.array_join(earlier, sep)).alias("_carry"),
-    )
+        *keys, "_chunk", F.when(F.size(earlier) > 0, F.array_join(earlier, sep)).alias("_carry"))
     # The carries hold whole texts, so their size is not bounded by the row count: no
     # broadcast hint here; adaptive execution broadcasts them only when they are small.
     df = df.join(summary, [*keys, "_chunk"], "left")
     parts = [F.col("_lst"), F.col("_carry")] if newest_first else [F.col("_carry"), F.col("_lst")]
-    return df.withColumn(out_col, F.concat_ws(sep, *parts)).drop("_lst", "_carry", "_hot", "_chunk")
+    return df.withColumn(out_col, F.concat_ws(sep, *parts)).drop("_lst", "_carry", "_chunk")
+
+
+def running_list(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    time_col: str,
+    value: Column,
+    out_col: str,
+    newest_first: bool,
+    sep: str = ", ",
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Add ``out_col``: the key's values up to and including the row, joined by ``sep``.
+
+    Null values must be rendered by the caller (``collect_list`` skips nulls).
+    """
+    keys = list(key_cols)
+    order = _cols(order_cols)
+    cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    out = _list_plain(cold, keys, order, value, out_col, newest_first, sep)
+    if hot is not None:
+        out = out.unionByName(_list_chunked(hot, keys, order, value, out_col, newest_first, sep))
+    return out.drop("_us")
 
 
 def latest_by(df: DataFrame, group_cols: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:

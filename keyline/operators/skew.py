@@ -2,14 +2,14 @@
 
 A per-key running computation is a window partitioned by key, so one key's rows normally
 meet in one task.  When a key holds a large share of a feed (a monitoring order, a shared
-config key) that task becomes the job.  ``assign_chunks`` gives each row a ``_chunk``
-number: 0 for ordinary keys, and for a key with more than ``rows_per_chunk`` rows the index
-of an equal-width slice of the key's time range.  Chunks of one key are ordered in time, so a
-running computation can run per ``(key, _chunk)`` and then add a small carry computed over
-per-chunk summaries (see ``keyline.operators.matching`` and ``keyline.operators.running``).
-
-The table of hot keys has at most ``rows / rows_per_chunk`` entries, which bounds what is
-broadcast; the summaries have at most ``rows / rows_per_chunk + hot keys`` rows.
+config key) that task becomes the job.  ``find_hot_keys`` counts rows per key (a map-side
+combined aggregate) and returns the keys with more than ``rows_per_chunk`` rows, with their
+time range.  There are at most ``rows / rows_per_chunk`` of them, so the table is small by
+construction; like the sampling pass of a range partitioner it is computed while planning,
+and it decides the plan: with no hot key the computation is one plain window; otherwise the
+cold keys take the plain window and the hot keys are cut into equal-width time slices
+(``_chunk``) that run in parallel, joined up by carries computed on one summary row per
+chunk (see ``keyline.operators.matching`` and ``keyline.operators.running``).
 """
 
 from __future__ import annotations
@@ -23,32 +23,37 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
-def assign_chunks(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    micros: str,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
-    """Add ``_chunk`` (int) and ``_hot`` (bool) from the long column ``micros``.
+def find_hot_keys(df: DataFrame, key_cols: Sequence[str], micros: str,
+                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame | None:
+    """Keys with more than ``rows_per_chunk`` rows as a small DataFrame, or None if there are none.
 
-    Chunk boundaries depend only on the time value, so equal times share a chunk and the
-    chunk order agrees with the timeline order.
+    Columns: the keys, ``_n`` (rows), ``_lo`` and ``_hi`` (time range in ``micros``).
     """
     stats = (
         df.groupBy(*key_cols)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(micros).alias("_lo"),
-            F.max(micros).alias("_hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
         .where(F.col("_n") > F.lit(rows_per_chunk))
     )
+    rows = stats.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, stats.schema)
+
+
+def split_hot(df: DataFrame, key_cols: Sequence[str], micros: str,
+              rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> tuple[DataFrame, DataFrame | None]:
+    """``(cold rows, hot rows with _chunk)``; the second is None when no key is hot."""
+    hot = find_hot_keys(df, key_cols, micros, rows_per_chunk)
+    if hot is None:
+        return df, None
+    keys = list(key_cols)
+    cold = df.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
     chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     idx = F.floor((F.col(micros) - F.col("_lo")).cast("double") / span * chunks).cast("int")
-    return (
-        df.join(F.broadcast(stats), list(key_cols), "left")
-        .withColumn("_hot", F.col("_n").isNotNull())
-        .withColumn("_chunk", F.when(F.col("_hot"), idx).otherwise(F.lit(0)))
+    hot_rows = (
+        df.join(F.broadcast(hot), keys)
+        .withColumn("_chunk", idx)
         .drop("_n", "_lo", "_hi")
     )
+    return cold, hot_rows

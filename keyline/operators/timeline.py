@@ -90,6 +90,14 @@ def seconds_interval(seconds: float) -> Column:
     return F.make_dt_interval(secs=F.lit(seconds).cast("decimal(18,6)"))
 
 
-def timeline_positions(timeline: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Add ``pos``, the 1-based position of each row on its key's timeline."""
-    return timeline.withColumn("pos", F.row_number().over(key_window(key_cols)).cast("long"))
+def timeline_positions(timeline: DataFrame, key_cols: Sequence[str], rows_per_chunk: int | None = None) -> DataFrame:
+    """Add ``pos``, the 1-based position of each row on its key's timeline.
+
+    The position is a running count, so hot keys are split like every running scan.
+    """
+    from keyline.operators.running import running_scan
+    from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
+
+    out = running_scan(timeline, key_cols, list(ORDER), "_t", {"pos": ("count", F.lit(1))},
+                       rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    return out.withColumn("pos", F.col("pos").cast("long"))

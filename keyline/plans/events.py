@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators.expiring import expiring_lookup
-from keyline.operators.matching import annotate_matches, expired_left_rows, matched_pairs
+from keyline.operators.matching import annotate_matches, matched_pairs, outcomes
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
-from keyline.operators.timeline import merge_feeds, seconds_interval
+from keyline.operators.timeline import merge_feeds
 from keyline.sources.feeds import read_table
 
 DAY_S = 86400.0
 EVENT_TIEBREAK = ["event_id", "event_type", "value", "props"]
 
 
-def keyed_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events with a user and a time; rows identical in every column count once."""
+def keyed_events(spark: SparkSession, base_dir: str, once: bool = True) -> DataFrame:
+    """Events with a user and a time; with ``once`` rows identical in every column count once."""
     ev = read_table(spark, base_dir, "events")
-    return ev.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).dropDuplicates()
+    ev = ev.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    return ev.dropDuplicates() if once else ev
 
 
 def click_purchase_outcomes(ev: DataFrame, timeout_s: float = DAY_S,
@@ -32,26 +33,18 @@ def click_purchase_outcomes(ev: DataFrame, timeout_s: float = DAY_S,
     buys = ev.where(F.col("event_type") == "purchase")
     tl = merge_feeds(clicks, buys, ["user_id"], "ts", "ts", ["event_id"], ["event_id"],
                      EVENT_TIEBREAK, EVENT_TIEBREAK)
-    ann = annotate_matches(tl, ["user_id"], timeout_s, rows_per_chunk)
-    matched = matched_pairs(ann).select(
-        F.lit("matched").alias("outcome"), "user_id",
+    ann = annotate_matches(tl, ["user_id"], timeout_s, rows_per_chunk, dedup=True)
+    return outcomes(ann, timeout_s).select(
+        "outcome", "user_id",
         F.col("left.event_id").alias("click_event_id"), F.col("left_t").alias("click_ts"),
         F.col("right.event_id").alias("purchase_event_id"), F.col("right_t").alias("purchase_ts"),
-        F.col("matched_at").alias("emitted_at"),
+        "emitted_at",
     )
-    timeouts = expired_left_rows(ann).select(
-        F.lit("timeout").alias("outcome"), "user_id",
-        F.col("left.event_id").alias("click_event_id"), F.col("left_t").alias("click_ts"),
-        F.lit(None).cast("long").alias("purchase_event_id"),
-        F.lit(None).cast("timestamp_ntz").alias("purchase_ts"),
-        (F.col("left_t") + seconds_interval(timeout_s)).alias("emitted_at"),
-    )
-    return matched.unionByName(timeouts)
 
 
 def click_purchase_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's clicks matched with purchases within one day; unmatched clicks time out."""
-    return click_purchase_outcomes(keyed_events(spark, base_dir))
+    return click_purchase_outcomes(keyed_events(spark, base_dir, once=False))
 
 
 def signup_ttl_lookup(ev: DataFrame, ttl_s: float = DAY_S,

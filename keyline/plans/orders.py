@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators.matching import annotate_matches, expired_left_rows, matched_pairs
+from keyline.operators.matching import annotate_matches, expired_left_rows, matched_pairs, outcomes
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 from keyline.operators.timeline import merge_feeds, seconds_interval, timeline_positions
 from keyline.sources.feeds import clean_feed, distinct_events, read_table
@@ -21,17 +21,25 @@ PAYMENT_PAYLOAD = ["event_id", "payment_id"]
 SHIPMENT_PAYLOAD = ["event_id", "shipment_id"]
 
 
-def clean_orders(spark: SparkSession, base_dir: str, name: str = "order_feed") -> DataFrame:
-    """Feed ``name`` with each event once and rows without order id or event time set aside."""
-    return clean_feed(distinct_events(read_table(spark, base_dir, name)), ["order_id"])
+def clean_orders(spark: SparkSession, base_dir: str, name: str = "order_feed", once: bool = True) -> DataFrame:
+    """Feed ``name`` without rows lacking order id or event time; with ``once`` each event once.
+
+    The matching jobs pass ``once=False``: they drop redelivered copies inside their per-order
+    window, where copies sort next to each other, which saves a shuffle on the event id.
+    """
+    raw = read_table(spark, base_dir, name)
+    return clean_feed(distinct_events(raw) if once else raw, ["order_id"])
 
 
 def shipment_pairs(orders: DataFrame, shipments: DataFrame,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Order events paired one-to-one with shipment events of the same order, either first."""
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
+    """Order events paired one-to-one with shipment events of the same order, either first.
+
+    With ``dedup`` redelivered copies (same event id) are dropped inside the matching window.
+    """
     tl = merge_feeds(orders, shipments, ["order_id"], "event_ts", "event_ts",
                      ORDER_PAYLOAD, SHIPMENT_PAYLOAD)
-    pairs = matched_pairs(annotate_matches(tl, ["order_id"], None, rows_per_chunk))
+    pairs = matched_pairs(annotate_matches(tl, ["order_id"], None, rows_per_chunk, dedup))
     return pairs.select(
         "order_id",
         F.col("left.event_id").alias("order_event_id"),
@@ -47,7 +55,8 @@ def shipment_pairs(orders: DataFrame, shipments: DataFrame,
 
 def order_shipment_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair each order event with at most one shipment event of its order."""
-    return shipment_pairs(clean_orders(spark, base_dir), clean_orders(spark, base_dir, "shipment_feed"))
+    return shipment_pairs(clean_orders(spark, base_dir, once=False),
+                          clean_orders(spark, base_dir, "shipment_feed", once=False))
 
 
 def _unpaid_message(order_id: str = "order_id"):
@@ -57,37 +66,27 @@ def _unpaid_message(order_id: str = "order_id"):
 
 def payment_outcomes(orders: DataFrame, payments: DataFrame,
                      timeout_s: float = PAYMENT_TIMEOUT_S,
-                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
     """Matches and timeouts of orders against payments, plus the order event's channel."""
     tl = merge_feeds(orders, payments, ["order_id"], "event_ts", "event_ts",
                      ORDER_PAYLOAD, PAYMENT_PAYLOAD)
-    ann = annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk)
-    matched = matched_pairs(ann).select(
-        F.lit("matched").alias("outcome"),
+    ann = annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk, dedup)
+    is_match = F.col("outcome") == "matched"
+    pay_id = F.coalesce(F.col("right.payment_id"), F.lit("null"))
+    return outcomes(ann, timeout_s).select(
+        "outcome",
         "order_id",
         F.col("left.event_id").alias("order_event_id"),
         F.col("left_t").alias("order_ts"),
         F.col("right.event_id").alias("payment_event_id"),
         F.col("right.payment_id").alias("payment_id"),
         F.col("right_t").alias("payment_ts"),
-        F.col("matched_at").alias("emitted_at"),
-        F.concat(F.lit("Order "), F.col("order_id"), F.lit(" has been matched with payment "),
-                 F.coalesce(F.col("right.payment_id"), F.lit("null"))).alias("message"),
+        "emitted_at",
+        F.when(is_match, F.concat(F.lit("Order "), F.col("order_id"),
+                                  F.lit(" has been matched with payment "), pay_id))
+        .otherwise(_unpaid_message()).alias("message"),
         F.col("left.channel").alias("channel"),
     )
-    timeouts = expired_left_rows(ann).select(
-        F.lit("timeout").alias("outcome"),
-        "order_id",
-        F.col("left.event_id").alias("order_event_id"),
-        F.col("left_t").alias("order_ts"),
-        F.lit(None).cast("long").alias("payment_event_id"),
-        F.lit(None).cast("string").alias("payment_id"),
-        F.lit(None).cast("timestamp").alias("payment_ts"),
-        (F.col("left_t") + seconds_interval(timeout_s)).alias("emitted_at"),
-        _unpaid_message().alias("message"),
-        F.col("left.channel").alias("channel"),
-    )
-    return matched.unionByName(timeouts)
 
 
 OUTCOME_COLUMNS = ["outcome", "order_id", "order_event_id", "order_ts", "payment_event_id",
@@ -96,16 +95,17 @@ OUTCOME_COLUMNS = ["outcome", "order_id", "order_event_id", "order_ts", "payment
 
 def order_payment_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match orders with payments within 60 s and report orders left unpaid."""
-    out = payment_outcomes(clean_orders(spark, base_dir), clean_orders(spark, base_dir, "payment_feed"))
+    out = payment_outcomes(clean_orders(spark, base_dir, once=False),
+                           clean_orders(spark, base_dir, "payment_feed", once=False))
     return out.select(*OUTCOME_COLUMNS)
 
 
 def unpaid_alerts(orders: DataFrame, payments: DataFrame, timeout_s: float = PAYMENT_TIMEOUT_S,
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
     """Order events that wait a full timeout without a payment (the timed anti join)."""
     tl = merge_feeds(orders, payments, ["order_id"], "event_ts", "event_ts",
                      ["event_id"], ["event_id"])
-    ann = annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk)
+    ann = annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk, dedup)
     return expired_left_rows(ann).select(
         "order_id",
         F.col("left.event_id").alias("order_event_id"),
@@ -117,16 +117,17 @@ def unpaid_alerts(orders: DataFrame, payments: DataFrame, timeout_s: float = PAY
 
 def unpaid_order_alerts(spark: SparkSession, base_dir: str, timeout_s: float = PAYMENT_TIMEOUT_S) -> DataFrame:
     """Orders that time out unpaid, with the timeout as a parameter (default 60 s)."""
-    return unpaid_alerts(clean_orders(spark, base_dir), clean_orders(spark, base_dir, "payment_feed"), timeout_s)
+    return unpaid_alerts(clean_orders(spark, base_dir, once=False),
+                         clean_orders(spark, base_dir, "payment_feed", once=False), timeout_s)
 
 
 def order_fulfilment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per order id: its events, payment matches, timeouts and shipment matches."""
-    orders = clean_orders(spark, base_dir)
-    payments = clean_orders(spark, base_dir, "payment_feed")
-    shipments = clean_orders(spark, base_dir, "shipment_feed")
+    orders = clean_orders(spark, base_dir, once=False)
+    payments = clean_orders(spark, base_dir, "payment_feed", once=False)
+    shipments = clean_orders(spark, base_dir, "shipment_feed", once=False)
     base = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("order_events"),
+        F.count_distinct("event_id").alias("order_events"),
         F.min("event_ts").alias("first_order_ts"),
         F.max("event_ts").alias("last_order_ts"),
     )
@@ -154,7 +155,8 @@ def utc_date(col: str):
 
 
 def _outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payment_outcomes(clean_orders(spark, base_dir), clean_orders(spark, base_dir, "payment_feed"))
+    return payment_outcomes(clean_orders(spark, base_dir, once=False),
+                            clean_orders(spark, base_dir, "payment_feed", once=False))
 
 
 def payment_timeout_daily(spark: SparkSession, base_dir: str) -> DataFrame:
