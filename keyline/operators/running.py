@@ -22,7 +22,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
+from keyline.functions.maps import put_entry
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, split_hot
 from keyline.operators.timeline import epoch_micros, is_ntz
 
@@ -168,6 +170,70 @@ def running_list(
     return out.drop("_us")
 
 
+# Rows of one key whose running map is folded in one piece.  A running map costs
+# O(rows x rows) within a piece, so long keys are cut into pieces of this size, each
+# starting from the map left by the pieces before it.
+DEFAULT_MAP_ROWS_PER_CHUNK = 2048
+
+
+def upsert_fold(entries: Column, map_type: MapType, start: Column | None = None) -> Column:
+    """Fold an ordered array of ``(k, v)`` structs into a map, a later entry replacing an
+    earlier one; entries with a null key are skipped (a map cannot hold them)."""
+    init = start if start is not None else F.create_map().cast(map_type)
+    return F.aggregate(F.filter(entries, lambda x: x["k"].isNotNull()), init,
+                       lambda acc, x: put_entry(acc, x["k"], x["v"]))
+
+
+def overlay(base: Column, top: Column) -> Column:
+    """``base`` with every entry of ``top`` set over it."""
+    return F.map_concat(F.map_filter(base, lambda k, _: ~F.map_contains_key(top, k)), top)
+
+
+def _map_plain(df, keys, order, entry, out_col, map_type):
+    run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(out_col, upsert_fold(F.collect_list(entry).over(run), map_type))
+
+
+def _map_chunked(df, keys, order, entry, out_col, map_type):
+    ostruct = F.struct(*order)
+    df = _map_plain(df, [*keys, "_chunk"], order, entry, "_local", map_type)
+    summary = df.groupBy(*keys, "_chunk").agg(F.max_by("_local", ostruct).alias("_final"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list("_final").over(before)
+    carry = F.aggregate(earlier, F.create_map().cast(map_type), lambda acc, m: overlay(acc, m))
+    summary = summary.select(*keys, "_chunk", carry.alias("_carry"))
+    # One map (at most the key's distinct entries) per chunk; adaptive execution decides
+    # whether to broadcast it.
+    df = df.join(summary, [*keys, "_chunk"], "left")
+    out = F.when(F.col("_local").isNull(), F.lit(None)).otherwise(
+        overlay(F.coalesce(F.col("_carry"), F.create_map().cast(map_type)), F.col("_local")))
+    return df.withColumn(out_col, out).drop("_local", "_carry", "_chunk")
+
+
+def running_map(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    time_col: str,
+    map_key: Column,
+    map_value: Column,
+    out_col: str,
+    map_type: MapType,
+    rows_per_chunk: int = DEFAULT_MAP_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Add ``out_col``: the key's map after upserting ``map_key -> map_value`` of every row so
+    far (last write wins), one map per row."""
+    keys = list(key_cols)
+    order = _cols(order_cols)
+    entry = F.struct(map_key.alias("k"), map_value.alias("v"))
+    cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    out = _map_plain(cold, keys, order, entry, out_col, map_type)
+    if hot is not None:
+        out = out.unionByName(_map_chunked(hot, keys, order, entry, out_col, map_type))
+    return out.drop("_us")
+
+
 def latest_by(df: DataFrame, group_cols: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:
     """One row per group with ``value`` taken at the greatest ``order`` (``max_by``).
 

@@ -8,12 +8,12 @@ last write winning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType
 
-from keyline.functions.maps import put_entry, sorted_map
-from keyline.operators.running import running_scan
+from keyline.functions.maps import sorted_map
+from keyline.operators.running import running_map, running_scan
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 from keyline.sources.feeds import distinct_events, read_table
 
@@ -71,22 +71,15 @@ def profile_lookup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_profile_lookup(comments(spark, base_dir), profiles(spark, base_dir))
 
 
-def fold_upserts(entries: Column, key_field: str, value_field: str, map_type: MapType) -> Column:
-    """Map from an ordered array of entry structs, a later entry replacing an earlier one."""
-    empty = F.create_map().cast(map_type)
-    return F.aggregate(entries, empty, lambda acc, x: put_entry(acc, x[key_field], x[value_field]))
-
-
 def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per comment its code's running map (sequence_num -> event_id) and the latest profile;
     per profile an empty map and the profile itself."""
     tl = with_latest_profile(user_timeline(cm, pf), rows_per_chunk)
-    run = Window.partitionBy("user_id", "comment_code").orderBy(*ORDER).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    entries = F.collect_list(F.struct("sequence_num", "event_id")).over(run)
     mtype = MapType(IntegerType(), LongType())
-    cmap = F.when(F.col("_side") == 1, fold_upserts(entries, "sequence_num", "event_id", mtype)
-                  ).otherwise(F.create_map().cast(mtype))
+    # Profile rows (null code) form their own group and get an empty map below.
+    tl = running_map(tl, ["user_id", "comment_code"], ORDER, "event_ts", F.col("sequence_num"),
+                     F.col("event_id"), "_map", mtype)
+    cmap = F.when(F.col("_side") == 1, F.col("_map")).otherwise(F.create_map().cast(mtype))
     return tl.select(
         "event_id",
         F.when(F.col("_side") == 1, F.lit("comment")).otherwise(F.lit("profile")).alias("kind"),
@@ -142,11 +135,9 @@ def age_maps(pf: DataFrame) -> DataFrame:
     emits the whole map after its update.  Rows with a null age are skipped."""
     rows = pf.where(F.col("source").isin("web", "app") & F.col("age").isNotNull()).withColumn(
         "_side", F.when(F.col("source") == "web", F.lit(0)).otherwise(F.lit(1)))
-    run = Window.partitionBy("user_id").orderBy("event_ts", "_side", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    entries = F.collect_list(F.struct("age", "name")).over(run)
-    users = fold_upserts(entries, "age", "name", MapType(IntegerType(), StringType()))
-    return rows.select("event_id", "user_id", sorted_map(users).alias("users"))
+    rows = running_map(rows, ["user_id"], ["event_ts", "_side", "event_id"], "event_ts",
+                       F.col("age"), F.col("name"), "users", MapType(IntegerType(), StringType()))
+    return rows.select("event_id", "user_id", sorted_map(F.col("users")).alias("users"))
 
 
 def age_indexed_user_map(spark: SparkSession, base_dir: str) -> DataFrame:
