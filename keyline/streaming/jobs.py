@@ -36,7 +36,7 @@ from keyline.plans import devices
 from keyline.sources.feeds import read_table
 from keyline.sources.schemas import SCHEMAS
 from keyline.streaming import processors as P
-from keyline.streaming.ordered import envelope, ordered_stream
+from keyline.streaming.ordered import DEFAULT_LATENESS, envelope, ordered_stream
 from keyline.streaming.replay import (
     replay,
     run_available,
@@ -85,12 +85,12 @@ class Replay:
 
 
 def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema,
-                 initial_state=None, slices=DEFAULT_SLICES) -> DataFrame:
+                 initial_state=None, slices=DEFAULT_SLICES, lateness=DEFAULT_LATENESS) -> DataFrame:
     run = Replay(spark, base_dir, job, [f.table for f in feeds], slices)
 
     def build():
         merged = reduce(DataFrame.unionByName, [f.project(run.stream(f.table)) for f in feeds])
-        out = ordered_stream(merged, key_cols, processor, out_schema, initial_state=initial_state)
+        out = ordered_stream(merged, key_cols, processor, out_schema, lateness, initial_state)
         return append_parquet(out, run.out, run.checkpoint, None)
 
     run_available(build())
@@ -116,7 +116,8 @@ def _id_payload(name: str, present: bool):
     return F.struct((F.col(name) if present else F.lit(None).cast("string")).alias(name))
 
 
-def order_shipment_matching_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_shipment_matching_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Order-shipment matching over both feeds read as streams in arrival order."""
     feeds = [
         Feed("order_feed", lambda d: envelope(d, ["order_id"], "event_ts", 0, F.col("event_id"),
@@ -125,10 +126,11 @@ def order_shipment_matching_stream(spark: SparkSession, base_dir: str) -> DataFr
                                                  _id_payload("shipment_id", True))),
     ]
     proc = P.ShipmentMatcher(_s(("shipment_id", StringType())))
-    return _ordered_job(spark, base_dir, "order_shipment_matching", feeds, ["order_id"], proc, SHIPMENT_OUT)
+    return _ordered_job(spark, base_dir, "order_shipment_matching", feeds, ["order_id"], proc, SHIPMENT_OUT, lateness=lateness)
 
 
-def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0) -> DataFrame:
+def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Order-payment matching with an event-time timeout over both feeds as streams."""
     feeds = [
         Feed("order_feed", lambda d: envelope(d, ["order_id"], "event_ts", 0, F.col("event_id"),
@@ -137,7 +139,7 @@ def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s:
                                                 _id_payload("payment_id", True))),
     ]
     proc = P.PaymentMatcher(_s(("payment_id", StringType())), timeout_s)
-    return _ordered_job(spark, base_dir, "order_payment_matching", feeds, ["order_id"], proc, PAYMENT_OUT)
+    return _ordered_job(spark, base_dir, "order_payment_matching", feeds, ["order_id"], proc, PAYMENT_OUT, lateness=lateness)
 
 
 # Comments and profiles --------------------------------------------------------------------
@@ -163,24 +165,27 @@ def _user_feeds():
     ]
 
 
-def profile_lookup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def profile_lookup_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Latest-profile lookup of each comment with both feeds read as streams."""
     out = _s(("event_id", LongType()), ("user_id", LongType()), ("profile_event_id", LongType()),
              ("name", StringType()), ("age", IntegerType()))
     return _ordered_job(spark, base_dir, "profile_lookup", _user_feeds(), ["user_id"],
-                        P.LatestProfileLookup(PROFILE_PAYLOAD), out)
+                        P.LatestProfileLookup(PROFILE_PAYLOAD), out, lateness=lateness)
 
 
-def comment_profile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def comment_profile_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Comment maps and latest profiles over both feeds read as streams."""
     out = _s(("event_id", LongType()), ("kind", StringType()), ("user_id", LongType()),
              ("comments", MapType(IntegerType(), LongType())), ("profile_event_id", LongType()),
              ("profile_name", StringType()), ("profile_age", IntegerType()))
     return _ordered_job(spark, base_dir, "comment_profile", _user_feeds(), ["user_id"],
-                        P.CommentProfileJoin(PROFILE_PAYLOAD), out)
+                        P.CommentProfileJoin(PROFILE_PAYLOAD), out, lateness=lateness)
 
 
-def age_indexed_user_map_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def age_indexed_user_map_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Age-indexed user maps emitted continuously from the profile feed as a stream."""
     payload = _s(("name", StringType()), ("age", IntegerType()))
 
@@ -192,12 +197,13 @@ def age_indexed_user_map_stream(spark: SparkSession, base_dir: str) -> DataFrame
     out = _s(("event_id", LongType()), ("user_id", LongType()),
              ("users", MapType(IntegerType(), StringType())))
     return _ordered_job(spark, base_dir, "age_indexed_user_map", [Feed("profile_feed", project)],
-                        ["user_id"], P.AgeIndexedMap(payload), out)
+                        ["user_id"], P.AgeIndexedMap(payload), out, lateness=lateness)
 
 
 # Students ---------------------------------------------------------------------------------
 
-def class_section_lists_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def class_section_lists_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Running class rosters emitted continuously from the student feed as a stream."""
     payload = _s(("section", StringType()), ("student_name", StringType()))
     feed = Feed("student_feed", lambda d: envelope(d, ["school_id", "class_name"], "event_ts", 0,
@@ -205,14 +211,15 @@ def class_section_lists_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _s(("event_id", LongType()), ("school_id", StringType()), ("class_name", StringType()),
              ("roster", StringType()))
     return _ordered_job(spark, base_dir, "class_section_lists", [feed], ["school_id", "class_name"],
-                        P.ClassRoster(payload), out)
+                        P.ClassRoster(payload), out, lateness=lateness)
 
 
 STUDENT_PAYLOAD = _s(("student_id", StringType()), ("seq", IntegerType()), ("mesg", StringType()),
                      ("school_name", StringType()), ("address", StringType()))
 
 
-def student_school_merge_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def student_school_merge_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Student and school merge over both feeds read as streams."""
     none_s = F.lit(None).cast("string")
     feeds = [
@@ -228,12 +235,13 @@ def student_school_merge_stream(spark: SparkSession, base_dir: str) -> DataFrame
              ("school_name", StringType()), ("address", StringType()), ("student_id", StringType()),
              ("combined_message", StringType()))
     return _ordered_job(spark, base_dir, "student_school_merge", feeds, ["school_id"],
-                        P.StudentSchoolMerge(STUDENT_PAYLOAD), out)
+                        P.StudentSchoolMerge(STUDENT_PAYLOAD), out, lateness=lateness)
 
 
 # Key-value feed ---------------------------------------------------------------------------
 
-def running_state_probe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def running_state_probe_stream(spark: SparkSession, base_dir: str,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Running total and per-entry value on the key-value feed read as a stream."""
     payload = _s(("map_key", StringType()), ("amount", LongType()))
 
@@ -247,14 +255,15 @@ def running_state_probe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _s(("event_id", LongType()), ("kind", StringType()), ("rec_key", StringType()),
              ("map_key", StringType()), ("total", LongType()), ("entry", LongType()))
     return _ordered_job(spark, base_dir, "running_state_probe", [Feed("kv_feed", project)],
-                        ["rec_key"], P.RunningProbe(payload), out)
+                        ["rec_key"], P.RunningProbe(payload), out, lateness=lateness)
 
 
 GROUPING_OUT = _s(("rec_key", StringType()), ("records", LongType()), ("value_list", StringType()),
                   ("last_event_id", LongType()))
 
 
-def key_value_grouping_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def key_value_grouping_stream(spark: SparkSession, base_dir: str,
+                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Per-key newest-first value lists kept in a keyed table from the feed as a stream."""
     run = Replay(spark, base_dir, "key_value_grouping", ["kv_feed"])
     table = KeyedTable(run.out, ["rec_key"], GROUPING_OUT)
@@ -272,7 +281,7 @@ def key_value_grouping_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build():
         out = ordered_stream(project(run.stream("kv_feed")), ["rec_key"],
-                             P.ValueListGrouping(payload), GROUPING_OUT)
+                             P.ValueListGrouping(payload), GROUPING_OUT, lateness)
         return out.writeStream.foreachBatch(upsert).option("checkpointLocation", run.checkpoint)
 
     run_available(build())
@@ -407,7 +416,8 @@ CREDENTIAL_OUT = _s(("log_id", LongType()), ("service_key", StringType()), ("rec
                     ("expires_at", TimestampType()))
 
 
-def credential_cache_stream(spark: SparkSession, base_dir: str, ttl_s: float = 86400.0) -> DataFrame:
+def credential_cache_stream(spark: SparkSession, base_dir: str, ttl_s: float = 86400.0,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """The 24-hour credential cache over the device log read as a stream."""
     versions = read_table(spark, base_dir, "credential_versions").select(
         "service_key", F.unix_micros("valid_from").alias("vf_us"), "version_id", "secret_token")
@@ -415,7 +425,7 @@ def credential_cache_stream(spark: SparkSession, base_dir: str, ttl_s: float = 8
                                                  F.struct("received_at")), "received_at")
     proc = P.CredentialCache(_s(("received_at", TimestampType())), ttl_s)
     return _ordered_job(spark, base_dir, "credential_cache", [feed], ["service_key"], proc,
-                        CREDENTIAL_OUT, initial_state=versions.groupBy("service_key"))
+                        CREDENTIAL_OUT, initial_state=versions.groupBy("service_key"), lateness=lateness)
 
 
 def table_replay_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

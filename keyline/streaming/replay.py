@@ -88,14 +88,37 @@ def signal_end_of_input(spark: SparkSession, stage_dir: str, schema: StructType,
         hb.coalesce(1).write.mode("overwrite").parquet(os.path.join(stage_dir, f"slice-zz-end-{i}"))
 
 
-def run_available(query_builder, timeout_s: float = 900.0) -> None:
-    """Start a query with ``trigger(availableNow=True)`` and wait for it to finish."""
+class LateDataError(RuntimeError):
+    """Rows arrived later than the watermark delay allows and were dropped by the stream."""
+
+
+def dropped_late_rows(progress: list) -> int:
+    """Rows the stateful operators dropped as late, summed over query progress reports."""
+    total = 0
+    for p in progress:
+        for op in getattr(p, "stateOperators", None) or []:
+            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
+    return total
+
+
+def run_available(query_builder, timeout_s: float = 900.0, allow_late: bool = False) -> None:
+    """Start a query with ``trigger(availableNow=True)`` and wait for it to finish.
+
+    Unless ``allow_late``, a run whose stateful operators dropped rows as later than the
+    watermark raises ``LateDataError``: the input broke its lateness bound, and the result
+    would silently differ from the batch job.
+    """
     q = query_builder.trigger(availableNow=True).start()
     try:
         if not q.awaitTermination(timeout_s):
             raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s} s")
         if q.exception() is not None:
             raise q.exception()
+        late = dropped_late_rows(q.recentProgress)
+        if late and not allow_late:
+            raise LateDataError(
+                f"{late} rows arrived later than the watermark delay; raise the lateness bound")
     finally:
         if q.isActive:
             q.stop()
+
