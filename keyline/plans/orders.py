@@ -323,3 +323,34 @@ SELECT day, channel, count(*) FILTER (WHERE outcome = 'matched') AS matched,
        count(*) FILTER (WHERE outcome = 'timeout') / count(*) AS timeout_share
 FROM d GROUP BY day, channel
 """
+
+
+def processing_time_matching(spark: SparkSession, base_dir: str, timeout_s: float = PAYMENT_TIMEOUT_S) -> DataFrame:
+    """Order-payment matching on the arrival clock with one-minute timers never cancelled.
+
+    Rows are taken in arrival order (``ingest_ts``), each event once; a firing timer clears
+    whatever waits, so an old timer can expire a newer order early.  One row per outcome.
+    """
+    from keyline.operators.timers import stale_timer_matches
+
+    def arrivals(name: str, side: int, ref):
+        feed = distinct_events(read_table(spark, base_dir, name)).where(F.col("order_id").isNotNull())
+        return feed.select(F.col("order_id").alias("k"), F.unix_micros("ingest_ts").alias("us"),
+                           F.lit(side).alias("side"), F.col("event_id").alias("eid"), ref.alias("ref"))
+
+    rows = arrivals("order_feed", 0, F.lit(None).cast("string")).unionByName(
+        arrivals("payment_feed", 1, F.col("payment_id")))
+    out = stale_timer_matches(rows, timeout_s)
+    return out.select(
+        "outcome",
+        F.col("key").alias("order_id"),
+        F.col("left_id").alias("order_event_id"),
+        F.col("right_id").alias("payment_event_id"),
+        F.col("right_ref").alias("payment_id"),
+        F.col("at").alias("emitted_at"),
+        F.when(F.col("outcome") == "matched",
+               F.concat(F.lit("Order "), F.col("key"), F.lit(" has been matched with payment "),
+                        F.coalesce(F.col("right_ref"), F.lit("null"))))
+        .otherwise(F.concat(F.lit("Order "), F.col("key"),
+                            F.lit(" did not receive a payment within the expected time."))).alias("message"),
+    )
