@@ -27,6 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from keyline.operators.timeline import epoch_micros
 from keyline.session import ship_by_value
+from keyline.streaming.replay import LATE_ROW_MARKER
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,6 +82,7 @@ class OrderedProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.pending = handle.getListState("pending", self._buffer_schema)
+        self.released = handle.getValueState("released", "us long, side int, eid long")
         self.setup(handle)
 
     def _plain(self, p) -> tuple | None:
@@ -94,6 +96,14 @@ class OrderedProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         new = [(r["_us"], r["_side"], r["_eid"], self._plain(r["_p"])) for r in rows]
+        if new and self.released.exists():
+            done = tuple(self.released.get())
+            late = [x for x in new if (x[0], x[1], x[2]) < done]
+            if late:
+                # The key's rows up to ``done`` were already processed in order; an earlier
+                # row now would change them.  Fail instead of emitting a different result.
+                raise RuntimeError(f"{LATE_ROW_MARKER}: {len(late)} row(s) of key {key} arrived "
+                                   f"after later rows were released; raise the lateness bound")
         if new:
             self.pending.appendList(new)
             self.handle.registerTimer(min(x[0] for x in new) // 1000 + 1)
@@ -115,6 +125,8 @@ class OrderedProcessor(StatefulProcessor):
                 seen.add((p[1], p[2]))
                 payload = dict(zip(self._fields, p[3])) if p[3] is not None else {}
                 rows.append((p[0], p[1], p[2], payload))
+        if rows:
+            self.released.update(tuple(rows[-1][:3]))
         out = self.apply(key, rows, wm_us)
         upcoming = [p[0] for p in rest]
         deadline = self.deadline_us()

@@ -27,6 +27,10 @@ from pyspark.sql.types import StructType
 
 HEARTBEAT_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 
+# Marks the failure a stateful processor raises for a row that arrives after later rows of
+# its key were processed (see ``keyline.streaming.ordered``).
+LATE_ROW_MARKER = "late row beyond the lateness bound"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a fresh local folder only when unset."""
@@ -113,6 +117,8 @@ def run_available(query_builder, timeout_s: float = 900.0, allow_late: bool = Fa
         if not q.awaitTermination(timeout_s):
             raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s} s")
         if q.exception() is not None:
+            if LATE_ROW_MARKER in str(q.exception()):
+                raise LateDataError(str(q.exception()).split(LATE_ROW_MARKER)[-1][:300])
             raise q.exception()
         late = dropped_late_rows(q.recentProgress)
         if late and not allow_late:
