@@ -96,8 +96,9 @@ class OrderedProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         new = [(r["_us"], r["_side"], r["_eid"], self._plain(r["_p"])) for r in rows]
-        if new and self.released.exists():
-            done = tuple(self.released.get())
+        done = self.released.get() if new else None
+        if done is not None:
+            done = tuple(done)
             late = [x for x in new if (x[0], x[1], x[2]) < done]
             if late:
                 # The key's rows up to ``done`` were already processed in order; an earlier
@@ -111,8 +112,7 @@ class OrderedProcessor(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         wm_us = timerValues.getCurrentWatermarkInMs() * 1000
-        pending = [(p[0], p[1], p[2], self._plain(p[3]))
-                   for p in (self.pending.get() if self.pending.exists() else [])]
+        pending = [(p[0], p[1], p[2], self._plain(p[3])) for p in self.pending.get()]
         ready = sorted((p for p in pending if p[0] < wm_us), key=lambda p: (p[0], p[1], p[2]))
         rest = [p for p in pending if p[0] >= wm_us]
         if rest:

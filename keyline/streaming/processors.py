@@ -25,7 +25,7 @@ class ShipmentMatcher(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         (order_id,) = key
-        w = self.waiting.get() if self.waiting.exists() else None
+        w = self.waiting.get()
         out = []
         for us, side, eid, p in rows:
             if w is not None and w[1] != side:
@@ -69,7 +69,7 @@ class PaymentMatcher(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         (order_id,) = key
-        w = self.waiting.get() if self.waiting.exists() else None
+        w = self.waiting.get()
         out = []
         for us, side, eid, p in rows:
             if w is not None and us >= w[0] + self.timeout_us:
@@ -112,7 +112,7 @@ class LatestProfileLookup(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         (user_id,) = key
-        cur = self.latest.get() if self.latest.exists() else None
+        cur = self.latest.get()
         out = []
         for _us, side, eid, p in rows:
             if side == 0:
@@ -134,7 +134,7 @@ class CommentProfileJoin(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         (user_id,) = key
-        cur = self.latest.get() if self.latest.exists() else None
+        cur = self.latest.get()
         out = []
         for _us, side, eid, p in rows:
             if side == 0:
@@ -178,7 +178,7 @@ class ClassRoster(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         school_id, class_name = key
-        cur = self.lists.get() if self.lists.exists() else None
+        cur = self.lists.get()
         s, n = (cur[0], cur[1]) if cur else (None, None)
         out = []
         for _us, _side, eid, p in rows:
@@ -231,7 +231,8 @@ class RunningProbe(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         (rec_key,) = key
-        total = self.total.get()[0] if self.total.exists() else None
+        stored = self.total.get()
+        total = stored[0] if stored is not None else None
         out = []
         for _us, side, eid, p in rows:
             mk = p["map_key"]
@@ -256,7 +257,7 @@ class ValueListGrouping(OrderedProcessor):
         (rec_key,) = key
         if not rows:
             return []
-        cur = self.state.get() if self.state.exists() else (0, None, None)
+        cur = self.state.get() or (0, None, None)
         records, values, last = cur
         for _us, _side, eid, p in rows:
             v = p["rec_value"] if p["rec_value"] is not None else "null"
@@ -296,7 +297,7 @@ class CredentialCache(OrderedProcessor):
 
     def apply(self, key, rows, wm_us):
         (service_key,) = key
-        cur = self.period.get() if self.period.exists() else None
+        cur = self.period.get()
         out = []
         for us, _side, eid, p in rows:
             refreshed = cur is None or us >= cur[0]
