@@ -27,8 +27,8 @@ def clean_orders(spark: SparkSession, base_dir: str, name: str = "order_feed", o
     The matching jobs pass ``once=False``: they drop redelivered copies inside their per-order
     window, where copies sort next to each other, which saves a shuffle on the event id.
     """
-    raw = read_table(spark, base_dir, name)
-    return clean_feed(distinct_events(raw) if once else raw, ["order_id"])
+    cleaned = clean_feed(read_table(spark, base_dir, name), ["order_id"])
+    return distinct_events(cleaned) if once else cleaned
 
 
 def shipment_pairs(orders: DataFrame, shipments: DataFrame,

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyline.session import checkpoint_root
+
 HEARTBEAT_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 
 # Marks the failure a stateful processor raises for a row that arrives after later rows of
@@ -32,18 +33,6 @@ HEARTBEAT_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 LATE_ROW_MARKER = "late row beyond the lateness bound"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local folder only when unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="keyline-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (checkpoint, staged input, output)."""
     path = os.path.join(checkpoint_root(spark), "streams", f"{job}-{uuid.uuid4().hex[:12]}")
