@@ -25,11 +25,12 @@ def ship_by_value() -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a fresh local folder only when unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="keyline-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="keyline-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root

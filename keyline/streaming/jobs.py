@@ -13,7 +13,7 @@ exactly what a downstream reader of the table sees.
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -69,13 +69,13 @@ class Replay:
                  slices: int = DEFAULT_SLICES):
         self.spark = spark
         self.root = work_dir(spark, job)
-        self.checkpoint = os.path.join(self.root, "checkpoint")
-        self.out = os.path.join(self.root, "out")
+        self.checkpoint = posixpath.join(self.root, "checkpoint")
+        self.out = posixpath.join(self.root, "out")
         for t in tables:
             stage_slices(read_table(spark, base_dir, t), self.input(t), slices)
 
     def input(self, table: str) -> str:
-        return os.path.join(self.root, "in", table)
+        return posixpath.join(self.root, "in", table)
 
     def stream(self, table: str) -> DataFrame:
         return replay(self.spark, self.input(table), SCHEMAS[table])

@@ -17,7 +17,7 @@ cluster); only when the session has none does ``work_dir`` create a local one.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,8 @@ LATE_ROW_MARKER = "late row beyond the lateness bound"
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (checkpoint, staged input, output)."""
-    path = os.path.join(checkpoint_root(spark), "streams", f"{job}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    # Spark creates the folders when it writes, on whatever file system the root is on.
+    return posixpath.join(checkpoint_root(spark), "streams", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def stage_slices(df: DataFrame, stage_dir: str, slices: int, first: int = 0,
@@ -55,7 +54,7 @@ def stage_slices(df: DataFrame, stage_dir: str, slices: int, first: int = 0,
     width = (hi - lo + slices) // slices
     for i in range(first, last):
         part = numbered.where((F.col("_row") >= lo + i * width) & (F.col("_row") < lo + (i + 1) * width))
-        part.drop("_row").write.mode("overwrite").parquet(os.path.join(stage_dir, f"slice-{i:05d}"))
+        part.drop("_row").write.mode("overwrite").parquet(posixpath.join(stage_dir, f"slice-{i:05d}"))
 
 
 def replay(spark: SparkSession, stage_dir: str, schema: StructType) -> DataFrame:
@@ -78,7 +77,7 @@ def signal_end_of_input(spark: SparkSession, stage_dir: str, schema: StructType,
     row[time_col] = HEARTBEAT_TIME
     hb = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
     for i in range(2):
-        hb.coalesce(1).write.mode("overwrite").parquet(os.path.join(stage_dir, f"slice-zz-end-{i}"))
+        hb.coalesce(1).write.mode("overwrite").parquet(posixpath.join(stage_dir, f"slice-zz-end-{i}"))
 
 
 class LateDataError(RuntimeError):

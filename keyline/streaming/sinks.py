@@ -8,11 +8,12 @@ its change of the latest batch and drops deleted keys.
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 
@@ -32,13 +33,15 @@ class KeyedTable:
         """
         flag = F.col(deleted) if deleted else F.lit(False)
         out = changes.select(*self.columns, flag.alias("_deleted"))
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        out.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch={batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current contents: each key's latest change, deletes removed."""
-        if not os.path.exists(self.path) or not os.listdir(self.path):
+        try:
+            changes = spark.read.parquet(self.path)
+        except AnalysisException:
+            # No batch has written yet: the table is empty.
             return spark.createDataFrame([], self.schema)
-        changes = spark.read.parquet(self.path)
         w = Window.partitionBy(*self.key_cols).orderBy(F.col("batch").desc())
         return (
             changes.withColumn("_rank", F.row_number().over(w))
