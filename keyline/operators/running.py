@@ -35,6 +35,19 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def drop_adjacent_copies(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Drop rows equal to the previous row of their key in every order column.
+
+    With the event id among the order columns, a redelivered copy sorts right after its
+    original, so this removes copies inside the key's window instead of paying a shuffle on
+    the event id.
+    """
+    ident = F.struct(*order)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    df = df.withColumn("_fresh", F.coalesce(F.lag(ident).over(w) != ident, F.lit(True)))
+    return df.where(F.col("_fresh")).drop("_fresh")
+
+
 def _with_micros(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn("_us", epoch_micros(F.col(time_col), is_ntz(df, time_col)))
 
@@ -106,10 +119,12 @@ def running_scan(
     time_col: str,
     aggs: Mapping[str, tuple[str, Column]],
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    dedup: bool = False,
 ) -> DataFrame:
     """Add one column per entry of ``aggs`` (name -> (kind, value expression)).
 
-    ``order_cols`` must start with ``time_col`` and be unique within a key.
+    ``order_cols`` must start with ``time_col`` and be unique within a key (up to copies,
+    which ``dedup`` drops first, inside the same window).
     """
     for kind, _ in aggs.values():
         if kind not in KINDS:
@@ -117,8 +132,12 @@ def running_scan(
     keys = list(key_cols)
     order = _cols(order_cols)
     cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    if dedup:
+        cold = drop_adjacent_copies(cold, keys, order)
     out = _scan_plain(cold, keys, order, aggs)
     if hot is not None:
+        if dedup:
+            hot = drop_adjacent_copies(hot, [*keys, "_chunk"], order)
         out = out.unionByName(_scan_chunked(hot, keys, order, aggs))
     return out.drop("_us")
 
@@ -156,14 +175,19 @@ def running_list(
     newest_first: bool,
     sep: str = ", ",
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    dedup: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the key's values up to and including the row, joined by ``sep``.
 
-    Null values must be rendered by the caller (``collect_list`` skips nulls).
+    Null values must be rendered by the caller (``collect_list`` skips nulls).  With
+    ``dedup`` copies (rows equal in every order column) are dropped first.
     """
     keys = list(key_cols)
     order = _cols(order_cols)
     cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    if dedup:
+        cold = drop_adjacent_copies(cold, keys, order)
+        hot = None if hot is None else drop_adjacent_copies(hot, [*keys, "_chunk"], order)
     out = _list_plain(cold, keys, order, value, out_col, newest_first, sep)
     if hot is not None:
         out = out.unionByName(_list_chunked(hot, keys, order, value, out_col, newest_first, sep))

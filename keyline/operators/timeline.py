@@ -90,14 +90,16 @@ def seconds_interval(seconds: float) -> Column:
     return F.make_dt_interval(secs=F.lit(seconds).cast("decimal(18,6)"))
 
 
-def timeline_positions(timeline: DataFrame, key_cols: Sequence[str], rows_per_chunk: int | None = None) -> DataFrame:
+def timeline_positions(timeline: DataFrame, key_cols: Sequence[str], rows_per_chunk: int | None = None,
+                       dedup: bool = False) -> DataFrame:
     """Add ``pos``, the 1-based position of each row on its key's timeline.
 
-    The position is a running count, so hot keys are split like every running scan.
+    The position is a running count, so hot keys are split like every running scan.  With
+    ``dedup`` copies (equal side and tie-breakers) are dropped first, inside the window.
     """
     from keyline.operators.running import running_scan
     from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 
     out = running_scan(timeline, key_cols, list(ORDER), "_t", {"pos": ("count", F.lit(1))},
-                       rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+                       rows_per_chunk or DEFAULT_ROWS_PER_CHUNK, dedup)
     return out.withColumn("pos", F.col("pos").cast("long"))

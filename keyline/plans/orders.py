@@ -208,9 +208,10 @@ def payment_delay_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFr
 
 def feed_merge_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and payments as one side-tagged timeline per order id, with positions."""
-    tl = merge_feeds(clean_orders(spark, base_dir), clean_orders(spark, base_dir, "payment_feed"),
+    tl = merge_feeds(clean_orders(spark, base_dir, once=False),
+                     clean_orders(spark, base_dir, "payment_feed", once=False),
                      ["order_id"], "event_ts", "event_ts", ["event_id"], ["event_id", "payment_id"])
-    return timeline_positions(tl, ["order_id"]).select(
+    return timeline_positions(tl, ["order_id"], dedup=True).select(
         "order_id",
         F.when(F.col("_side") == 0, F.lit("order")).otherwise(F.lit("payment")).alias("side"),
         F.coalesce(F.col("_l.event_id"), F.col("_r.event_id")).alias("event_id"),

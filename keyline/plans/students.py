@@ -19,8 +19,11 @@ STUDENT_KEY = ["school_id", "student_id"]
 VERSION_COLUMNS = ["school_id", "student_id", "seq", "mesg", "student_name", "event_id", "event_ts"]
 
 
-def students(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_events(read_table(spark, base_dir, "student_feed"))
+def students(spark: SparkSession, base_dir: str, once: bool = True) -> DataFrame:
+    """The student feed; with ``once`` each event once (jobs scanning a key's rows in order
+    pass ``once=False`` and drop copies inside their window)."""
+    raw = read_table(spark, base_dir, "student_feed")
+    return distinct_events(raw) if once else raw
 
 
 def schools(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,11 +124,12 @@ def _null_text(c: str):
 CLASS_KEY = ["school_id", "class_name"]
 
 
-def class_rosters(st: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def class_rosters(st: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  dedup: bool = True) -> DataFrame:
     """For each student row, the class's sections and names so far, oldest first."""
     order = ["event_ts", "event_id"]
     out = running_list(st, CLASS_KEY, order, "event_ts", _null_text("section"), "_s",
-                       newest_first=False, rows_per_chunk=rows_per_chunk)
+                       newest_first=False, rows_per_chunk=rows_per_chunk, dedup=dedup)
     out = running_list(out, CLASS_KEY, order, "event_ts", _null_text("student_name"), "_n",
                        newest_first=False, rows_per_chunk=rows_per_chunk)
     return out.select("event_id", "school_id", "class_name",
@@ -134,7 +138,7 @@ def class_rosters(st: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -
 
 def class_section_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running class roster per student record (the class roster job, one row per record)."""
-    return class_rosters(students(spark, base_dir))
+    return class_rosters(students(spark, base_dir, once=False))
 
 
 def final_rosters(st: DataFrame) -> DataFrame:

@@ -81,3 +81,18 @@ def test_running_map_split_equals_plain_and_loop(spark):
         m = maps.setdefault(r["k"], {})
         m[r["m"]] = r["id"]
         assert got[r["id"]] == m
+
+
+def test_dedup_inside_the_window_equals_dropping_copies_first(spark):
+    df = _rows(spark)
+    with_copies = df.unionByName(df.where(F.col("id") % 3 == 0))
+    aggs = {"s": ("sum", F.col("v")), "l": ("last", F.col("v"))}
+    want = _collect(running_scan(df, ["k"], ["ts", "id"], "ts", aggs), ["id", "s", "l"])
+    for rows_per_chunk in (2_000_000, 11):
+        got = running_scan(with_copies, ["k"], ["ts", "id"], "ts", aggs, rows_per_chunk, dedup=True)
+        assert _collect(got, ["id", "s", "l"]) == want
+    value = F.coalesce(F.col("v").cast("string"), F.lit("null"))
+    want_list = _collect(running_list(df, ["k"], ["ts", "id"], "ts", value, "out", True), ["id", "out"])
+    got_list = running_list(with_copies, ["k"], ["ts", "id"], "ts", value, "out", True,
+                            rows_per_chunk=11, dedup=True)
+    assert _collect(got_list, ["id", "out"]) == want_list
