@@ -197,7 +197,7 @@ def running_list(
 # Rows of one key whose running map is folded in one piece.  A running map costs
 # O(rows x rows) within a piece, so long keys are cut into pieces of this size, each
 # starting from the map left by the pieces before it.
-DEFAULT_MAP_ROWS_PER_CHUNK = 2048
+DEFAULT_MAP_ROWS_PER_CHUNK = 256
 
 
 def upsert_fold(entries: Column, map_type: MapType, start: Column | None = None) -> Column:
