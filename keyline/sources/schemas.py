@@ -1,4 +1,4 @@
-"""Declared schemas of the platform's feeds and reference tables.
+"""Declared schemas of the platform's feeds and dimension tables.
 
 Jobs read every table with these schemas rather than inferring them, so that an upstream
 type change fails loudly instead of silently shifting results.

@@ -1,4 +1,4 @@
-"""Sequential reference models of the per-key state machines, written from the rules.
+"""Sequential models of the per-key state machines, written from the rules.
 
 They walk each key's rows one at a time, as a stream processor would, and are used to
 check the window-function forms, which reach the same results without a sequential scan.
