@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from keyline.operators.running import running_scan
-from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
+from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, split_hot
 from keyline.operators.timeline import epoch_micros, is_ntz
-from keyline.session import ship_by_value
+from keyline.session import checkpoint_root, ship_by_value
 
 
 def _period_scan(ttl_us: int):
@@ -67,6 +67,79 @@ def _period_scan(ttl_us: int):
     return scan
 
 
+def _refresh_chain(hot: DataFrame, tiebreak: Sequence[str], ttl_us: int, rows_per_chunk: int) -> DataFrame:
+    """Refresh flags of hot keys without a per-key sequential scan.
+
+    Each event gets its rank in time order and the rank of the first event at least one TTL
+    later (the next refresh if this event refreshes).  Both are running counts over the events
+    merged with probes at ``t + TTL`` (a probe sorts before events at equal times), so they are
+    split like any running scan.  The refreshes are the chain of such pointers from rank 1; it
+    is followed by pointer doubling: ``log2(periods)`` joins on ``(key, rank)``, which are
+    evenly spread however hot the key.  Returns the hot rows with ``_refreshed``.
+    """
+    tb = [f"_e_{c}" for c in tiebreak]
+    ev = hot.select("_key", "_us", *tb, F.lit(1).alias("_side"))
+    probes = hot.select("_key", (F.col("_us") + F.lit(ttl_us)).alias("_us"),
+                        *[F.col(c).alias(c) for c in tb], F.lit(0).alias("_side"))
+    merged = ev.unionByName(probes).withColumn("_ts", F.timestamp_micros("_us"))
+    counted = running_scan(merged, ["_key"], ["_us", "_side", *tb], "_ts",
+                           {"_seen": ("count", F.when(F.col("_side") == 1, F.lit(1)))}, rows_per_chunk)
+    # An event's rank is the number of events up to and including it; the probe of event e
+    # (carrying e's tie-breakers) counts the events strictly before t_e + TTL.
+    ranks = counted.where(F.col("_side") == 1).select("_key", (F.col("_us")).alias("_us"), *tb,
+                                                       F.col("_seen").alias("_rank"))
+    nexts = counted.where(F.col("_side") == 0).select(
+        "_key", (F.col("_us") - F.lit(ttl_us)).alias("_us"), *tb, (F.col("_seen") + F.lit(1)).alias("_nxt"))
+    jump = _join_same_event(ranks, nexts, tb).select("_key", "_rank", "_nxt").checkpoint()
+    # Pointer doubling: jump_j maps a rank to the rank 2**j refreshes later.  A pointer past
+    # the key's last event has no row to join, so chains end by themselves.
+    jumps = [jump]
+    while True:
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        nxt = (a.join(b, (F.col("a._key") == F.col("b._key")) & (F.col("a._nxt") == F.col("b._rank")))
+               .select(F.col("a._key").alias("_key"), F.col("a._rank").alias("_rank"),
+                       F.col("b._nxt").alias("_nxt"))).checkpoint()
+        # Stop once no chain (which starts at rank 1) is 2**j refreshes long.
+        if nxt.where(F.col("_rank") == 1).limit(1).count() == 0:
+            break
+        jumps.append(nxt)
+    # The chain from rank 1: after folding jump_0 .. jump_j in, it holds the first 2**(j+1).
+    chain = jump.where(F.col("_rank") == 1).select("_key", "_rank")
+    for j in jumps:
+        step = chain.join(j, ["_key", "_rank"]).select("_key", F.col("_nxt").alias("_rank"))
+        chain = chain.unionByName(step).distinct().checkpoint()
+    flagged = ranks.join(chain.withColumn("_refreshed", F.lit(True)), ["_key", "_rank"], "left").select(
+        "_key", "_us", *tb, F.coalesce("_refreshed", F.lit(False)).alias("_refreshed"))
+    return _join_same_event(hot, flagged, tb)
+
+
+def _join_same_event(a: DataFrame, b: DataFrame, tb: Sequence[str]) -> DataFrame:
+    """Inner join of two row sets of the same events on key, time and tie-breakers (null-safe)."""
+    cols = ["_key", "_us", *tb]
+    b = b.select(*[F.col(c).alias(f"_j{c}") for c in cols], *[c for c in b.columns if c not in cols])
+    cond = None
+    for c in cols:
+        eq = F.col(c).eqNullSafe(F.col(f"_j{c}"))
+        cond = eq if cond is None else cond & eq
+    return a.join(b, cond).drop(*[f"_j{c}" for c in cols])
+
+
+def _periods_parallel(hot: DataFrame, tiebreak: Sequence[str], ttl_us: int, rows_per_chunk: int) -> DataFrame:
+    """The scan's output columns for hot keys, computed with ``_refresh_chain``."""
+    rows = _refresh_chain(hot, tiebreak, ttl_us, rows_per_chunk)
+    period = F.when(F.col("_refreshed"), F.struct(F.col("_cur").alias("v"), F.col("_cur_null").alias("n"),
+                                                   F.col("_us").alias("start")))
+    out = running_scan(rows.withColumn("_ts", F.timestamp_micros("_us")), ["_key"],
+                       ["_us", *[f"_e_{c}" for c in tiebreak]], "_ts", {"_p": ("last", period)}, rows_per_chunk)
+    return out.select(
+        *[c for c in hot.columns if c not in ("_cur", "_cur_null")],
+        F.col("_refreshed"),
+        (F.col("_p.start") + F.lit(ttl_us)).alias("_exp_us"),
+        F.when(~F.col("_p.n"), F.col("_p.v")).alias("_val"),
+        F.col("_p.n").alias("_val_null"),
+    )
+
+
 def expiring_lookup(
     events: DataFrame,
     versions: DataFrame,
@@ -119,11 +192,18 @@ def expiring_lookup(
         + [StructField("_refreshed", BooleanType()), StructField("_exp_us", LongType()),
            StructField("_val", vtype), StructField("_val_null", BooleanType())]
     )
+    ttl_us = int(round(ttl_seconds * 1_000_000))
+    cold, hot = split_hot(flat, ["_key"], "_us", rows_per_chunk)
     scanned = (
-        flat.repartition("_key")
+        cold.repartition("_key")
         .sortWithinPartitions("_key", "_us", *[f"_e_{c}" for c in event_tiebreak])
-        .mapInPandas(_period_scan(int(round(ttl_seconds * 1_000_000))), out_schema)
+        .mapInPandas(_period_scan(ttl_us), out_schema)
     )
+    if hot is not None:
+        checkpoint_root(flat.sparkSession)
+        scanned = scanned.unionByName(
+            _periods_parallel(hot.drop("_chunk"), event_tiebreak, ttl_us, rows_per_chunk)
+            .select(*out_schema.fieldNames()))
     return scanned.select(
         *[F.col(f"_e_{c}").alias(c) for c in ev_cols],
         F.when(~F.col("_val_null"), F.col("_val")).alias(out_col),

@@ -149,12 +149,12 @@ def annotate_matches(
     when the tie-breakers hold the event id) is dropped first, inside the same window.
     """
     keys = list(key_cols)
-    df = timeline.withColumn("_us", epoch_micros(F.col("_t"), is_ntz(timeline, "_t")))
-    cold, hot = split_hot(df, keys, "_us", rows_per_chunk)
+    df = timeline.withColumn("_chunk_us", epoch_micros(F.col("_t"), is_ntz(timeline, "_t")))
+    cold, hot = split_hot(df, keys, "_chunk_us", rows_per_chunk)
     out = _plain(cold, keys, timeout_s, dedup)
     if hot is not None:
         out = out.unionByName(_chunked(hot, keys, timeout_s, dedup))
-    return out.drop("_us")
+    return out.drop("_chunk_us")
 
 
 def matched_pairs(annotated: DataFrame) -> DataFrame:

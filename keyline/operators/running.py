@@ -49,7 +49,7 @@ def drop_adjacent_copies(df: DataFrame, keys: list[str], order: list[Column]) ->
 
 
 def _with_micros(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn("_us", epoch_micros(F.col(time_col), is_ntz(df, time_col)))
+    return df.withColumn("_chunk_us", epoch_micros(F.col(time_col), is_ntz(df, time_col)))
 
 
 def _local(kind: str, expr: Column, run, before_row) -> Column:
@@ -131,7 +131,7 @@ def running_scan(
             raise ValueError(f"unknown running aggregate {kind!r}")
     keys = list(key_cols)
     order = _cols(order_cols)
-    cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    cold, hot = split_hot(_with_micros(df, time_col), keys, "_chunk_us", rows_per_chunk)
     if dedup:
         cold = drop_adjacent_copies(cold, keys, order)
     out = _scan_plain(cold, keys, order, aggs)
@@ -139,7 +139,7 @@ def running_scan(
         if dedup:
             hot = drop_adjacent_copies(hot, [*keys, "_chunk"], order)
         out = out.unionByName(_scan_chunked(hot, keys, order, aggs))
-    return out.drop("_us")
+    return out.drop("_chunk_us")
 
 
 def _list_plain(df, keys, order, value, out_col, newest_first, sep):
@@ -184,14 +184,14 @@ def running_list(
     """
     keys = list(key_cols)
     order = _cols(order_cols)
-    cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    cold, hot = split_hot(_with_micros(df, time_col), keys, "_chunk_us", rows_per_chunk)
     if dedup:
         cold = drop_adjacent_copies(cold, keys, order)
         hot = None if hot is None else drop_adjacent_copies(hot, [*keys, "_chunk"], order)
     out = _list_plain(cold, keys, order, value, out_col, newest_first, sep)
     if hot is not None:
         out = out.unionByName(_list_chunked(hot, keys, order, value, out_col, newest_first, sep))
-    return out.drop("_us")
+    return out.drop("_chunk_us")
 
 
 # Rows of one key whose running map is folded in one piece.  A running map costs
@@ -251,11 +251,11 @@ def running_map(
     keys = list(key_cols)
     order = _cols(order_cols)
     entry = F.struct(map_key.alias("k"), map_value.alias("v"))
-    cold, hot = split_hot(_with_micros(df, time_col), keys, "_us", rows_per_chunk)
+    cold, hot = split_hot(_with_micros(df, time_col), keys, "_chunk_us", rows_per_chunk)
     out = _map_plain(cold, keys, order, entry, out_col, map_type)
     if hot is not None:
         out = out.unionByName(_map_chunked(hot, keys, order, entry, out_col, map_type))
-    return out.drop("_us")
+    return out.drop("_chunk_us")
 
 
 def latest_by(df: DataFrame, group_cols: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:

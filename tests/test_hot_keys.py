@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from keyline.plans import comments, events, kv, orders, students
+from keyline.plans import comments, credentials, events, kv, orders, students
+from keyline.sources.feeds import read_table
 
 SMALL = 40
 
@@ -35,6 +36,8 @@ CASES = {
     "latest_profile_lookup": lambda spark, d, n: comments.latest_profile_lookup(
         comments.comments(spark, d), comments.profiles(spark, d), rows_per_chunk=n),
     "signup_ttl_lookup": lambda spark, d, n: events.signup_ttl_lookup(events.keyed_events(spark, d), rows_per_chunk=n),
+    "credential_cache": lambda spark, d, n: credentials.cache_enrichment(
+        read_table(spark, d, "device_log"), read_table(spark, d, "credential_versions"), rows_per_chunk=n),
 }
 
 
