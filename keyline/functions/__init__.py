@@ -1,0 +1 @@
+"""Column functions: timestamp clean-up, map helpers and row helpers."""

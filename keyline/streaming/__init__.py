@@ -1,0 +1 @@
+"""Streaming: replay of stored feeds, event-ordered stateful processors, sinks and jobs."""
