@@ -20,12 +20,16 @@ from keyline.sources.feeds import distinct_events, read_table
 PROFILE = ["event_id", "name", "age"]
 
 
-def comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_events(read_table(spark, base_dir, "comment_feed"))
+def comments(spark: SparkSession, base_dir: str, once: bool = True) -> DataFrame:
+    """The comment feed; with ``once`` each event once (timeline jobs pass ``once=False`` and
+    drop copies inside their per-user window instead)."""
+    raw = read_table(spark, base_dir, "comment_feed")
+    return distinct_events(raw) if once else raw
 
 
-def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_events(read_table(spark, base_dir, "profile_feed"))
+def profiles(spark: SparkSession, base_dir: str, once: bool = True) -> DataFrame:
+    raw = read_table(spark, base_dir, "profile_feed")
+    return distinct_events(raw) if once else raw
 
 
 def user_timeline(cm: DataFrame, pf: DataFrame) -> DataFrame:
@@ -47,11 +51,13 @@ def user_timeline(cm: DataFrame, pf: DataFrame) -> DataFrame:
 ORDER = ["event_ts", "_side", "event_id"]
 
 
-def with_latest_profile(tl: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def with_latest_profile(tl: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                        dedup: bool = True) -> DataFrame:
     """Add ``_latest``: the user's last profile up to and including the row (a whole struct,
-    so a null field never reveals an older value)."""
+    so a null field never reveals an older value).  Redelivered copies (same side, time and
+    event id) are dropped inside the same window."""
     return running_scan(tl, ["user_id"], ORDER, "event_ts",
-                        {"_latest": ("last", F.col("_profile"))}, rows_per_chunk)
+                        {"_latest": ("last", F.col("_profile"))}, rows_per_chunk, dedup)
 
 
 def latest_profile_lookup(cm: DataFrame, pf: DataFrame,
@@ -68,7 +74,7 @@ def latest_profile_lookup(cm: DataFrame, pf: DataFrame,
 
 def profile_lookup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Give each comment the user's latest earlier profile."""
-    return latest_profile_lookup(comments(spark, base_dir), profiles(spark, base_dir))
+    return latest_profile_lookup(comments(spark, base_dir, once=False), profiles(spark, base_dir, once=False))
 
 
 def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
@@ -93,7 +99,7 @@ def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROW
 
 def comment_profile_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running comment map per code plus the latest profile, one row per comment or profile."""
-    return comment_maps(comments(spark, base_dir), profiles(spark, base_dir))
+    return comment_maps(comments(spark, base_dir, once=False), profiles(spark, base_dir, once=False))
 
 
 def latest_comment_entries(cm: DataFrame) -> DataFrame:
