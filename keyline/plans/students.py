@@ -60,14 +60,19 @@ def school_roster_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
         "school_id", "student_id", "seq", "mesg", "school_name", "address")
 
 
-def accepted_versions(st: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def scan_versions(st: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
+    """Every student row once (copies dropped inside the per-student window) with ``_prior``,
+    the greatest ``seq`` of the student's earlier rows."""
+    return running_scan(st, STUDENT_KEY, ["event_ts", "event_id"], "event_ts",
+                        {"_prior": ("max_before", F.col("seq"))}, rows_per_chunk, dedup)
+
+
+def accepted_versions(scanned: DataFrame) -> DataFrame:
     """Student rows that replace the stored version, with the start of the next one.
 
     A row is accepted when its ``seq`` exceeds every earlier ``seq`` of the same student.  An
     accepted version holds from its own position until the next accepted one.
     """
-    scanned = running_scan(st, STUDENT_KEY, ["event_ts", "event_id"], "event_ts",
-                           {"_prior": ("max_before", F.col("seq"))}, rows_per_chunk)
     acc = scanned.where(F.col("_prior").isNull() | (F.col("seq") > F.col("_prior")))
     # Accepted versions of one student are few (each raises seq), so a plain window suffices.
     w = Window.partitionBy(*STUDENT_KEY).orderBy("event_ts", "event_id")
@@ -82,12 +87,16 @@ def merge_students_schools(st: DataFrame, sc: DataFrame,
                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Students pass through unenriched; each school row re-emits its stored students, enriched.
 
+    ``st`` may hold redelivered copies: one scan per student drops them and finds the
+    accepted versions, and both outputs come from that scan.
+
     A school row at position ``(t, school, id)`` sees the student versions whose start lies
     before it (a student precedes a school at equal times) and whose successor does not:
     an equi-join on ``school_id`` with a range condition, which emits exactly the stored
     students.  Skewed schools are split by adaptive execution's skew-join handling.
     """
-    passthrough = st.select(
+    scanned = scan_versions(st, rows_per_chunk)
+    passthrough = scanned.select(
         F.col("event_id").alias("trigger_event_id"),
         F.lit("student").alias("kind"),
         "school_id",
@@ -96,7 +105,7 @@ def merge_students_schools(st: DataFrame, sc: DataFrame,
         "student_id",
         F.col("mesg").alias("combined_message"),
     )
-    versions = accepted_versions(st, rows_per_chunk)
+    versions = accepted_versions(scanned)
     before_school = F.col("start.event_ts") <= F.col("event_ts")
     still_held = F.col("until").isNull() | (F.col("until.event_ts") > F.col("event_ts"))
     enriched = (
@@ -114,7 +123,7 @@ def merge_students_schools(st: DataFrame, sc: DataFrame,
 
 def student_school_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge versioned student records with school records."""
-    return merge_students_schools(students(spark, base_dir), schools(spark, base_dir))
+    return merge_students_schools(students(spark, base_dir, once=False), schools(spark, base_dir))
 
 
 def _null_text(c: str):
