@@ -42,6 +42,7 @@ from keyline.streaming.replay import (
     run_available,
     signal_end_of_input,
     stage_slices,
+    state_partitions,
     work_dir,
 )
 from keyline.streaming.sinks import KeyedTable, append_parquet
@@ -93,9 +94,11 @@ def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, o
         out = ordered_stream(merged, key_cols, processor, out_schema, lateness, initial_state)
         return append_parquet(out, run.out, run.checkpoint, None)
 
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     run.end(feeds[0].table, feeds[0].time_col)
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     return spark.read.schema(out_schema).parquet(run.out)
 
 
@@ -284,9 +287,11 @@ def key_value_grouping_stream(spark: SparkSession, base_dir: str,
                              P.ValueListGrouping(payload), GROUPING_OUT, lateness)
         return out.writeStream.foreachBatch(upsert).option("checkpointLocation", run.checkpoint)
 
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     run.end("kv_feed")
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     return table.read(spark)
 
 
@@ -303,8 +308,10 @@ def _snapshot_job(spark, base_dir, job, tables, build_changes, key_cols, schema,
         return changes.writeStream.outputMode("update").foreachBatch(upsert).option(
             "checkpointLocation", run.checkpoint)
 
-    run_available(build())
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     return table.read(spark)
 
 
@@ -406,8 +413,10 @@ def device_log_clean_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         cleaned = devices.clean_log(run.stream("device_log")).select(*devices.CLEAN_COLUMNS)
         return append_parquet(cleaned, run.out, run.checkpoint)
 
-    run_available(build())
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     return spark.read.parquet(run.out).select(*devices.CLEAN_COLUMNS)
 
 
@@ -435,6 +444,8 @@ def table_replay_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     def build():
         return append_parquet(run.stream("order_feed"), run.out, run.checkpoint)
 
-    run_available(build())
-    run_available(build())
+    with state_partitions(spark):
+        run_available(build())
+    with state_partitions(spark):
+        run_available(build())
     return spark.read.schema(SCHEMAS["order_feed"]).parquet(run.out)

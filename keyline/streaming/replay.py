@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,20 @@ def dropped_late_rows(progress: list) -> int:
     return total
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Set the partition count a new stateful query starts with (it is then fixed in its
+    checkpoint): by default the cluster's core count, which fits both a laptop and a large
+    cluster.  The session's setting is restored afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(query_builder, timeout_s: float = 900.0, allow_late: bool = False) -> None:
     """Start a query with ``trigger(availableNow=True)`` and wait for it to finish.
 
