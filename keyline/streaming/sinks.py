@@ -11,7 +11,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
@@ -42,12 +42,12 @@ class KeyedTable:
         except AnalysisException:
             # No batch has written yet: the table is empty.
             return spark.createDataFrame([], self.schema)
-        w = Window.partitionBy(*self.key_cols).orderBy(F.col("batch").desc())
-        return (
-            changes.withColumn("_rank", F.row_number().over(w))
-            .where((F.col("_rank") == 1) & ~F.col("_deleted"))
-            .select(*self.columns)
-        )
+        # The latest change per key: a mergeable max_by, combined before the shuffle.
+        values = [c for c in self.columns if c not in self.key_cols]
+        latest = changes.groupBy(*self.key_cols).agg(
+            F.max_by(F.struct(*values, "_deleted"), F.col("batch")).alias("_w"))
+        return latest.where(~F.col("_w._deleted")).select(
+            *self.key_cols, *[F.col(f"_w.{c}").alias(c) for c in values]).select(*self.columns)
 
 
 def append_parquet(stream: DataFrame, out_dir: str, checkpoint: str, name: str | None = None):
