@@ -222,8 +222,12 @@ def feed_merge_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_payment_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payments whose order id never occurs in the cleaned order feed (an anti join)."""
-    orders = clean_orders(spark, base_dir).select("order_id")
+    """Payments whose order id never occurs in the cleaned order feed (an anti join).
+
+    The order side is reduced to its distinct ids first (combined map-side), so a busy order
+    id is one row on that side of the join.
+    """
+    orders = clean_orders(spark, base_dir, once=False).select("order_id").distinct()
     payments = clean_orders(spark, base_dir, "payment_feed")
     return payments.join(orders, "order_id", "left_anti").select(
         "event_id", "order_id", "payment_id", "event_ts", "amount", "method")
