@@ -152,6 +152,7 @@ def expiring_lookup(
     ttl_seconds: float,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     out_col: str = "looked_up",
+    dedup: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` (the period's fetched value), ``refreshed`` and ``expires_at`` to ``events``.
 
@@ -178,8 +179,10 @@ def expiring_lookup(
         F.struct(*[F.col(c) for c in version_tiebreak]).alias("_vo"),
     )
     ev = ev.withColumn("_vo", F.lit(None).cast(vt.schema["_vo"].dataType))
+    # With ``dedup``, rows equal in time, side and tie-breakers (copies, when the tie-breakers
+    # identify an event) are dropped inside this scan.
     tl = running_scan(ev.unionByName(vt), ["_key"], ["_t", "_side", "_vo", "_o"], "_t",
-                      {"_cur": ("last", F.col("_ver"))}, rows_per_chunk)
+                      {"_cur": ("last", F.col("_ver"))}, rows_per_chunk, dedup)
     flat = tl.where(F.col("_side") == 1).select(
         "_key",
         epoch_micros(F.col("_t"), is_ntz(tl, "_t")).alias("_us"),

@@ -52,14 +52,14 @@ def signup_ttl_lookup(ev: DataFrame, ttl_s: float = DAY_S,
     signups = ev.where(F.col("event_type") == "signup").select(
         "user_id", "ts", "event_id", F.col("value").alias("signup_value"))
     out = expiring_lookup(ev, signups, "user_id", "ts", EVENT_TIEBREAK, "ts", ["event_id"],
-                          "signup_value", ttl_s, rows_per_chunk)
+                          "signup_value", ttl_s, rows_per_chunk, dedup=True)
     return out.select("event_id", "user_id", "ts", F.col("looked_up").alias("signup_value"),
                       "refreshed", "expires_at")
 
 
 def event_ttl_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event with its user's latest signup value, re-read at most once per day."""
-    return signup_ttl_lookup(keyed_events(spark, base_dir))
+    return signup_ttl_lookup(keyed_events(spark, base_dir, once=False))
 
 
 LINE_TIEBREAK = ["l_linenumber", "l_partkey", "l_suppkey"]
