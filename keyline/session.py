@@ -24,13 +24,19 @@ def ship_by_value() -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local folder only when unset."""
+    """The session's checkpoint folder.
+
+    When none is set, a local session gets a fresh temporary folder.  On a cluster the executors
+    could not see such a folder, so there a missing ``spark.checkpoint.dir`` is an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="keyline-")
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            root = tempfile.mkdtemp(prefix="keyline-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
