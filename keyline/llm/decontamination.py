@@ -1,10 +1,10 @@
 """Benchmark decontamination with a positional inverted index over the training text.
 
-For every window of a test item, the word that is rarest in the corpus is looked up; the postings
-(document, position) of those words are the only ones the job keeps.  A posting minus the word's
-offset in the item says where the item would start in the document.  Each such alignment is then
-compared word by word, which yields exact phrases, and with some slack, which yields windows whose
-words are all there but moved.
+For every window of a test item, the two words that are rarest in the corpus are looked up; the
+postings (document, position) of those words are the only ones the job keeps.  A posting minus the
+word's offset in the item says where the item would start in the document.  Where two words agree
+on that, the item is compared word by word, which yields exact phrases, and with some slack, which
+yields windows whose words are all there but moved.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def item_words(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
 
 
 def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(word, term, item, words, offset): each window's rarest term, in every spelling the corpus has."""
+    """(word, number, offset): each window's two rarest terms, in every spelling the corpus has."""
     terms = saved(items.select(F.explode("words").alias("term")).distinct(), "test-terms")
     found = (
         docs.select(F.explode(_pieces(F.col("text"))).alias("word"))
@@ -47,9 +47,9 @@ def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     spellings = saved(found.withColumn("term", F.translate("word", UPPER, LOWER)), "spellings")
     counts = spellings.groupBy("term").agg(F.sum("count").alias("postings"))
     places = (
-        items.select("item", "words", F.posexplode("words").alias("offset", "term"))
+        items.select("number", "words", F.posexplode("words").alias("offset", "term"))
         .join(counts, "term", "left")
-        .select("item", "words", "offset", "term", F.coalesce("postings", F.lit(0)).alias("postings"))
+        .select("number", "words", "offset", "term", F.coalesce("postings", F.lit(0)).alias("postings"))
         # The windows that a word lies in, by their first word.
         .withColumn(
             "first",
@@ -61,9 +61,10 @@ def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
             ),
         )
     )
-    rarest = places.groupBy("item", "words", "first").agg(F.min(F.struct("postings", "term", "offset")).alias("pick"))
-    chosen = rarest.select("item", "words", "pick.term", "pick.offset").distinct()
-    return saved(chosen.join(spellings.select("word", "term"), "term"), "anchors")
+    rarest = places.groupBy("number", "first").agg(F.array_sort(F.collect_list(F.struct("postings", "term", "offset"))).alias("terms"))
+    # A window with a term that the corpus lacks can't occur.
+    chosen = rarest.where("terms[0].postings > 0").select("number", F.explode(F.slice("terms", 1, 2)).alias("pick")).select("number", "pick.term", "pick.offset").distinct()
+    return saved(chosen.join(spellings.select("word", "term"), "term").select("word", "number", "offset"), "anchors")
 
 
 def _verified(pieces: Column, window: int, slack: int) -> Column:
@@ -94,7 +95,7 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3)
     An item shorter than the window is one window.  ``near``: all its words lie within ``slack``
     words of their place.
     """
-    items = saved(items, "items")
+    items = saved(items.withColumn("number", F.xxhash64("item", "words")), "items")
     anchors = _anchors(docs, items, window)
     marker = docs.sparkSession.createDataFrame([("",)], "word string")
     kept_words = saved(anchors.select("word").union(marker).distinct(), "kept-words")
@@ -107,18 +108,24 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3)
         .groupBy("doc", "text_key")
         .agg(F.sum(F.when(F.col("position") == 0, 1)).alias("rows"), (F.max("position") - 1).cast("long").alias("n_words"))
     )
-    starts = saved(
+    aligned = (
         postings.where("word <> ''")
         .join(anchors, "word")
-        .select("doc", "text_key", F.struct("item", "words", (F.col("position") - F.col("offset")).alias("shift")).alias("start"))
-        .groupBy("doc", "text_key")
-        .agg(F.collect_set("start").alias("starts")),
-        "alignments",
+        .groupBy("doc", "text_key", "number", (F.col("position") - F.col("offset")).alias("shift"))
+        .agg(F.countDistinct("offset").alias("agreeing"))
+        .join(items, "number")
+        .where(F.col("agreeing") >= F.least(F.lit(2), F.size("words")))
+    )
+    starts = saved(
+        aligned.groupBy("doc", "text_key").agg(F.collect_list(F.struct("item", "words", "shift")).alias("starts")), "alignments"
     )
+    # Few documents have an alignment: their keys alone sort out whose text has to move.
+    aligned_docs = saved(starts.select(F.col("doc").alias("d"), F.col("text_key").alias("k")), "aligned-documents")
+    texts = docs.join(aligned_docs, F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")), "left_semi")
     # One literal per text: the lambda's argument is computed once a row, however many alignments there are.
     pieces = f"split(concat('.', translate(text, '{UPPER}', '{LOWER}'), '.'), r'{GAP}')"
     found = (
-        docs.join(starts.withColumnsRenamed({"doc": "d", "text_key": "k"}), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
+        texts.join(starts.withColumnsRenamed({"doc": "d", "text_key": "k"}), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
         .select("doc", "text_key", _verified(pieces, window, slack).alias("found"))
         .where(F.size("found") > 0)
         .dropDuplicates(["doc", "text_key"])
