@@ -7,9 +7,9 @@ entry.  Entries are dealt out by anchor.  In each shard documents arrive in batc
 a batch is sorted into an array, scanned against the arrays of earlier batches, and what is new
 becomes an array of its own; arrays of like size are merged, so there are few of them.
 
-An entry that is known as a whole is a repeat.  Entries that share only their anchor may still
-share a part, as where a copied passage begins or ends.  For these the text itself is fetched and
-all their suffixes are sorted and compared.
+An entry that is known as a whole is a repeat.  Two others may still share a part, as where a
+copied passage begins or ends: then they also agree in the 16 bytes before or after the anchor.
+For these the text itself is fetched and all their suffixes are sorted and compared.
 """
 
 from __future__ import annotations
@@ -49,10 +49,11 @@ def _join(a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
 
 
 def entries(raw: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(anchor, context, first, more) of a text of at least LONG bytes.
+    """(anchor, before, after, context, first, more) of a text of at least LONG bytes.
 
     An entry stands for the passages starting at ``first`` to ``first + more``, which share an
-    anchor; ``context`` is a hash of all their text.
+    anchor; ``context`` is a hash of all their text, ``before`` and ``after`` are hashes of the anchor
+    with its neighbouring bytes on one side (at the text's ends, where there are none, of the context).
     """
     h, width, by_width = BYTE_HASHES[raw], 1, {}
     while width < 32:
@@ -69,8 +70,12 @@ def entries(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     at = (low & np.uint64(0xFFFFFF)).astype(np.int64)
     first = np.concatenate(([0], np.flatnonzero(at[1:] != at[:-1]) + 1))
     last = np.append(first[1:] - 1, len(at) - 1)
-    shape = ((last - first) * 64 + at[first] - first).astype(np.uint64)
-    return anchors[at[first]], _join(_join(whole[first], whole[last], 7), shape, 0), first, last - first
+    at = at[first]
+    context = _join(_join(whole[first], whole[last], 7), ((last - first) * 64 + at - first).astype(np.uint64), 0)
+    wide = by_width[2 * ANCHOR]
+    before = np.where(at >= ANCHOR, wide[np.maximum(at - ANCHOR, 0)], context)
+    after = np.where(at < len(wide), wide[np.minimum(at, len(wide) - 1)], context)
+    return anchors[at], before, after, context, first, last - first
 
 
 def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -82,8 +87,8 @@ def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
             for doc, key, text in zip(b["doc"].to_pylist(), b["text_key"].to_pylist(), b["text"], strict=True):
                 raw = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.zeros(0, np.uint8)
                 for at in range(0, len(raw) - LONG + 1, PIECE):
-                    anchor, context, first, more = entries(raw[at : at + PIECE + LONG - 1])
-                    parts.append((anchor, context, first + at, more, np.full(len(first), doc), np.full(len(first), key)))
+                    anchor, before, after, context, first, more = entries(raw[at : at + PIECE + LONG - 1])
+                    parts.append((anchor, before, after, context, first + at, more, np.full(len(first), doc), np.full(len(first), key)))
                     size += len(first)
                 if size > 1 << 20:
                     yield packed(parts)
@@ -92,13 +97,14 @@ def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
                 yield packed(parts)
 
     def packed(parts: list[tuple]) -> pa.RecordBatch:
-        anchor, context, first, more, doc, key = (np.concatenate(x) for x in zip(*parts, strict=True))
+        anchor, before, after, context, first, more, doc, key = (np.concatenate(x) for x in zip(*parts, strict=True))
         shard, batch = (anchor % np.uint64(shards)).astype(np.int64), np.searchsorted(cuts, doc, "right")
         group = shard * (len(cuts) + 1) + batch
         order = np.argsort(group, kind="stable")
         starts = np.flatnonzero(np.diff(group[order], prepend=-1))
         columns = {
-            "anchor": (anchor >> np.uint64(32)).astype(np.uint32),
+            "before": (before >> np.uint64(32)).astype(np.uint32),
+            "after": (after >> np.uint64(32)).astype(np.uint32),
             "context": context,
             "first": first.astype(np.uint32),
             "more": more.astype(np.uint8),
@@ -113,7 +119,7 @@ def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
     return scan
 
 
-KINDS = {"anchor": np.uint32, "context": np.uint64, "first": np.uint32, "more": np.uint8, "doc": np.int64, "key": np.int64}
+KINDS = {"before": np.uint32, "after": np.uint32, "context": np.uint64, "first": np.uint32, "more": np.uint8, "doc": np.int64, "key": np.int64}
 FOUND = "shard long, doc long, text_key long, start long, end long, partly boolean"
 
 
@@ -152,12 +158,14 @@ def _merged(a: dict[str, np.ndarray], b: dict[str, np.ndarray], by: str) -> dict
 
 
 def _sharing(new: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Entries whose anchor also occurs in another document, in other surroundings."""
-    order = np.argsort(new["anchor"], kind="stable")
-    anchor, doc = new["anchor"][order], new["doc"][order]
-    heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-    mixed = np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)
-    keep = order[np.repeat(mixed, np.diff(heads, append=len(order)))]
+    """Entries that agree with another document's on one side of the anchor."""
+    keep = np.zeros(len(new["doc"]), bool)
+    for side in ("before", "after"):
+        order = np.argsort(new[side], kind="stable")
+        value, doc = new[side][order], new["doc"][order]
+        heads = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+        mixed = np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)
+        keep[order] |= np.repeat(mixed, np.diff(heads, append=len(order)))
     return {n: x[keep] for n, x in new.items()}
 
 
@@ -218,7 +226,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cuts = sorted({int(x) for x in docs.approxQuantile("doc", [k / BATCHES for k in range(1, BATCHES)], 0.01)})
     dealt = docs.mapInArrow(
         _deal(-(-size // SHARD_BYTES) or 1, cuts),
-        "shard long, batch long, anchor binary, context binary, first binary, more binary, doc binary, key binary",
+        "shard long, batch long, before binary, after binary, context binary, first binary, more binary, doc binary, key binary",
     )
     found = saved(dealt.groupBy("shard").applyInArrow(scan_shard, FOUND), "repeat-entries")
     places = found.where("partly").groupBy("doc", "text_key").agg(F.collect_list(F.struct("shard", "start", "end")).alias("places"))
