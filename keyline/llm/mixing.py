@@ -161,7 +161,7 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
     same = (
         F.col("doc_id").eqNullSafe(F.col("doc_")) & F.col("source").eqNullSafe(F.col("source_")) & (F.col("size_") == F.col("words_"))
     )
-    return units.join(taken, same).select(*[units[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
+    return units.join(taken, same).select(*[units[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias("copy"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import read
+from keyline.llm.tables import read, saved
 from keyline.session import ship_by_value
 
 #: Hash buckets for words.
@@ -116,15 +116,23 @@ def fit(x: np.ndarray, y: np.ndarray, rank: int = 8, rounds: int = 30, rate: flo
     return model
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
-    """Fit on at most ``sample`` rows of (doc_id, text, label), chosen by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``sample`` labelled documents, chosen by a hash of the id.
+
+    The sample is drawn from the labels alone, so that only its own texts are fetched.
+    """
+    known = labels.where("label is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label")).distinct()
+    chosen = saved(known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample), "labelled-sample")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
+    """Fit on at most ``sample`` of the documents (doc_id, text) that have a label (doc_id, label).
 
     Rows without a label are left out.  Without any labelled row the model answers one half.
     """
     ship_by_value()
-    rows = labelled.where("label is not null").select("doc_id", F.col("text"), F.col("label").cast("double").alias("label"))
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "label").select("doc_id", "label").limit(sample).distinct()
-    rows = rows.join(chosen, ["doc_id", "label"])
+    rows = labelled_sample(docs, labels, sample)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -132,9 +140,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
                 {"doc_id": b["doc_id"], "label": b["label"], "x": pa.array([features(t.as_py()).astype(np.float16).tobytes() for t in b["text"]], pa.binary())}
             )
 
-    got = sorted(tuple(r) for r in rows.mapInArrow(scan, "doc_id long, label double, x binary").collect())
+    got = sorted(tuple(r) for r in rows.mapInArrow(scan, "doc_id long, label int, x binary").collect())
     x = np.array([np.frombuffer(r[2], np.float16) for r in got], np.float32).reshape(len(got), -1)
-    return fit(x if len(got) else np.zeros((0, STATISTICS + BUCKETS), np.float32), np.array([r[1] for r in got]))
+    return fit(x if len(got) else np.zeros((0, STATISTICS + BUCKETS), np.float32), np.array([r[1] for r in got], float))
 
 
 def scored(docs: DataFrame, model: FactorisationMachine, text: str = "text") -> DataFrame:
@@ -160,7 +168,7 @@ def fold(id_col: str, folds: int) -> Column:
 def trained_on(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     """The model learned from every fold of the labelled documents but number 0 of 5."""
     known = labels.where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train(docs, known)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.quality import fold
+from keyline.llm.quality import fold, labelled_sample
 from keyline.llm.tables import read
 from keyline.session import ship_by_value
 
@@ -39,8 +39,9 @@ STEM = 4
 VOTERS = 128
 #: Hash buckets for what is no voter.
 BUCKETS = 1024
-#: Documents on which the classifier is trained, drawn by a hash of their ids.
-SAMPLE = 10_000
+#: Documents on which the classifier is trained, and labelled ones that propose voters; both are
+#: drawn by a hash of their ids.
+SAMPLE, LABELLED = 10_000, 15_000
 
 
 def signs(text: str | None) -> set[bytes]:
@@ -216,7 +217,7 @@ def toxic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity score; ``held_out`` marks those whose labels were not learned from."""
     docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
     known = labels.where(fold("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    labelled = labelled_sample(docs, known, LABELLED).select("text", "label")
     result = scored(docs, *train(docs.select("doc_id", "text"), labelled))
     return result.select(
         "doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
