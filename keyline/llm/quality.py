@@ -141,8 +141,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factorisa
             )
 
     got = sorted(tuple(r) for r in rows.mapInArrow(scan, "doc_id long, label int, x binary").collect())
-    x = np.array([np.frombuffer(r[2], np.float16) for r in got], np.float32).reshape(len(got), -1)
-    return fit(x if len(got) else np.zeros((0, STATISTICS + BUCKETS), np.float32), np.array([r[1] for r in got], float))
+    x = np.array([np.frombuffer(r[2], np.float16) for r in got], np.float32).reshape(-1, STATISTICS + BUCKETS)
+    return fit(x, np.array([r[1] for r in got], float))
 
 
 def scored(docs: DataFrame, model: FactorisationMachine, text: str = "text") -> DataFrame:
