@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 # Accepted shapes of device time text for normalization, as regular expressions with the
 # groups year, month, day, hour, minute and (optional) second:
 #   'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd HH:mm'
-SPACE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
+SPACE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?\z"
 #   'yyyy-MM-ddTHH:mm:ss', optional '.SSS', optional 'Z' or '+hhmm' / '-hhmm' (discarded)
-ISO_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.\d{3})?(?:Z|[+-]\d{4})?$"
+ISO_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.\d{3})?(?:Z|[+-]\d{4})?\z"
 #   'yyyyMMddHHmmss' or 'yyyyMMddHHmm'
-COMPACT_SHAPE = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})?$"
+COMPACT_SHAPE = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})?\z"
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of one to nine digits.
-FRACTION_SHAPE = r"^((\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}))(?:\.\d{1,9})?$"
+FRACTION_SHAPE = r"^((\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}))(?:\.\d{1,9})?\z"
 
 # The only accepted ISO local date-time text.
-ISO_LOCAL_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+ISO_LOCAL_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\z"
 ISO_LOCAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 

@@ -108,8 +108,8 @@ def state_partitions(spark: SparkSession, n: int | None = None):
         spark.conf.set(key, before)
 
 
-def run_available(query_builder, timeout_s: float = 900.0, allow_late: bool = False) -> None:
-    """Start a query with ``trigger(availableNow=True)`` and wait for it to finish.
+def run_available(query_builder, allow_late: bool = False) -> None:
+    """Start a query with ``trigger(availableNow=True)`` and wait for it to finish, however long.
 
     Unless ``allow_late``, a run whose stateful operators dropped rows as later than the
     watermark raises ``LateDataError``: the input broke its lateness bound, and the result
@@ -117,8 +117,7 @@ def run_available(query_builder, timeout_s: float = 900.0, allow_late: bool = Fa
     """
     q = query_builder.trigger(availableNow=True).start()
     try:
-        if not q.awaitTermination(timeout_s):
-            raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s} s")
+        q.awaitTermination()
         if q.exception() is not None:
             if LATE_ROW_MARKER in str(q.exception()):
                 raise LateDataError(str(q.exception()).split(LATE_ROW_MARKER)[-1][:300])

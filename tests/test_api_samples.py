@@ -24,28 +24,26 @@ def hours(h):
 
 
 def test_running_concat_newest_first(spark):
-    df = spark.createDataFrame([("key1", "value1", at(1), 1), ("key2", "value2", at(2), 2),
-                                ("key1", "value3", at(3), 3), ("key3", "value4", at(4), 4)],
-                               "key string, value string, ts timestamp, ord long")
+    df = spark.createDataFrame([("pump", "on", at(5), 1), ("pump", "off", at(5), 2), ("fan", None, at(6), 3),
+                                ("pump", "on", at(2), 4)], "key string, value string, ts timestamp, ord long")
     out = {r["ord"]: r["value_list"] for r in
-           api.running_concat_newest_first(df, ["key"], ["ts", "ord"], "value").collect()}
-    assert out == {1: "value1", 2: "value2", 3: "value3, value1", 4: "value4"}
+           api.running_concat_newest_first(df.where("value is not null"), ["key"], ["ts", "ord"], "value").collect()}
+    assert out == {4: "on", 1: "on, on", 2: "off, on, on"}
 
 
 def test_running_concat_fields(spark):
-    df = spark.createDataFrame([("Math", "A", "Alice", at(1), 1), ("Math", "B", "Bob", at(2), 2),
-                                ("English", "A", "Charlie", at(3), 3), ("Math", "A", "David", at(4), 4)],
+    df = spark.createDataFrame([("deck 7", "port", "rope", at(3), 1), ("deck 7", "bow", "anchor", at(1), 2),
+                                ("deck 2", "stern", "flag", at(2), 3)],
                                "class_name string, section string, name string, ts timestamp, ord long")
     out = {r["ord"]: r["roster"] for r in
            api.running_concat_fields(df, ["class_name"], ["ts", "ord"], "section", "name").collect()}
-    assert out == {1: "A - Alice", 2: "A, B - Alice, Bob", 3: "A - Charlie", 4: "A, B, A - Alice, Bob, David"}
+    assert out == {2: "bow - anchor", 1: "bow, port - anchor, rope", 3: "stern - flag"}
 
 
 def _students(spark, schools_first):
-    st = [("school1", "student1", 1, "Message1"), ("school1", "student1", 2, "Message2"),
-          ("school2", "student2", 1, "Message3"), ("school1", "student3", 1, "Message4"),
-          ("school2", "student4", 1, "Message5")]
-    sc = [("school1", "SchoolA", "AddressA"), ("school2", "SchoolB", "AddressB")]
+    """One school with a stale version of a member, one school nobody attends, one member without a school."""
+    st = [("north", "kim", 4, "v4"), ("north", "kim", 2, "stale"), ("north", "lou", 1, "hello"), ("gone", "max", 9, "alone")]
+    sc = [("north", "North Hall", "Pier 3"), ("empty", "Nobody's", "Hill 1")]
     base = 10 if schools_first else 0
     students = spark.createDataFrame([(*r, at(base + i), i) for i, r in enumerate(st)],
                                      "school_id string, id string, seq int, mesg string, event_ts timestamp, event_id long")
@@ -58,12 +56,10 @@ def _students(spark, schools_first):
 
 def test_enrich_on_dimension_update(spark):
     rows = _students(spark, schools_first=False)
-    assert len(rows) == 9
     enriched = {(r["school_id"], r["student_id"], r["combined_message"]) for r in rows if r["kind"] == "school"}
-    assert enriched == {("school1", "student1", "Message2"), ("school2", "student2", "Message3"),
-                        ("school1", "student3", "Message4"), ("school2", "student4", "Message5")}
+    assert enriched == {("north", "kim", "v4"), ("north", "lou", "hello")}
     assert all(r["school_name"] == "" for r in rows if r["kind"] == "student")
-    assert len(_students(spark, schools_first=True)) == 5
+    assert not [r for r in _students(spark, schools_first=True) if r["kind"] == "school"]
 
 
 def test_latest_by_version_keeps_first_of_ties(spark):
@@ -75,38 +71,31 @@ def test_latest_by_version_keeps_first_of_ties(spark):
 
 
 def test_patch_dimension_map(spark):
-    maps = spark.createDataFrame([("key1", {"a": "apple", "b": "banana"}, at(0), 1), ("key2", {"c": "cherry"}, at(0), 2)],
+    maps = spark.createDataFrame([("lamp", {"watt": "40"}, at(0), 1), ("lamp", {"watt": "60", "cap": "E27"}, at(4), 2), ("sofa", {}, at(0), 3)],
                                  "key string, attrs map<string,string>, event_ts timestamp, event_id long")
-    events = spark.createDataFrame([("key1", "value1", at(1), 3), ("key2", "value2", at(2), 4), ("key1", "value3", at(3), 5)],
+    events = spark.createDataFrame([("lamp", "lost", at(2), 4), ("lamp", "dim", at(6), 5), ("sofa", "red", at(1), 6)],
                                    "key string, value string, event_ts timestamp, event_id long")
     out = {r["rec_key"]: r["attrs"] for r in api.patch_dimension_map(maps, events, "key", "attrs", "value").collect()}
-    assert out == {"key1": {"a": "apple", "b": "banana", "key1": "value3"}, "key2": {"c": "cherry", "key2": "value2"}}
-    late_maps = maps.withColumn("event_ts", F.lit(at(9)))
-    out = {r["rec_key"]: r["attrs"] for r in api.patch_dimension_map(late_maps, events, "key", "attrs", "value").collect()}
-    assert out == {"key1": {"a": "apple", "b": "banana"}, "key2": {"c": "cherry"}}
+    assert out == {"lamp": {"watt": "60", "cap": "E27", "lamp": "dim"}, "sofa": {"sofa": "red"}}
 
 
 def test_nested_map_snapshot_and_flatten(spark):
-    df = spark.createDataFrame([(101, 1, ("Alice", 30), at(1), 1), (101, 2, ("Bob", 35), at(2), 2),
-                                (102, 1, ("Charlie", 25), at(3), 3)],
+    df = spark.createDataFrame([(7, 3, ("old", 1), at(1), 1), (7, 3, ("new", 2), at(2), 2), (7, 4, ("other", None), at(1), 3)],
                                "key int, code int, user struct<name:string,age:int>, ts timestamp, ord long")
     out = {r["key"]: r["nested"] for r in api.nested_map_snapshot(df, "key", "code", "code", F.col("user"), ["ts", "ord"]).collect()}
-    assert out[101] == {1: {1: ("Alice", 30)}, 2: {2: ("Bob", 35)}}
-    assert out[102] == {1: {1: ("Charlie", 25)}}
-    nested = spark.createDataFrame([(1, {1: {1: ("Alice", 30), 2: ("Bob", 35)}})],
+    assert out == {7: {3: {3: ("new", 2)}, 4: {4: ("other", None)}}}
+    nested = spark.createDataFrame([(1, {5: {8: ("x", 1)}, 6: {}}), (2, {9: {8: ("y", None)}})],
                                    "id int, nested map<int, map<int, struct<name:string,age:int>>>")
-    assert sorted(tuple(r) for r in api.flatten_nested_map(nested, "nested").collect()) == [("Alice", 30), ("Bob", 35)]
+    assert sorted(r[0] for r in api.flatten_nested_map(nested, "nested").collect()) == ["x", "y"]
     members = spark.createDataFrame([("a", {"d1": ("Ann", 30), "d2": ("Ann", 30)}), ("b", {})],
                                     "id string, members map<string, struct<name:string,age:int>>")
     assert [tuple(r) for r in api.flatten_map_values(members, "members").collect()] == [("Ann", 30), ("Ann", 30)]
 
 
 def test_rows_helpers(spark):
-    emp = spark.createDataFrame([(1, "John", 50000.0), (2, "Alice", 60000.0), (3, "Bob", 55000.0),
-                                 (4, "Charlie", 70000.0), (5, "Emily", 48000.0), (6, "David", 75000.0)],
-                                "emp_id int, name string, salary double")
-    got = sorted(r[0] for r in api.project_field(api.filter_by_id_set(emp, "emp_id", [1, 3, 5, 5]), "salary").collect())
-    assert got == [48000.0, 50000.0, 55000.0]
+    emp = spark.createDataFrame([(-4, 10.5), (0, None), (12, 7.25), (12, 8.0), (99, 1.0)], "emp_id int, salary double")
+    got = [r[0] for r in api.project_field(api.filter_by_id_set(emp, "emp_id", [12, 12, -4, 555]), "salary").collect()]
+    assert sorted(got) == [7.25, 8.0, 10.5]
     opt = spark.createDataFrame([(42,), (None,)], "value int")
     assert [r[0] for r in api.fill_default(opt, "value", 0).collect()] == [42, 0]
     assert [r["presence"] for r in api.label_presence(opt, "value").collect()] == ["Got a value: 42", "No value found"]

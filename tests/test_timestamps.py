@@ -90,3 +90,12 @@ def test_date_plus_millis_carries(spark):
                                 (dt.date(2024, 6, 6), None)], "d date, ms long")
     got = [r[0] for r in df.select(date_plus_millis(F.col("d"), F.col("ms"))).collect()]
     assert got == [dt.datetime(2024, 6, 7), dt.datetime(2024, 6, 6, 0, 0, 5), None]
+
+
+def test_a_trailing_newline_is_another_shape(spark):
+    from pyspark.sql import functions as F
+
+    from keyline.functions.timestamps import normalize_timestamp, trim_fraction
+
+    df = spark.createDataFrame([("2022-01-04 12:30:45\n",)], "raw string")
+    assert tuple(df.select(normalize_timestamp(F.col("raw")), trim_fraction(F.col("raw"))).first()) == (None, None)
