@@ -1,8 +1,8 @@
 """Streaming forms of the jobs: feeds replayed as streams, state in checkpoints.
 
-Every job here replays stored feeds in arrival order (``keyline.streaming.replay``), runs
-until the available input is consumed, is stopped, gets the end-of-input signal and is
-restarted from its checkpoint to finish.  The result is read back from the sink, so it shows
+Every job here replays stored feeds in arrival order (``keyline.streaming.replay``), slice by
+slice: it runs until a slice is consumed and restarts from its checkpoint for the next.  Jobs
+that hold rows back finish on an end-of-input signal.  The result is read back from the sink, so it shows
 exactly what a downstream reader of the table sees.
 
 * Order-sensitive jobs run an ``OrderedProcessor`` per key (``transformWithState`` with
@@ -41,8 +41,9 @@ from keyline.streaming.replay import (
     replay,
     run_available,
     signal_end_of_input,
-    stage_slices,
+    stage,
     state_partitions,
+    stored_slices,
     work_dir,
 )
 from keyline.streaming.sinks import KeyedTable, append_parquet
@@ -64,7 +65,7 @@ class Feed:
 
 
 class Replay:
-    """Staged input, checkpoint and output folders of one run of a streaming job."""
+    """One run of a streaming job: its input slices, checkpoint and output folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str, job: str, tables: list[str],
                  slices: int = DEFAULT_SLICES):
@@ -72,8 +73,7 @@ class Replay:
         self.root = work_dir(spark, job)
         self.checkpoint = posixpath.join(self.root, "checkpoint")
         self.out = posixpath.join(self.root, "out")
-        for t in tables:
-            stage_slices(read_table(spark, base_dir, t), self.input(t), slices)
+        self.slices = {t: stored_slices(read_table(spark, base_dir, t), slices) for t in tables}
 
     def input(self, table: str) -> str:
         return posixpath.join(self.root, "in", table)
@@ -81,8 +81,23 @@ class Replay:
     def stream(self, table: str) -> DataFrame:
         return replay(self.spark, self.input(table), SCHEMAS[table])
 
-    def end(self, table: str, time_col: str = "event_ts") -> None:
-        signal_end_of_input(self.spark, self.input(table), SCHEMAS[table], time_col)
+    def run(self, build: Callable, end: tuple[str, str] | None = None) -> None:
+        """Process slice after slice, restarting the query that ``build`` makes from its checkpoint.
+
+        ``end`` names a table and its time column, through which the end of input is signalled.
+        """
+        for number, parts in enumerate(zip(*self.slices.values())):
+            for table, part in zip(self.slices, parts):
+                stage(part, self.input(table), number)
+            self._continue(build)
+        if end:
+            table, time_col = end
+            signal_end_of_input(self.spark, self.input(table), SCHEMAS[table], time_col)
+            self._continue(build)
+
+    def _continue(self, build: Callable) -> None:
+        with state_partitions(self.spark):
+            run_available(build())
 
 
 def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema,
@@ -94,11 +109,7 @@ def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, o
         out = ordered_stream(merged, key_cols, processor, out_schema, lateness, initial_state)
         return append_parquet(out, run.out, run.checkpoint, None)
 
-    with state_partitions(spark):
-        run_available(build())
-    run.end(feeds[0].table, feeds[0].time_col)
-    with state_partitions(spark):
-        run_available(build())
+    run.run(build, end=(feeds[0].table, feeds[0].time_col))
     return spark.read.schema(out_schema).parquet(run.out)
 
 
@@ -287,11 +298,7 @@ def key_value_grouping_stream(spark: SparkSession, base_dir: str,
                              P.ValueListGrouping(payload), GROUPING_OUT, lateness)
         return out.writeStream.foreachBatch(upsert).option("checkpointLocation", run.checkpoint)
 
-    with state_partitions(spark):
-        run_available(build())
-    run.end("kv_feed")
-    with state_partitions(spark):
-        run_available(build())
+    run.run(build, end=("kv_feed", "event_ts"))
     return table.read(spark)
 
 
@@ -308,10 +315,7 @@ def _snapshot_job(spark, base_dir, job, tables, build_changes, key_cols, schema,
         return changes.writeStream.outputMode("update").foreachBatch(upsert).option(
             "checkpointLocation", run.checkpoint)
 
-    with state_partitions(spark):
-        run_available(build())
-    with state_partitions(spark):
-        run_available(build())
+    run.run(build)
     return table.read(spark)
 
 
@@ -413,10 +417,7 @@ def device_log_clean_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         cleaned = devices.clean_log(run.stream("device_log")).select(*devices.CLEAN_COLUMNS)
         return append_parquet(cleaned, run.out, run.checkpoint)
 
-    with state_partitions(spark):
-        run_available(build())
-    with state_partitions(spark):
-        run_available(build())
+    run.run(build)
     return spark.read.parquet(run.out).select(*devices.CLEAN_COLUMNS)
 
 
@@ -444,8 +445,5 @@ def table_replay_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     def build():
         return append_parquet(run.stream("order_feed"), run.out, run.checkpoint)
 
-    with state_partitions(spark):
-        run_available(build())
-    with state_partitions(spark):
-        run_available(build())
+    run.run(build)
     return spark.read.schema(SCHEMAS["order_feed"]).parquet(run.out)

@@ -1,17 +1,17 @@
 """Replaying stored feeds as streams, and where streaming jobs keep their files.
 
-A stored feed is replayed in its stored (arrival) order: ``stage_slices`` numbers the rows in
-file order and writes consecutive slices as separate Parquet folders, one after another, so
-the file source (``maxFilesPerTrigger=1``) delivers them oldest first, one micro-batch per
-slice.  Slices can be staged in several calls, which is how a test stops a stream, adds
-input and restarts it from its checkpoint.
+A stored feed is replayed in its stored (arrival) order: by file, then by position in the
+file.  ``stored_slices`` cuts it into consecutive slices of equal row counts.  A job stages one
+slice, runs its query until the slice is processed as one micro-batch, and restarts it from its
+checkpoint for the next, so order depends neither on how Spark packs files into tasks nor on
+file times.
 
 ``signal_end_of_input`` appends a heartbeat row whose event time lies far in the future; it
 carries no key, so every job drops it, but it moves the watermark past all buffered rows and
 open timeouts.  That is how a replay says "the input is complete".
 
-Checkpoints, staged input and outputs live under ``spark.checkpoint.dir`` (a shared folder on a
-cluster); only when the session has none does ``work_dir`` create a local one.
+Checkpoints, staged input and outputs live under ``spark.checkpoint.dir``, a shared folder on a
+cluster.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import posixpath
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,45 +40,66 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(checkpoint_root(spark), "streams", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def stage_slices(df: DataFrame, stage_dir: str, slices: int, first: int = 0,
-                 last: int | None = None) -> None:
-    """Write slices ``first .. last-1`` of ``df`` (in stored order) as folders of ``stage_dir``.
+def _file_order() -> Column:
+    """Sorts a table's files by folder and part number, also where the numbers outgrow their padding."""
+    path = F.col("_metadata.file_path")
+    number = F.regexp_extract(path, r"part-(\d+)[^/]*$", 1)
+    return F.concat(F.regexp_extract(path, r"^(.*/)", 1), F.lpad(number, 12, "0"), path)
 
-    Each slice is written by its own job, so folder times follow slice order.  Rewriting a
-    slice replaces it, so staging again after a failure is safe.
+
+def stored_slices(table: DataFrame, slices: int) -> list[DataFrame]:
+    """``table``, read straight from Parquet files, as consecutive slices in stored order.
+
+    Row counts come from the file footers and only the start of each slice reaches the driver.
+    A slice reads only the files it touches.  With fewer rows than slices, some are empty.
     """
-    last = slices if last is None else last
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    bounds = numbered.agg(F.min("_row").alias("lo"), F.max("_row").alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    # Row numbers grow with file position; slices are equal ranges of them.
-    width = (hi - lo + slices) // slices
-    for i in range(first, last):
-        part = numbered.where((F.col("_row") >= lo + i * width) & (F.col("_row") < lo + (i + 1) * width))
-        part.drop("_row").write.mode("overwrite").parquet(posixpath.join(stage_dir, f"slice-{i:05d}"))
+    by_file = Window.orderBy("file")
+    counts = table.select(_file_order().alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.select(
+        "file",
+        (F.sum("n").over(by_file) - F.col("n")).alias("before"),
+        F.sum("n").over(by_file).alias("upto"),
+        F.sum("n").over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+    )
+    # Slice i starts at row i * total / slices; these are the first and last slice that start in a file.
+    first = F.expr(f"(before * {slices} + total - 1) div total")
+    last = F.expr(f"(upto * {slices} + total - 1) div total - 1")
+    starts = (
+        placed.withColumn("i", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .select("i", "file", F.expr(f"i * total div {slices} - before").alias("row"))
+        .orderBy("i").collect()
+    )
+    if not starts:
+        return [table] * slices
+    file, row = _file_order(), F.col("_metadata.row_index")
+    parts = []
+    for start, end in zip(starts, [*starts[1:], None]):
+        part = table.where((file >= start["file"]) & ((file > start["file"]) | (row >= start["row"])))
+        if end is not None:
+            part = part.where((file <= end["file"]) & ((file < end["file"]) | (row < end["row"])))
+        parts.append(part)
+    return parts
+
+
+def stage(part: DataFrame, stage_dir: str, number: int) -> None:
+    """Add slice ``number`` to a stream's input folder; staging it again replaces it."""
+    part.write.mode("overwrite").parquet(posixpath.join(stage_dir, f"slice-{number:05d}"))
 
 
 def replay(spark: SparkSession, stage_dir: str, schema: StructType) -> DataFrame:
-    """The staged slices as a stream, one slice per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .parquet(stage_dir)
-    )
+    """The staged slices as a stream; all files staged since the last run form one micro-batch."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stage_dir)
 
 
 def signal_end_of_input(spark: SparkSession, stage_dir: str, schema: StructType, time_col: str) -> None:
-    """Append the heartbeat (only ``time_col`` set, far in the future) as two slices.
+    """Append the heartbeat: a row with only ``time_col`` set, far in the future.
 
-    A micro-batch runs with the watermark computed after the previous one, so the first
-    heartbeat moves the watermark and the second lets the stateful operators act on it.
+    It moves the watermark, and the batch without data that Spark then runs lets the stateful
+    operators act on it.
     """
-    row = {f.name: None for f in schema.fields}
-    row[time_col] = HEARTBEAT_TIME
-    hb = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
-    for i in range(2):
-        hb.coalesce(1).write.mode("overwrite").parquet(posixpath.join(stage_dir, f"slice-zz-end-{i}"))
+    row = tuple(HEARTBEAT_TIME if f.name == time_col else None for f in schema.fields)
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(
+        posixpath.join(stage_dir, "slice-end"))
 
 
 class LateDataError(RuntimeError):

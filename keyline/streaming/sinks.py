@@ -39,7 +39,9 @@ class KeyedTable:
         """Current contents: each key's latest change, deletes removed."""
         try:
             changes = spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             # No batch has written yet: the table is empty.
             return spark.createDataFrame([], self.schema)
         # The latest change per key: a mergeable max_by, combined before the shuffle.

@@ -11,13 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
-from keyline.plans import orders
+from keyline.plans import comments, credentials, devices, kv, orders, students
+from keyline.sources.feeds import read_table
 from keyline.sources.schemas import ORDER_FEED, PAYMENT_FEED, SHIPMENT_FEED
 from keyline.streaming import jobs
-from keyline.streaming.replay import LateDataError
+from keyline.streaming.replay import LateDataError, stored_slices
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -57,10 +60,17 @@ def _feeds(seed=7):
     return out
 
 
+def _store(spark, rows, schema, path):
+    """Write ``rows`` in order as four files of unequal size, the largest last."""
+    cuts = [0, len(rows) // 20, len(rows) // 3, len(rows) // 2, len(rows)]
+    files = [spark.createDataFrame(rows[a:b], schema).coalesce(1) for a, b in zip(cuts, cuts[1:])]
+    reduce(DataFrame.union, files).write.parquet(path)
+
+
 def _write(spark, base, o, p, s):
     for name, rows, schema in (("order_feed", o, ORDER_FEED), ("payment_feed", p, PAYMENT_FEED),
                                ("shipment_feed", s, SHIPMENT_FEED)):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(base, f"{name}.parquet"))
+        _store(spark, rows, schema, os.path.join(base, f"{name}.parquet"))
     return base
 
 
@@ -98,3 +108,40 @@ def test_rows_beyond_the_lateness_bound_fail_loudly(spark, late_feed_dir):
     # With a one-hour bound the very late order comes after its key's later rows were released.
     with pytest.raises(LateDataError):
         jobs.order_payment_matching_stream(spark, late_feed_dir, lateness="1 hour")
+
+
+@pytest.mark.parametrize("rows,slices", [(100, 1), (100, 3), (100, 7), (2, 5), (0, 2)])
+def test_slices_follow_the_stored_order(spark, tmp_path, rows, slices):
+    path = str(tmp_path / "numbers.parquet")
+    _store(spark, [(n,) for n in range(rows)], "n long", path)
+    parts = [sorted(r.n for r in part.collect()) for part in stored_slices(spark.read.parquet(path), slices)]
+    assert len(parts) == slices
+    assert sum(parts, []) == list(range(rows))
+    assert max(map(len, parts)) <= rows // slices + 1
+
+
+# Every other stream job, with the batch job it must equal in all columns.
+PAIRS = [
+    (jobs.profile_lookup_stream, comments.profile_lookup_latest),
+    (jobs.comment_profile_stream, comments.comment_profile_join),
+    (jobs.age_indexed_user_map_stream, comments.age_indexed_user_map),
+    (jobs.nested_user_map_stream, comments.nested_user_map_snapshot),
+    (jobs.class_section_lists_stream, students.class_section_lists),
+    (jobs.student_school_merge_stream, students.student_school_merge),
+    (jobs.latest_student_upsert_stream, students.latest_student_version),
+    (jobs.running_state_probe_stream, kv.running_state_probe),
+    (jobs.key_value_grouping_stream, kv.key_value_grouping),
+    (jobs.changelog_snapshot_upsert_stream, kv.changelog_compaction),
+    (jobs.dimension_map_upsert_stream, kv.dimension_map_patching),
+    (jobs.device_log_clean_stream, devices.device_log_cleaning),
+    (jobs.credential_cache_stream, credentials.credential_cache_enrichment),
+]
+
+
+@pytest.mark.parametrize("stream,batch", PAIRS, ids=lambda f: f.__name__)
+def test_stream_equals_batch_on_the_stored_feeds(spark, sf0001, stream, batch):
+    assert _same(stream(spark, sf0001), batch(spark, sf0001))
+
+
+def test_replayed_table_equals_the_stored_one(spark, sf0001):
+    assert _same(jobs.table_replay_roundtrip(spark, sf0001), read_table(spark, sf0001, "order_feed"))
