@@ -6,24 +6,18 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-# Sets up to this size are inlined as an ``IN`` list (pushed into the Parquet scan); larger
-# ones become a left semi join against a one-column DataFrame.
-INLINE_SET_LIMIT = 10_000
-
-
-def filter_by_ids(df: DataFrame, id_col: str, ids: Iterable[int] | DataFrame) -> DataFrame:
-    """Rows whose ``id_col`` is in ``ids``; repeats in ``ids`` change nothing."""
-    if isinstance(ids, DataFrame):
-        keys = ids.select(F.col(ids.columns[0]).alias(id_col)).distinct()
-        return df.join(keys, id_col, "left_semi")
-    values = sorted(set(ids))
-    if not values:
-        return df.where(F.lit(False))
-    if len(values) <= INLINE_SET_LIMIT:
-        return df.where(F.col(id_col).isin(values))
-    keys = df.sparkSession.createDataFrame([(v,) for v in values], f"{id_col} long")
-    return df.join(keys, id_col, "left_semi")
+
+def filter_by_ids(df: DataFrame, id_col: str, ids: Iterable | DataFrame) -> DataFrame:
+    """Rows whose ``id_col`` is in ``ids``, values of its type or a one-column DataFrame.
+
+    Repeated, absent and null ids change nothing.
+    """
+    if not isinstance(ids, DataFrame):
+        column = StructType([StructField(id_col, df.schema[id_col].dataType)])
+        ids = df.sparkSession.createDataFrame([(v,) for v in set(ids)], column)
+    return df.join(ids.select(F.col(ids.columns[0]).alias(id_col)), id_col, "left_semi")
 
 
 def fill_default(c: Column, default) -> Column:

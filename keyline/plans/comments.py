@@ -82,8 +82,9 @@ def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROW
     per profile an empty map and the profile itself."""
     tl = with_latest_profile(user_timeline(cm, pf), rows_per_chunk)
     mtype = MapType(IntegerType(), LongType())
-    # Profile rows (null code) form their own group and get an empty map below.
-    tl = running_map(tl, ["user_id", "comment_code"], ORDER, "event_ts", F.col("sequence_num"),
+    # Each profile row is a group of its own, so a user's many profiles never fold into one map.
+    tl = tl.withColumn("_alone", F.when(F.col("_side") == 0, F.col("event_id")).otherwise(F.lit(-1)))
+    tl = running_map(tl, ["user_id", "comment_code", "_alone"], ORDER, "event_ts", F.col("sequence_num"),
                      F.col("event_id"), "_map", mtype)
     cmap = F.when(F.col("_side") == 1, F.col("_map")).otherwise(F.create_map().cast(mtype))
     return tl.select(
