@@ -18,9 +18,6 @@ NAME_CODE_RULES: list[tuple[str, str, str]] = [
 ]
 NAME_CODE_DEFAULT = "PKMM"
 
-# Sample id set of the salary lookup.
-SAMPLE_IDS = (1, 3, 5)
-
 
 def staff(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "staff")
