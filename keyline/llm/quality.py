@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from keyline.llm.tables import read, saved
 from keyline.session import ship_by_value
@@ -145,19 +146,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factorisa
     return fit(x, np.array([r[1] for r in got], float))
 
 
-def scored(docs: DataFrame, model: FactorisationMachine, text: str = "text") -> DataFrame:
-    """``docs`` without its ``text`` column, with ``score``: the chance that a document is good."""
+def scored(docs: DataFrame, model: FactorisationMachine, text: str = "text", score: str = "score") -> DataFrame:
+    """``docs`` without its ``text`` column, with ``score``: the chance that a document is good.
+
+    A null text scores like an empty one.
+    """
     ship_by_value()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            score = np.concatenate([model.score(np.array([features(t.as_py()) for t in b[text].slice(at, 512)])) for at in range(0, len(b), 512)] or [[]])
-            keep = [c for c in b.schema.names if c not in (text, "score")]
-            yield pa.RecordBatch.from_arrays([*[b[c] for c in keep], pa.array(score, pa.float64())], [*keep, "score"])
+            chance = np.concatenate([model.score(np.array([features(t.as_py()) for t in b[text].slice(at, 512)])) for at in range(0, len(b), 512)] or [[]])
+            keep = [c for c in b.schema.names if c != text]
+            yield pa.RecordBatch.from_arrays([*[b[c] for c in keep], pa.array(chance, pa.float64())], [*keep, score])
 
-    columns = [f for f in docs.schema if f.name not in (text, "score")]
-    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in columns], "score double"])
-    return docs.mapInArrow(scan, schema)
+    columns = [f for f in docs.schema if f.name != text]
+    return docs.mapInArrow(scan, StructType([*columns, StructField(score, DoubleType())]))
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -172,10 +175,10 @@ def trained_on(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score at least ``threshold``."""
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns as they were."""
     model = trained_on(docs, labels)
-    judged = scored(docs.withColumn("_judged", F.col("text")), model, "_judged")
-    return judged.where(F.col("score") >= threshold).select(*docs.columns)
+    judged = scored(docs.withColumn("_judged", F.col("text")), model, "_judged", "_chance")
+    return judged.where(F.col("_chance") >= threshold).select(*docs.columns)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
