@@ -12,8 +12,7 @@ The job has two parts:
    key's merged timeline (``keyline.operators.running``, split for hot keys);
 2. which events refresh.  Each period start depends on the previous one, a greedy fold
    that no window aggregate expresses, so the events are hash-partitioned by key, sorted
-   within partitions and scanned by ``mapInPandas`` with constant memory per key.  Only the
-   key, the time in microseconds and the looked-up value cross into Python.
+   within partitions and scanned by ``mapInPandas`` with constant memory per key.
 """
 
 from __future__ import annotations
@@ -27,42 +26,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from keyline.operators.running import running_scan
-from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, split_hot
+from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, find_hot_keys
 from keyline.operators.timeline import epoch_micros, is_ntz
 from keyline.session import checkpoint_root, ship_by_value
 
 
+def _next_starts(run: np.ndarray, us: np.ndarray, ttl_us: int) -> np.ndarray:
+    """For every row, the first row of its key at least one TTL later, or else the next key's first.
+
+    ``run`` numbers the keys in the order of the rows.  Every row also sends a probe one TTL ahead;
+    the rows sorted before the probe are those that come too early.
+    """
+    n = len(us)
+    order = np.lexsort((np.repeat([1, 0], n), np.concatenate((us, us + ttl_us)), np.tile(run, 2)))
+    rows_before = (order < n).cumsum()
+    starts = np.empty(n, dtype=np.int64)
+    starts[order[order >= n] - n] = rows_before[order >= n]
+    return starts
+
+
 def _period_scan(ttl_us: int):
-    """Build the per-partition scan: rows arrive sorted by key, then time."""
+    """Build the per-partition scan: rows arrive sorted by key, then time.
+
+    Within a batch all keys step from period to period at once.  The last row's key, value and
+    expiry are carried into the next batch.
+    """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key, expires, held_value, held_null = None, None, None, True
+        last_key, expires, held = None, None, None
         for pdf in batches:
             n = len(pdf)
-            keys = pdf["_key"].to_numpy()
-            times = pdf["_us"].to_numpy(dtype=np.int64)
-            values = pdf["_cur"].to_numpy()
-            nulls = pdf["_cur_null"].to_numpy(dtype=bool)
+            if not n:
+                continue
+            us = pdf["_us"].to_numpy(dtype=np.int64)
+            values = pdf["_cur"].to_numpy().astype(object)
+            values[pdf["_cur_null"].to_numpy(dtype=bool)] = None
+            codes = pd.factorize(pdf["_key"])[0]
+            is_first = np.concatenate(([True], codes[1:] != codes[:-1]))
+            run = is_first.cumsum()
+            here = np.flatnonzero(is_first)
+            if expires is not None and pdf["_key"].iat[0] == last_key:
+                # The period under way covers the first rows, maybe all rows of this key.
+                own = int((run == 1).sum())
+                covered = int(np.searchsorted(us[:own], expires))
+                here = np.concatenate((np.arange(covered, own)[:1], here[1:]))
+            starts = _next_starts(run, us, ttl_us)
             refreshed = np.zeros(n, dtype=bool)
-            exp_out = np.zeros(n, dtype=np.int64)
-            val_out = np.empty(n, dtype=object)
-            null_out = np.ones(n, dtype=bool)
-            for i in range(n):
-                if keys[i] != cur_key:
-                    cur_key, expires = keys[i], None
-                if expires is None or times[i] >= expires:
-                    expires = times[i] + ttl_us
-                    held_value, held_null = values[i], nulls[i]
-                    refreshed[i] = True
-                exp_out[i] = expires
-                val_out[i] = None if held_null else held_value
-                null_out[i] = held_null
-            out = pdf.drop(columns=["_cur", "_cur_null"])
-            out["_refreshed"] = refreshed
-            out["_exp_us"] = exp_out
-            out["_val"] = val_out
-            out["_val_null"] = null_out
-            yield out
+            while len(here):
+                refreshed[here] = True
+                there = starts[here]
+                inside = there < n
+                here = there[inside][run[there[inside]] == run[here[inside]]]
+            period = np.maximum.accumulate(np.where(refreshed, np.arange(n), -1))
+            ends, found = us[period] + ttl_us, values[period]
+            ends[period < 0], found[period < 0] = expires or 0, held
+            last_key, expires, held = pdf["_key"].iat[-1], int(ends[-1]), found[-1]
+            yield pdf.drop(columns=["_cur", "_cur_null"]).assign(
+                _refreshed=refreshed, _exp_us=ends, _val=found, _val_null=pd.isna(found))
 
     return scan
 
@@ -196,16 +216,19 @@ def expiring_lookup(
            StructField("_val", vtype), StructField("_val_null", BooleanType())]
     )
     ttl_us = int(round(ttl_seconds * 1_000_000))
-    cold, hot = split_hot(flat, ["_key"], "_us", rows_per_chunk)
+    # Keys are counted on the events as read, not on the result of the scan above.
+    found = find_hot_keys(ev, ["_key"], rows_per_chunk)
+    cold = flat if found is None else flat.join(found[0], "_key", "left_anti")
     scanned = (
         cold.repartition("_key")
         .sortWithinPartitions("_key", "_us", *[f"_e_{c}" for c in event_tiebreak])
         .mapInPandas(_period_scan(ttl_us), out_schema)
     )
-    if hot is not None:
+    if found is not None:
         checkpoint_root(flat.sparkSession)
+        hot = flat.join(found[0], "_key", "left_semi")
         scanned = scanned.unionByName(
-            _periods_parallel(hot.drop("_chunk"), event_tiebreak, ttl_us, rows_per_chunk)
+            _periods_parallel(hot, event_tiebreak, ttl_us, rows_per_chunk)
             .select(*out_schema.fieldNames()))
     return scanned.select(
         *[F.col(f"_e_{c}").alias(c) for c in ev_cols],

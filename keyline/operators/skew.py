@@ -4,8 +4,8 @@ A per-key running computation is a window partitioned by key, so one key's rows
 meet in one task.  When a key holds a large share of a feed (a monitoring order, a shared
 config key) that task becomes the job.  ``find_hot_keys`` counts rows per key (a map-side
 combined aggregate) and returns the keys with more than ``rows_per_chunk`` rows.  There are at
-most ``rows / rows_per_chunk`` of them; like the sampling pass of a range partitioner this is
-computed while planning.  With no hot key the computation is one plain window; otherwise the
+most ``rows / rows_per_chunk`` of them; they are written to the checkpoint folder while planning,
+and only the greatest count reaches the driver.  With no hot key the computation is one plain window; otherwise the
 cold keys take the plain window and the hot keys are cut at quantiles of their times into
 chunks of about equal row counts (``_chunk``), however unevenly the times are spread.  Chunks run
 in parallel, joined up by carries computed on one summary row per chunk (see
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.session import checkpoint_root
+
 # Rows of one key that a single sort-and-scan task handles comfortably (a few hundred MB).
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
@@ -28,10 +30,11 @@ def find_hot_keys(df: DataFrame, key_cols: Sequence[str], rows_per_chunk: int) -
     greatest of these counts; None if no key is hot."""
     chunks = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_chunk)).cast("int")
     stats = df.groupBy(*key_cols).agg(chunks.alias("_chunks")).where(F.col("_chunks") > 1)
-    rows = stats.collect()
-    if not rows:
+    most = stats.agg(F.max("_chunks")).first()[0]
+    if most is None:
         return None
-    return df.sparkSession.createDataFrame(rows, stats.schema), max(r["_chunks"] for r in rows)
+    checkpoint_root(df.sparkSession)
+    return stats.checkpoint(), most
 
 
 def split_hot(df: DataFrame, key_cols: Sequence[str], micros: str,

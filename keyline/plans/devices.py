@@ -88,14 +88,15 @@ def _iso_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log rows newest first by ISO time, then label descending, with their positions."""
     rows = _iso_rows(spark, base_dir)
-    order = [F.col("iso_ts").desc_nulls_last(), F.col("label").desc_nulls_last()]
+    # The id spreads rows without a time, or with equal ones, over several partitions.
+    order = [F.col("iso_ts").desc_nulls_last(), F.col("label").desc_nulls_last(), F.col("log_id")]
     return positions(rows, order).select("log_id", "iso_ts", "label", "pos")
 
 
 def time_sort_asc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log rows in chronological ISO time order, with their positions."""
     rows = _iso_rows(spark, base_dir)
-    return positions(rows, [F.col("iso_ts").asc_nulls_last()]).select("log_id", "iso_ts", "pos")
+    return positions(rows, [F.col("iso_ts").asc_nulls_last(), F.col("log_id")]).select("log_id", "iso_ts", "pos")
 
 
 # Reference SQL (DuckDB dialect) for the stateless device-log jobs.

@@ -103,20 +103,9 @@ def key_counts(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
         F.count(F.lit(1)).alias("events")).withColumn("feed", F.lit(feed))
 
 
-def _all_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _union([key_counts(spark, base_dir, feed) for feed in SKEW_KEYS])
-
-
-def feed_totals(counts: DataFrame) -> dict[str, int]:
-    """Counted events per feed: one small aggregate (a row per feed) read by the driver."""
-    return {r["feed"]: r["n"] for r in counts.groupBy("feed").agg(F.sum("events").alias("n")).collect()}
-
-
-def _total_of(totals: dict[str, int]):
-    expr = F.lit(None).cast("long")
-    for feed, n in totals.items():
-        expr = F.when(F.col("feed") == feed, F.lit(n)).otherwise(expr)
-    return expr
+def with_totals(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with ``_total``, the counted events of their feed (one row per feed is joined)."""
+    return rows.join(counts.groupBy("feed").agg(F.sum("events").alias("_total")), "feed")
 
 
 def hot_key_report(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
@@ -125,15 +114,14 @@ def hot_key_report(spark: SparkSession, base_dir: str, top: int = 10) -> DataFra
     Each feed's top list is a ``TakeOrderedAndProject`` (a bounded top-k per partition, then a
     merge), so no task ever holds a feed's whole key table.
     """
-    totals = feed_totals(_all_key_counts(spark, base_dir))
-    frames = [key_counts(spark, base_dir, feed).orderBy(F.col("events").desc(), F.col("key_value").asc())
-              .limit(top) for feed in SKEW_KEYS]
-    ranked = _union(frames)
+    counts = [key_counts(spark, base_dir, feed) for feed in SKEW_KEYS]
+    tops = [c.orderBy(F.col("events").desc(), F.col("key_value").asc()).limit(top) for c in counts]
+    ranked = with_totals(_union(tops), _union(counts))
     # At most ``top`` rows per feed remain, so this window is tiny.
     w = Window.partitionBy("feed").orderBy(F.col("events").desc(), F.col("key_value").asc())
     return ranked.select(
         "feed", F.row_number().over(w).alias("key_rank"), "key_value", "events",
-        (F.col("events") / _total_of(totals)).alias("share"))
+        (F.col("events") / F.col("_total")).alias("share"))
 
 
 def heavy_key_sketch_approx(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
@@ -141,9 +129,8 @@ def heavy_key_sketch_approx(spark: SparkSession, base_dir: str, share: float = 0
 
     The counts are exact (a map-side combined aggregate), which is within any error bound.
     """
-    counts = _all_key_counts(spark, base_dir)
-    totals = feed_totals(counts)
-    return counts.where(F.col("events") >= _total_of(totals) * F.lit(share)).select(
+    counts = _union([key_counts(spark, base_dir, feed) for feed in SKEW_KEYS])
+    return with_totals(counts, counts).where(F.col("events") >= F.col("_total") * F.lit(share)).select(
         "feed", "key_value", F.col("events").alias("est_events"))
 
 

@@ -31,12 +31,11 @@ def salaries_for(st: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
 def salary_by_id_set(spark: SparkSession, base_dir: str, ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
     """Salaries of a set of employees.
 
-    Without ``ids`` the set is every id on the staff list, read as a DataFrame, so the
-    lookup runs as a semi join over the whole table.
+    Without ``ids`` these are the employees who have no bonus on the staff list.
     """
     st = staff(spark, base_dir)
     if ids is None:
-        ids = staff(spark, base_dir).select("emp_id")
+        ids = staff(spark, base_dir).where(F.col("bonus").isNull()).select("emp_id")
     return salaries_for(st, ids)
 
 
@@ -64,7 +63,7 @@ def optional_value_label(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the staff jobs with their default parameters.
 
 SALARY_BY_ID_SET_SQL = """
-SELECT emp_id, salary FROM staff WHERE emp_id IN (SELECT emp_id FROM staff)
+SELECT emp_id, salary FROM staff WHERE emp_id IN (SELECT emp_id FROM staff WHERE bonus IS NULL)
 """
 
 NAME_CODE_ASSIGNMENT_SQL = """

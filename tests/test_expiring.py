@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 from models import ttl_periods
+from pyspark.sql import functions as F
 
-from keyline.operators.expiring import expiring_lookup
+from keyline.operators.expiring import _period_scan, expiring_lookup
+from keyline.plans import events as event_jobs
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -44,3 +47,30 @@ def test_expiring_lookup_matches_model(spark):
                 value, flag, exp = got[e[0]]
                 assert (value, flag) == (held, refreshed)
                 assert exp == expires.astimezone(dt.timezone.utc).replace(tzinfo=None) or exp == expires
+
+
+def test_periods_run_on_over_batches():
+    rnd = random.Random(5)
+    # Made-up times, many of them equal or exactly one TTL (10) apart; keys b and d have no value.
+    rows = sorted((key, rnd.randrange(120)) for key in "abcde" for _ in range(rnd.randrange(1, 60)))
+    want, key, expires, held = [], None, 0, None
+    for n, (k, t) in enumerate(rows):
+        fresh = k != key or t >= expires
+        if fresh:
+            key, expires, held = k, t + 10, None if k in "bd" else n
+        want.append((fresh, expires, held))
+    table = pd.DataFrame({"_key": [k for k, _ in rows], "_us": [t for _, t in rows], "_cur": range(len(rows)),
+                          "_cur_null": [k in "bd" for k, _ in rows]})
+    for size in (1, 2, 7, 50, len(rows)):
+        out = pd.concat(_period_scan(10)(table[at:at + size] for at in range(0, len(rows), size)))
+        got = zip(out["_refreshed"], out["_exp_us"], out["_val"], out["_val_null"])
+        assert [(f, e, None if null else v) for f, e, v, null in got] == want
+
+
+def test_refreshes_of_the_stored_events(spark, sf001):
+    assert event_jobs.event_ttl_lookup(spark, sf001).where("refreshed").count() == 3128
+
+
+def test_outcomes_of_the_stored_clicks(spark, sf001):
+    got = event_jobs.click_purchase_matching(spark, sf001).groupBy("outcome").agg(F.count("*")).collect()
+    assert dict(map(tuple, got)) == {"matched": 891, "timeout": 661}
