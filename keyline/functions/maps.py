@@ -16,11 +16,6 @@ def sorted_map(m: Column) -> Column:
     return F.when(m.isNotNull(), F.map_from_entries(F.array_sort(F.map_entries(m))))
 
 
-def map_values_rows(m: Column) -> Column:
-    """Generator of one row per map value (the keys are dropped); an empty map gives none."""
-    return F.inline(F.map_values(m))
-
-
 def nested_leaves(m: Column) -> Column:
     """Generator of one row per leaf of a two-level map of structs; all keys are dropped."""
     return F.inline(F.flatten(F.transform(F.map_values(m), lambda inner: F.map_values(inner))))

@@ -255,12 +255,3 @@ def running_map(
     if hot is not None:
         out = out.unionByName(_map_chunked(hot, keys, order, entry, out_col, map_type))
     return out.drop("_chunk_us")
-
-
-def latest_by(df: DataFrame, group_cols: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:
-    """One row per group with ``value`` taken at the greatest ``order`` (``max_by``).
-
-    ``max_by`` is a mergeable aggregate, so Spark combines it map-side before the shuffle and
-    a hot group costs no more than a cold one.
-    """
-    return df.groupBy(*group_cols).agg(F.max_by(value, order).alias(name))

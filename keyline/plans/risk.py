@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.plans.orders import PAYMENT_TIMEOUT_S, clean_orders, unpaid_alerts
+from keyline.session import checkpoint_root
 
 CATEGORICAL = ["channel_c", "status_c", "currency_c"]
 NUMERIC = ["log_amount", "amount_missing", "amount_negative", "guest", "hour", "weekday",
@@ -83,7 +84,9 @@ def score(model: PipelineModel, data: DataFrame) -> DataFrame:
 
 def unpaid_order_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cleaned order event scored with its probability of timing out unpaid."""
-    data = features(labelled_orders(spark, base_dir))
+    checkpoint_root(spark)
+    # Written once: fitting reads the labels many times, and each read would match all payments anew.
+    data = features(labelled_orders(spark, base_dir)).checkpoint()
     return score(train(data), data)
 
 
