@@ -3,13 +3,13 @@
 For every window of a test item, the two words that are rarest in the corpus are looked up; the
 postings (document, position) of those words are the only ones the job keeps.  A posting minus the
 word's offset in the item says where the item would start in the document.  Where two words agree
-on that, the item is compared word by word, which yields exact phrases, and with some slack, which
-yields windows whose words are all there but moved.
+on that, give or take some slack, the item is compared word by word, which yields exact phrases, and
+with the slack, which yields windows whose words are all there but moved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.llm.tables import keyed, read, same_doc, saved
@@ -35,8 +35,11 @@ def item_words(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
     )
 
 
-def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(word, number, offset): each window's two rarest terms, in every spelling the corpus has."""
+def _anchors(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """(word, number, offset, alone): each window's two rarest terms, in every spelling the corpus has.
+
+    ``alone``: the window is a single word.  Also (number, pairs): the offsets that belong together.
+    """
     terms = saved(items.select(F.explode("words").alias("term")).distinct(), "test-terms")
     found = (
         docs.select(F.explode(_pieces(F.col("text"))).alias("word"))
@@ -63,23 +66,47 @@ def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     )
     rarest = places.groupBy("number", "first").agg(F.array_sort(F.collect_list(F.struct("postings", "term", "offset"))).alias("terms"))
     # A window with a term that the corpus lacks can't occur.
-    chosen = rarest.where("terms[0].postings > 0").select("number", F.explode(F.slice("terms", 1, 2)).alias("pick")).select("number", "pick.term", "pick.offset").distinct()
-    return saved(chosen.join(spellings.select("word", "term"), "term").select("word", "number", "offset"), "anchors")
+    picks = saved(rarest.where("terms[0].postings > 0").select("number", F.slice("terms", 1, 2).alias("picks")).distinct(), "picks")
+    chosen = picks.select("number", (F.size("picks") == 1).alias("alone"), F.explode("picks").alias("pick")).select("number", "pick.term", "pick.offset", "alone").distinct()
+    anchors = chosen.join(spellings.select("word", "term"), "term").select("word", "number", "offset", "alone")
+    return saved(anchors, "anchors"), picks.groupBy("number").agg(F.collect_set("picks.offset").alias("pairs"))
+
+
+def _alignments(votes: DataFrame, pairs: DataFrame, slack: int) -> DataFrame:
+    """(doc, text_key, number, shift): where an item may start, from ``votes`` with an ``offset`` each.
+
+    Both anchors of a window have to lie within ``slack`` of their place.
+    """
+    key = ["doc", "text_key", "number"]
+    places = votes.select(*key, "alone", "shift", "offset").distinct()
+    # Most anchors have no other near them: they go before the starts around each are listed.
+    around = Window.partitionBy(*key).orderBy("shift").rangeBetween(-2 * slack, 2 * slack)
+    paired = places.withColumn("paired", F.min("offset").over(around) < F.max("offset").over(around)).where("alone OR paired")
+    reach = F.when(F.col("alone"), 0).otherwise(slack)
+    starts = paired.withColumn("shift", F.explode(F.sequence(F.col("shift") - reach, F.col("shift") + reach)))
+    found = starts.groupBy(*key, "shift").agg(F.collect_set("offset").alias("offsets")).join(pairs, "number")
+    return found.where(F.exists("pairs", lambda p: F.size(F.array_except(p, F.col("offsets"))) == 0)).select(*key, "shift")
 
 
 def _verified(pieces: Column, window: int, slack: int) -> Column:
     """Per alignment of an item: the windows found, as (item, start, length, exact)."""
+    length = f"least({window}, size(s.words))"
+    # The word at each place of the window is among those within the slack of it.
+    moved = f"""
+        forall(sequence(0, {length} - 1), i -> array_contains(
+            slice(doc, greatest(1, s.shift + w + i + 1 - {slack}), greatest(0, least(2 * {slack} + 1, s.shift + w + i + 1 + {slack}))),
+            s.words[w + i]))
+    """
     check = f"""
         transform(array({{pieces}}), doc -> flatten(transform(starts, s -> transform(
             filter(
                 transform(
                     sequence(0, greatest(0, size(s.words) - {window})),
-                    w -> named_struct('item', s.item, 'start', s.shift + w, 'length', least({window}, size(s.words)),
+                    w -> named_struct('item', s.item, 'start', s.shift + w, 'length', {length},
                         'exact', s.shift + w >= 1 AND
-                            slice(doc, greatest(1, s.shift + w + 1), least({window}, size(s.words)))
+                            slice(doc, greatest(1, s.shift + w + 1), {length})
                             = slice(s.words, w + 1, {window}),
-                        'near', size(array_except(slice(s.words, w + 1, {window}),
-                            slice(doc, greatest(2, s.shift + w + 1 - {slack}), least({window}, size(s.words)) + 2 * {slack}))) = 0)),
+                        'near', {moved})),
                 found -> found.exact OR found.near),
             found -> found))))[0]
     """
@@ -93,10 +120,10 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3)
     row per distinct document: (doc, text_key, rows, n_words, found), where ``rows`` counts its
     repeats and ``found`` lists (item, start, length, exact, near) with word positions from 1.
     An item shorter than the window is one window.  ``near``: all its words lie within ``slack``
-    words of their place.
+    words of their place, counted from ``start``; a window may do so from several starts.
     """
     items = saved(items.withColumn("number", F.xxhash64("item", "words")), "items")
-    anchors = _anchors(docs, items, window)
+    anchors, pairs = _anchors(docs, items, window)
     marker = docs.sparkSession.createDataFrame([("",)], "word string")
     kept_words = saved(anchors.select("word").union(marker).distinct(), "kept-words")
     postings = saved(
@@ -108,14 +135,8 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3)
         .groupBy("doc", "text_key")
         .agg(F.sum(F.when(F.col("position") == 0, 1)).alias("rows"), (F.max("position") - 1).cast("long").alias("n_words"))
     )
-    aligned = (
-        postings.where("word <> ''")
-        .join(anchors, "word")
-        .groupBy("doc", "text_key", "number", (F.col("position") - F.col("offset")).alias("shift"))
-        .agg(F.countDistinct("offset").alias("agreeing"))
-        .join(items, "number")
-        .where(F.col("agreeing") >= F.least(F.lit(2), F.size("words")))
-    )
+    votes = postings.where("word <> ''").join(anchors, "word").withColumn("shift", F.col("position") - F.col("offset"))
+    aligned = _alignments(votes, pairs, slack).join(items, "number")
     starts = saved(
         aligned.groupBy("doc", "text_key").agg(F.collect_list(F.struct("item", "words", "shift")).alias("starts")), "alignments"
     )
