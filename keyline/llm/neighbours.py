@@ -46,7 +46,10 @@ def _codes(vectors: np.ndarray, seed: int) -> np.ndarray:
 
 
 def search(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int, breadth: float, seed: int) -> tuple[np.ndarray, ...]:
-    """(query_id, vec_id, score) of each query's nearest candidates in one block."""
+    """(query_id, vec_id, score) of each query's nearest candidates in one block.
+
+    An id with several vectors counts once, with the best of them.
+    """
     order = np.argsort(ids, kind="stable")
     ids, points = ids[order], points[order]
     length = np.sqrt((points**2).sum(axis=1))
@@ -74,10 +77,12 @@ def search(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries:
         rough = points[rows] @ query / length[rows]
         if len(rows) > nearest:
             # Products of equal vectors may differ in the last bit, so ties stay in until the exact score.
-            limit = np.partition(rough, -nearest)[-nearest]
+            best_of_id = np.maximum.reduceat(rough, np.flatnonzero(np.append(True, np.diff(ids[rows]) != 0)))
+            limit = np.partition(best_of_id, -nearest)[-nearest] if len(best_of_id) > nearest else rough.min()
             rows = rows[rough >= limit - 1e-9 * abs(limit)]
         score = (points[rows] * query).sum(axis=1) / (length[rows] * np.sqrt((query**2).sum()))
-        best = np.lexsort((ids[rows], -score))[:nearest]
+        best = np.lexsort((ids[rows], -score))
+        best = best[np.sort(np.unique(ids[rows][best], return_index=True)[1])[:nearest]]
         out.append((np.full(len(best), query_id), ids[rows][best], score[best]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
@@ -86,20 +91,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5,
     """(query_id, rank, vec_id, score): each query's nearest vectors by cosine, itself left out.
 
     Both tables have (vec_id, embedding) with vectors of one length.  Rows without an id or without a
-    usable vector take no part.  Rows that repeat an id count once.  Ties go to the smaller id.
+    usable vector take no part.  Rows that repeat an id count once, with the vector that scores best.
+    Ties go to the smaller id.
     """
     ship_by_value()
 
     def tidy(df: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")
-        return df.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+        return df.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).distinct()
 
     points, wanted = tidy(vectors), tidy(queries)
     blocks = max(1, -(-points.count() // BLOCK))
     slices = max(1, -(-wanted.count() // BLOCK))
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
+        return df.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
     def look(some: pa.Table, block: pa.Table) -> pa.Table:
         if not len(some) or not len(block):
