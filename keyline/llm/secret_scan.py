@@ -144,6 +144,11 @@ def without_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str
     )
 
 
+def _count(rule: int) -> Column:
+    """How many of a document's spans one rule found."""
+    return F.size(F.filter("spans", lambda span: span["rule"] == rule)).cast("long")
+
+
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how many secrets of each kind its text holds, and where."""
     kinds = F.array(*[F.lit(r.kind) for r in RULES])
@@ -155,7 +160,7 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("shown", shown)
         .select(
             F.col("doc").alias("doc_id"),
-            *[F.size(F.filter("spans", lambda x, n=n: x["rule"] == n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(RULES)],
+            *[_count(n).alias(f"n_{r.kind}") for n, r in enumerate(RULES)],
             F.sha2("shown", 256).alias("base_sha256"),
             F.col("shown").alias("spans"),
         )
