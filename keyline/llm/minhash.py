@@ -5,10 +5,10 @@ one, shifted on by one place for every coordinate, ranks them, and the coordinat
 rank.  So two permutations make the whole signature.  Six coordinates form a band: sets that agree
 in a band meet in its bucket.
 
-Sets that meet are not all compared with each other.  Every bucket has a leader, the member that
-meets most others over all bands, and each member is compared with it.  What that leaves apart is
-compared with the bucket's other groups.  All comparisons that the signatures don't rule out are
-confirmed on the full sets, and links join documents into components.
+Every bucket has a leader, the member that meets most others over all bands, and each member is
+compared with it.  Members that this leaves outside their leader's group are compared with the rest
+of the bucket, in parts of limited size that yield only the links that join groups.  All comparisons
+that the signatures don't rule out are made on the full sets, and links join documents into components.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.components import components
@@ -30,6 +31,8 @@ from keyline.session import ship_by_value
 BANDS, ROWS = 32, 6
 #: Shingles whose ranks are computed at once.
 BLOCK = 1 << 11
+#: Sets in a part of a bucket.
+PART = 1 << 10
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -94,34 +97,30 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(scan, "doc long, text_key long, set binary, n long, bands array<long>, bits array<long>")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and signatures of two rows leave a link possible.
+def most_apart(percent: int) -> int:
+    """How many of the signatures' lowest bits may differ where ``percent`` is common.
 
-    Coordinates of sets that are just alike enough agree in their lowest bit with a known chance; pairs
-    more than six standard deviations below it are ruled out.
+    Coordinates of such sets agree in their lowest bit with a known chance; six standard deviations
+    are allowed for.
     """
-    length = BANDS * ROWS
-    differ = (1 - percent / 100) / 2
-    most = math.ceil(length * differ + 6 * math.sqrt(length * differ * (1 - differ)))
-    apart = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(length // 64)), F.lit(0))
-    sizes = F.least(F.col(f"{a}.n"), F.col(f"{b}.n")) * 100 >= F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n")) * percent
-    return sizes & (apart <= most)
+    length, differ = BANDS * ROWS, (1 - percent / 100) / 2
+    return math.ceil(length * differ + 6 * math.sqrt(length * differ * (1 - differ)))
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, set, n, bits, leader) for the buckets where at least two sets meet."""
+    """(bucket, met, set, n, bits, leader) for the buckets where ``met`` sets, at least two, meet."""
     members = sets.select(F.explode("bands").alias("bucket"), "set", "n", "bits")
     met = members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
     members = saved(members.join(met, "bucket"), "buckets")
     central = members.groupBy("set").agg(F.sum("met").alias("meets"))
     leaders = members.join(central, "set").groupBy("bucket").agg(F.max(F.struct("meets", "set"))["set"].alias("leader"))
-    return saved(members.drop("met").join(leaders, "bucket"), "led-buckets")
+    return saved(members.join(leaders, "bucket"), "led-buckets")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of sets whose intersection holds ``percent`` of their union."""
+def _whole(wanted: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """(set, shingles) of the sets in ``wanted`` (set), from the text of one document each."""
     ship_by_value()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc", "text_key"), "set")
+    wanted = wanted.distinct().join(sets.select("set", "doc", "text_key"), "set")
     texts = docs.join(wanted, same_doc(docs, wanted)).select("set", "text").dropDuplicates(["set"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,38 +128,87 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, p
             found = [shingle_set(t.as_py(), words).view(np.int64) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["set"], pa.array(found, pa.list_(pa.int64()))], ["set", "shingles"])
 
-    whole = saved(texts.mapInArrow(scan, "set binary, shingles array<long>"), "shingle-sets")
+    return saved(texts.mapInArrow(scan, "set binary, shingles array<long>"), "shingle-sets")
+
+
+def _leader_links(buckets: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket and its leader."""
+    leaders = sets.select(F.col("set").alias("leader"), F.col("n").alias("of_leader"), F.col("bits").alias("leader_bits"))
+    apart = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("leader_bits")[k])) for k in range(BANDS * ROWS // 64)), F.lit(0))
+    sizes = F.least("n", "of_leader") * 100 >= F.greatest("n", "of_leader") * percent
+    near = buckets.where("set <> leader").join(leaders, "leader").where(sizes & (apart <= most_apart(percent)))
+    pairs = saved(near.select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), "leader-pairs")
+    whole = _whole(pairs.select(F.col("a").alias("set")).union(pairs.select("b")), docs, sets, words)
     a, b = (whole.select(F.col("set").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     alike = common * 100 >= (F.size("of_a") + F.size("of_b") - common) * percent
     return pairs.join(a, "a").join(b, "b").where(alike).select("a", "b")
 
 
+def _possible(percent: int):
+    """Of the rows of one comparison, those that may be linked with a row of another group."""
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
+        n, root, stray = rows["n"].to_numpy(), pd.factorize(rows["root"])[0], np.flatnonzero(rows["root"] != rows["led"])
+        wanted = np.zeros(len(rows), bool)
+        for at in stray:
+            near = np.bitwise_count(bits ^ bits[at]).sum(axis=1) <= most_apart(percent)
+            near &= (root != root[at]) & (np.minimum(n, n[at]) * 100 >= np.maximum(n, n[at]) * percent)
+            wanted |= near
+            wanted[at] |= near.any()
+        return rows.loc[wanted, ["bucket", "i", "j", "set", "root", "led"]]
+
+    return choose
+
+
+def _joining(percent: int):
+    """Links between the groups that meet in one comparison: no more than it takes to join them."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["shingles"].map(len).to_numpy()
+        ends = sizes.cumsum()
+        codes = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
+        group, links, held = pd.factorize(rows["root"])[0], [], np.zeros(codes.max() + 1, np.int64)
+        for at in np.flatnonzero(rows["root"] != rows["led"]):
+            own = codes[ends[at] - sizes[at] : ends[at]]
+            held[own] = 1
+            common = np.add.reduceat(held[codes], ends - sizes)
+            held[own] = 0
+            alike = (common * 100 >= (sizes + sizes[at] - common) * percent) & (group != group[at])
+            joined, first = np.unique(group[alike], return_index=True)
+            links += [(at, other) for other in np.flatnonzero(alike)[first]]
+            group[np.isin(group, joined)] = group[at]
+        names = rows["set"].to_numpy()
+        return pd.DataFrame({"a": [names[a] for a, _ in links], "b": [names[b] for _, b in links]})
+
+    return compare
+
+
+def _other_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups within buckets; each set not in its leader's group meets all others.
+
+    A large bucket is dealt out in parts, and every two parts are compared in a task of their own.
+    """
+    ship_by_value()
+    named, led = groups.withColumnRenamed("node", "set"), groups.select(F.col("node").alias("leader"), F.col("root").alias("led"))
+    rooted = buckets.join(named, "set", "left").join(led, "leader", "left")
+    rooted = saved(rooted.select("bucket", "met", "set", "n", "bits", F.coalesce("root", "set").alias("root"), F.coalesce("led", "leader").alias("led")), "grouped-buckets")
+    parts = F.ceil(F.col("met") / PART)
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda k: F.struct(F.least(k, "part").alias("i"), F.greatest(k, "part").alias("j")))
+    open_ = rooted.join(rooted.where("root <> led").select("bucket").distinct(), "bucket", "left_semi")
+    dealt = open_.withColumn("part", F.pmod(F.xxhash64("set"), parts)).withColumn("meets", F.explode(meets)).select("*", "meets.*").drop("meets", "part", "met")
+    chosen = saved(dealt.groupBy("bucket", "i", "j").applyInPandas(_possible(percent), "bucket long, i long, j long, set binary, root binary, led binary"), "open-comparisons")
+    rows = chosen.join(_whole(chosen.select("set"), docs, sets, words), "set")
+    return rows.groupBy("bucket", "i", "j").applyInPandas(_joining(percent), "a binary, b binary")
+
+
 def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, root): the component of every set that is linked with another."""
     buckets = _buckets(sets)
-    leaders = sets.select(F.col("set").alias("leader"), "n", "bits")
-    near = buckets.alias("m").join(leaders.alias("l"), F.col("m.leader") == F.col("l.leader")).where((F.col("m.set") != F.col("l.leader")) & _may_link("m", "l", percent))
-    pairs = saved(near.select(F.greatest("m.set", "l.leader").alias("a"), F.least("m.set", "l.leader").alias("b")).distinct(), "leader-pairs")
-    links = saved(_confirmed(pairs, docs, sets, words, percent), "leader-links")
+    links = saved(_leader_links(buckets, docs, sets, words, percent), "leader-links")
     groups = saved(components(links), "leader-groups")
-
-    # Members that are not in their leader's group may still be linked with other members of the bucket.
-    named = groups.withColumnRenamed("node", "set")
-    led = groups.select(F.col("node").alias("leader"), F.col("root").alias("led"))
-    rooted = saved(
-        buckets.join(named, "set", "left").join(led, "leader", "left")
-        .select("bucket", "set", "n", "bits", F.coalesce("root", "set").alias("root"), F.coalesce("led", "leader").alias("led")),
-        "grouped-buckets",
-    )
-    stray = rooted.where("root <> led")
-    others = (
-        stray.alias("s").join(rooted.alias("o"), "bucket")
-        .where((F.col("s.root") != F.col("o.root")) & ((F.col("o.root") == F.col("o.led")) | (F.col("s.set") > F.col("o.set"))) & _may_link("s", "o", percent))
-        .select(F.greatest("s.set", "o.set").alias("a"), F.least("s.set", "o.set").alias("b")).distinct()
-    )
-    rest = saved(others.join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    return components(links.unionByName(_confirmed(rest, docs, sets, words, percent)))
+    return components(links.unionByName(_other_links(buckets, groups, docs, sets, words, percent)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:

@@ -39,7 +39,9 @@ def result(spark, folder, rows):
     return minhash.shingle_duplicates(spark, folder).collect()
 
 
-def test_groups_equal_all_pairs(spark, scratch):
+@pytest.mark.parametrize("part", [minhash.PART, 3])
+def test_groups_equal_all_pairs(spark, scratch, monkeypatch, part):
+    monkeypatch.setattr(minhash, "PART", part)
     draw = random.Random(5)
     vocabulary = ["".join(draw.choices("abcdefgé", k=draw.randint(2, 9))) for _ in range(400)]
     texts = {}
@@ -56,6 +58,13 @@ def test_groups_equal_all_pairs(spark, scratch):
                 for _ in range(edits):
                     changed[draw.randrange(length)] = "new" + str(draw.random())
                 add(changed)
+    # Many copies of one text, each changed elsewhere: all are like the text, few like each other.
+    base = draw.choices(vocabulary, k=150)
+    for _ in range(60):
+        changed = list(base)
+        for _ in range(draw.randint(1, 5)):
+            changed[draw.randrange(150)] = "new" + str(draw.random())
+        add(changed)
     # A chain: each text is linked with the next, and the ends are not alike.
     chain = draw.choices(vocabulary, k=300)
     for step in range(12):
