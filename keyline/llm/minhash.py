@@ -33,6 +33,8 @@ BANDS, ROWS = 32, 6
 BLOCK = 1 << 11
 #: Sets in a part of a bucket.
 PART = 1 << 10
+#: Shingles that two parts are compared on at once.
+COLUMNS = 1 << 12
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -150,10 +152,11 @@ def _possible(percent: int):
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
+        most = most_apart(percent)
         n, root, stray = rows["n"].to_numpy(), pd.factorize(rows["root"])[0], np.flatnonzero(rows["root"] != rows["led"])
         wanted = np.zeros(len(rows), bool)
         for at in stray:
-            near = np.bitwise_count(bits ^ bits[at]).sum(axis=1) <= most_apart(percent)
+            near = np.bitwise_count(bits ^ bits[at]).sum(axis=1) <= most
             near &= (root != root[at]) & (np.minimum(n, n[at]) * 100 >= np.maximum(n, n[at]) * percent)
             wanted |= near
             wanted[at] |= near.any()
@@ -162,22 +165,34 @@ def _possible(percent: int):
     return choose
 
 
+def _common(shingles: np.ndarray, sizes: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """How many shingles each of ``some`` sets shares with every set."""
+    _, codes, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[codes]
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    row, column = row[column >= 0], column[column >= 0]
+    common = np.zeros((len(some), len(sizes)), np.int64)
+    for start in range(0, column.max(initial=-1) + 1, COLUMNS):
+        here = (column >= start) & (column < start + COLUMNS)
+        held = np.zeros((len(sizes), COLUMNS), np.float32)
+        held[row[here], column[here] - start] = 1
+        common += (held[some] @ held.T).astype(np.int64)
+    return common
+
+
 def _joining(percent: int):
     """Links between the groups that meet in one comparison: no more than it takes to join them."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = rows["shingles"].map(len).to_numpy()
-        ends = sizes.cumsum()
-        codes = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
-        group, links, held = pd.factorize(rows["root"])[0], [], np.zeros(codes.max() + 1, np.int64)
-        for at in np.flatnonzero(rows["root"] != rows["led"]):
-            own = codes[ends[at] - sizes[at] : ends[at]]
-            held[own] = 1
-            common = np.add.reduceat(held[codes], ends - sizes)
-            held[own] = 0
-            alike = (common * 100 >= (sizes + sizes[at] - common) * percent) & (group != group[at])
-            joined, first = np.unique(group[alike], return_index=True)
-            links += [(at, other) for other in np.flatnonzero(alike)[first]]
+        stray = np.flatnonzero(rows["root"] != rows["led"])
+        common = _common(rows["shingles"].to_numpy(), sizes, stray)
+        alike = common * 100 >= (sizes + sizes[stray, None] - common) * percent
+        group, links = pd.factorize(rows["root"])[0], []
+        for at, near in zip(stray[alike.any(axis=1)], alike[alike.any(axis=1)]):
+            others = np.flatnonzero(near & (group != group[at]))
+            joined, first = np.unique(group[others], return_index=True)
+            links += [(at, other) for other in others[first]]
             group[np.isin(group, joined)] = group[at]
         names = rows["set"].to_numpy()
         return pd.DataFrame({"a": [names[a] for a, _ in links], "b": [names[b] for _, b in links]})
@@ -196,11 +211,14 @@ def _other_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, sets: D
     rooted = saved(rooted.select("bucket", "met", "set", "n", "bits", F.coalesce("root", "set").alias("root"), F.coalesce("led", "leader").alias("led")), "grouped-buckets")
     parts = F.ceil(F.col("met") / PART)
     meets = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda k: F.struct(F.least(k, "part").alias("i"), F.greatest(k, "part").alias("j")))
-    open_ = rooted.join(rooted.where("root <> led").select("bucket").distinct(), "bucket", "left_semi")
+    # With two sets in a bucket, the comparison with the leader was the only one.
+    open_ = rooted.join(rooted.where("root <> led and met > 2").select("bucket").distinct(), "bucket", "left_semi")
     dealt = open_.withColumn("part", F.pmod(F.xxhash64("set"), parts)).withColumn("meets", F.explode(meets)).select("*", "meets.*").drop("meets", "part", "met")
-    chosen = saved(dealt.groupBy("bucket", "i", "j").applyInPandas(_possible(percent), "bucket long, i long, j long, set binary, root binary, led binary"), "open-comparisons")
+    # Few bytes may mean much work here, so small partitions must not be merged.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = saved(dealt.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(_possible(percent), "bucket long, i long, j long, set binary, root binary, led binary"), "open-comparisons")
     rows = chosen.join(_whole(chosen.select("set"), docs, sets, words), "set")
-    return rows.groupBy("bucket", "i", "j").applyInPandas(_joining(percent), "a binary, b binary")
+    return rows.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(_joining(percent), "a binary, b binary")
 
 
 def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
