@@ -58,7 +58,7 @@ def _finish(df: DataFrame, prev, nxt, grn, run_start, timeout_s: float | None) -
     waits_out = nxt.isNull()
     if timeout_s is not None:
         waits_out = waits_out | (nxt["_t"] >= F.col("_t") + seconds_interval(timeout_s))
-    return df.withColumn("_paired", paired).withColumn("_expired", ~paired & waits_out)
+    return df.withColumns({"_paired": paired, "_expired": ~paired & waits_out, "_until": nxt["_t"]})
 
 
 def _plain(df: DataFrame, keys: list[str], timeout_s: float | None, dedup: bool) -> DataFrame:
@@ -143,7 +143,8 @@ def annotate_matches(
 
     Adds ``_prev`` (the previous row of the key, a struct of ``_side, _t, _o, _l, _r``),
     ``_paired`` (this row pairs with ``_prev``) and ``_expired`` (this row waits and is never
-    paired or replaced while live; without a timeout, the row left waiting at the end).
+    paired or replaced while live; without a timeout, the row left waiting at the end) and
+    ``_until`` (the time of the key's next row, which ends the wait of a row that is not paired).
     With ``dedup`` a row equal to its predecessor in side and tie-breakers (a redelivered copy,
     when the tie-breakers hold the event id) is dropped first, inside the same window.
     """
@@ -169,6 +170,13 @@ def matched_pairs(annotated: DataFrame) -> DataFrame:
     )
 
 
+def waiting_rows(annotated: DataFrame) -> DataFrame:
+    """Rows still waiting at the end of the input, without a timeout, as ``(key..., side, left, right, t)``."""
+    return annotated.where(F.col("_expired")).select(
+        *[c for c in annotated.columns if not c.startswith("_")],
+        F.col("_side").alias("side"), F.col("_l").alias("left"), F.col("_r").alias("right"), F.col("_t").alias("t"))
+
+
 def expired_left_rows(annotated: DataFrame) -> DataFrame:
     """Side-0 rows that waited a full timeout, as ``(key..., left, left_t)``."""
     return annotated.where(F.col("_expired") & (F.col("_side") == 0)).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType
 
 from keyline.functions.maps import sorted_map
+from keyline.operators.periods import validity_periods
 from keyline.operators.running import running_map, running_scan
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 from keyline.sources.feeds import distinct_events, read_table
@@ -77,6 +78,20 @@ def profile_lookup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_profile_lookup(comments(spark, base_dir, once=False), profiles(spark, base_dir, once=False))
 
 
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every profile that a user has had, with the period in which it held."""
+    return validity_periods(profiles(spark, base_dir, once=False), ["user_id"], "event_ts", ["event_id"], ["name", "age"])
+
+
+PROFILE_HISTORY_SQL = """
+WITH last AS (SELECT DISTINCT ON (user_id, event_ts) user_id, event_ts, name, age FROM profile_feed
+              ORDER BY user_id, event_ts, event_id DESC),
+     changed AS (SELECT *, lag({'n': name, 'a': age}) OVER (PARTITION BY user_id ORDER BY event_ts) AS former FROM last)
+SELECT user_id, event_ts AS valid_from, lead(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS valid_to, name, age
+FROM changed WHERE former IS NULL OR former.n IS DISTINCT FROM name OR former.a IS DISTINCT FROM age
+"""
+
+
 def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per comment its code's running map (sequence_num -> event_id) and the latest profile;
     per profile an empty map and the profile itself."""

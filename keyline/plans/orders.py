@@ -6,16 +6,21 @@ once) merged into one timeline per order id, orders before the other feed at equ
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.matching import annotate_matches, expired_left_rows, matched_pairs, outcomes
+from keyline.operators.matching import annotate_matches, expired_left_rows, matched_pairs, outcomes, waiting_rows
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 from keyline.operators.timeline import merge_feeds, seconds_interval, timeline_positions
 from keyline.sources.feeds import clean_feed, distinct_events, read_table
 
 PAYMENT_TIMEOUT_S = 60.0
 
+# The day on which events leave that wait to the end of the input.
+END_OF_TIME = dt.date(9999, 12, 31)
+
 ORDER_PAYLOAD = ["event_id", "channel"]
 PAYMENT_PAYLOAD = ["event_id", "payment_id"]
 SHIPMENT_PAYLOAD = ["event_id", "shipment_id"]
@@ -31,16 +36,20 @@ def clean_orders(spark: SparkSession, base_dir: str, name: str = "order_feed", o
     return distinct_events(cleaned) if once else cleaned
 
 
-def shipment_pairs(orders: DataFrame, shipments: DataFrame,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
-    """Order events paired one-to-one with shipment events of the same order, either first.
+def match_shipments(orders: DataFrame, shipments: DataFrame,
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
+    """Order and shipment events on one timeline with their matching outcome.
 
     With ``dedup`` redelivered copies (same event id) are dropped inside the matching window.
     """
     tl = merge_feeds(orders, shipments, ["order_id"], "event_ts", "event_ts",
                      ORDER_PAYLOAD, SHIPMENT_PAYLOAD)
-    pairs = matched_pairs(annotate_matches(tl, ["order_id"], None, rows_per_chunk, dedup))
-    return pairs.select(
+    return annotate_matches(tl, ["order_id"], None, rows_per_chunk, dedup)
+
+
+def shipment_pair_rows(annotated: DataFrame) -> DataFrame:
+    """The pairs in ``match_shipments`` output."""
+    return matched_pairs(annotated).select(
         "order_id",
         F.col("left.event_id").alias("order_event_id"),
         F.col("left_t").alias("order_ts"),
@@ -53,12 +62,58 @@ def shipment_pairs(orders: DataFrame, shipments: DataFrame,
     )
 
 
+def waiting_for_shipment(annotated: DataFrame) -> DataFrame:
+    """Events in ``match_shipments`` output that are still waiting: (order_id, side, event_id, event_ts, shipment_id)."""
+    order = F.col("side") == 0
+    return waiting_rows(annotated).select(
+        "order_id", F.when(order, "order").otherwise("shipment").alias("side"),
+        F.when(order, F.col("left.event_id")).otherwise(F.col("right.event_id")).alias("event_id"),
+        F.col("t").alias("event_ts"), F.col("right.shipment_id").alias("shipment_id"))
+
+
+def shipment_pairs(orders: DataFrame, shipments: DataFrame,
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
+    """Order events paired one-to-one with shipment events of the same order, either first."""
+    return shipment_pair_rows(match_shipments(orders, shipments, rows_per_chunk, dedup))
+
+
 def order_shipment_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair each order event with at most one shipment event of its order."""
     return shipment_pairs(clean_orders(spark, base_dir, once=False),
                           clean_orders(spark, base_dir, "shipment_feed", once=False))
 
 
+def backlog_by_day(annotated: DataFrame) -> DataFrame:
+    """Events waiting at each UTC day's end, from ``match_shipments`` output.
+
+    An event that is not paired on arrival waits until its order's next event.  So every event changes
+    the day it comes and the day its wait ends, and the days' changes are summed up: only one row per
+    day goes through the windows, however long events wait.
+    """
+    order, waits = F.col("_side") == 0, (~F.col("_paired")).cast("long")
+    orders, shipments = F.when(order, waits).otherwise(0), F.when(order, 0).otherwise(waits)
+    since = F.when(order & ~F.col("_paired"), F.col("_t"))
+    comes = F.struct(utc_date("_t").alias("day"), orders.alias("orders"), shipments.alias("shipments"), F.lit(None).cast(annotated.schema["_t"].dataType).alias("since"))
+    goes = F.struct(F.coalesce(utc_date("_until"), F.lit(END_OF_TIME)).alias("day"), (-orders).alias("orders"), (-shipments).alias("shipments"), since.alias("since"))
+    changes = annotated.select(F.explode(F.array(comes, goes)).alias("c")).select("c.*").groupBy("day").agg(
+        F.sum("orders").alias("orders"), F.sum("shipments").alias("shipments"), F.min("since").alias("since"))
+    span = changes.where(F.col("day") < END_OF_TIME).agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+    every = span.select(F.explode(F.array_append(F.sequence("a", "b"), F.lit(END_OF_TIME))).alias("day"))
+    so_far, later = Window.orderBy("day"), Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    # Of the orders that leave on a later day, the oldest waits today if any does.
+    counted = every.join(changes, "day", "left").select(
+        "day", F.sum(F.coalesce("orders", F.lit(0))).over(so_far).alias("waiting_orders"),
+        F.sum(F.coalesce("shipments", F.lit(0))).over(so_far).alias("waiting_shipments"), F.min("since").over(later).alias("oldest"))
+    return counted.where(F.col("day") < END_OF_TIME).select(
+        "day", "waiting_orders", "waiting_shipments", F.when(F.col("waiting_orders") > 0, F.col("oldest")).alias("oldest_order_ts"))
+
+
+def shipping_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many orders and shipments wait for each other at every day's end, and since when."""
+    return backlog_by_day(match_shipments(clean_orders(spark, base_dir, once=False),
+                                          clean_orders(spark, base_dir, "shipment_feed", once=False)))
+
+
 def _unpaid_message(order_id: str = "order_id"):
     return F.concat(F.lit("Order "), F.col(order_id),
                     F.lit(" did not receive a payment within the expected time."))
@@ -262,6 +317,24 @@ SELECT order_id,
 FROM b WHERE (rn - rs) % 2 = 1
 """
 
+SHIPPING_BACKLOG_DAILY_SQL = "WITH " + _CLEAN_SQL.format(other="s", feed="shipment_feed") + """,
+tl AS (SELECT order_id, event_ts AS t, 0 AS side, event_id FROM o
+       UNION ALL SELECT order_id, event_ts, 1, event_id FROM s),
+a AS (SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS pside, lead(t) OVER w AS until
+      FROM tl WINDOW w AS (PARTITION BY order_id ORDER BY t, side, event_id)),
+b AS (SELECT *, max(CASE WHEN pside IS NULL OR pside = side THEN rn END) OVER (
+                   PARTITION BY order_id ORDER BY t, side, event_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs FROM a),
+waits AS (SELECT side, t, until FROM b WHERE (rn - rs) % 2 = 0),
+days AS (SELECT unnest(generate_series(min(CAST(timezone('UTC', t) AS DATE)), max(CAST(timezone('UTC', t) AS DATE)),
+                                       INTERVAL 1 DAY))::DATE AS day FROM tl)
+SELECT day, count(*) FILTER (WHERE side = 0) AS waiting_orders, count(*) FILTER (WHERE side = 1) AS waiting_shipments,
+       min(t) FILTER (WHERE side = 0) AS oldest_order_ts
+FROM days LEFT JOIN waits ON CAST(timezone('UTC', t) AS DATE) <= day
+                         AND (until IS NULL OR CAST(timezone('UTC', until) AS DATE) > day)
+GROUP BY day
+"""
+
 _PAYMENT_RUNS_SQL = "WITH " + _CLEAN_SQL.format(other="p", feed="payment_feed") + """,
 tl AS (SELECT order_id, event_ts AS t, 0 AS side, event_id, NULL::VARCHAR AS pay FROM o
        UNION ALL SELECT order_id, event_ts, 1, event_id, payment_id FROM p),

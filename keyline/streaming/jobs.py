@@ -13,6 +13,7 @@ exactly what a downstream reader of the table sees.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -32,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from keyline.functions.maps import put_entry, sorted_map
-from keyline.plans import devices
+from keyline.plans import devices, orders
 from keyline.sources.feeds import read_table
 from keyline.sources.schemas import SCHEMAS
 from keyline.streaming import processors as P
@@ -100,8 +101,8 @@ class Replay:
             run_available(build())
 
 
-def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema,
-                 initial_state=None, slices=DEFAULT_SLICES, lateness=DEFAULT_LATENESS) -> DataFrame:
+def _ordered_run(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema,
+                 initial_state=None, slices=DEFAULT_SLICES, lateness=DEFAULT_LATENESS) -> Replay:
     run = Replay(spark, base_dir, job, [f.table for f in feeds], slices)
 
     def build():
@@ -110,6 +111,11 @@ def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, o
         return append_parquet(out, run.out, run.checkpoint, None)
 
     run.run(build, end=(feeds[0].table, feeds[0].time_col))
+    return run
+
+
+def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema, **options) -> DataFrame:
+    run = _ordered_run(spark, base_dir, job, feeds, key_cols, processor, out_schema, **options)
     return spark.read.schema(out_schema).parquet(run.out)
 
 
@@ -130,22 +136,80 @@ def _id_payload(name: str, present: bool):
     return F.struct((F.col(name) if present else F.lit(None).cast("string")).alias(name))
 
 
+def _shipment_feeds(since: dt.datetime | None = None) -> list[Feed]:
+    def project(d: DataFrame, side: int) -> DataFrame:
+        d = d if since is None else d.where(F.col("event_ts") >= F.lit(since))
+        return envelope(d, ["order_id"], "event_ts", side, F.col("event_id"), _id_payload("shipment_id", side == 1))
+
+    return [Feed("order_feed", lambda d: project(d, 0)), Feed("shipment_feed", lambda d: project(d, 1))]
+
+
+def _match_shipments(spark, base_dir, lateness, since=None, initial_state=None) -> Replay:
+    return _ordered_run(spark, base_dir, "order_shipment_matching", _shipment_feeds(since), ["order_id"],
+                        P.ShipmentMatcher(_s(("shipment_id", StringType()))), SHIPMENT_OUT, initial_state, lateness=lateness)
+
+
 def order_shipment_matching_stream(spark: SparkSession, base_dir: str,
         lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Order-shipment matching over both feeds read as streams in arrival order."""
-    feeds = [
-        Feed("order_feed", lambda d: envelope(d, ["order_id"], "event_ts", 0, F.col("event_id"),
-                                              _id_payload("shipment_id", False))),
-        Feed("shipment_feed", lambda d: envelope(d, ["order_id"], "event_ts", 1, F.col("event_id"),
-                                                 _id_payload("shipment_id", True))),
-    ]
-    proc = P.ShipmentMatcher(_s(("shipment_id", StringType())))
-    return _ordered_job(spark, base_dir, "order_shipment_matching", feeds, ["order_id"], proc, SHIPMENT_OUT, lateness=lateness)
+    return spark.read.schema(SHIPMENT_OUT).parquet(_match_shipments(spark, base_dir, lateness).out)
 
 
-def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Order-payment matching with an event-time timeout over both feeds as streams."""
+def order_shipment_handover(spark: SparkSession, base_dir: str, lateness: str = DEFAULT_LATENESS,
+                            cutover: dt.datetime = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Order-shipment matching in two phases: a batch run up to ``cutover``, then a stream that goes on.
+
+    The events that the batch run leaves waiting become the stream's starting state, so no pair is lost
+    or changed by the handover.  History is decided by event time, however late an event arrived.
+    """
+    root = work_dir(spark, "shipment_handover")
+    past = [orders.clean_orders(spark, base_dir, t, once=False).where(F.col("event_ts") < F.lit(cutover)) for t in ("order_feed", "shipment_feed")]
+    annotated = orders.match_shipments(*past)
+    orders.shipment_pair_rows(annotated).write.parquet(posixpath.join(root, "history"))
+    orders.waiting_for_shipment(annotated).write.parquet(posixpath.join(root, "waiting"))
+    waiting = spark.read.parquet(posixpath.join(root, "waiting")).select(
+        "order_id", F.unix_micros("event_ts").alias("us"), (F.col("side") == "shipment").cast("int").alias("side"),
+        F.col("event_id").alias("eid"), F.col("shipment_id").alias("sid"))
+    live = _match_shipments(spark, base_dir, lateness, cutover, waiting.groupBy("order_id"))
+    phases = {"history": posixpath.join(root, "history"), "live": live.out}
+    return reduce(DataFrame.unionByName, [
+        spark.read.schema(SHIPMENT_OUT).parquet(path).select(F.lit(phase).alias("phase"), "*") for phase, path in phases.items()])
+
+
+WAITING_COLUMNS = ["order_id", "side", "event_id", "event_ts"]
+
+
+class StateMismatch(RuntimeError):
+    """A stream's stored state holds other waiting events than a batch run leaves."""
+
+
+def stored_waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The waiting events in a stopped matching stream's state: (order_id, side, event_id, event_ts)."""
+    state = spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint)
+    return state.select(
+        "key.order_id", F.when(F.col("value.side") == 0, "order").otherwise("shipment").alias("side"),
+        F.col("value.eid").alias("event_id"), F.timestamp_micros("value.us").alias("event_ts"))
+
+
+def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The events that the stopped order-shipment stream still holds as waiting.
+
+    They are read from its checkpoint and compared with those of a batch run.  The payment stream lets
+    every event time out, so after the end of its input it may hold none.  Differences are an error.
+    """
+    held = stored_waiting(spark, _match_shipments(spark, base_dir, lateness).checkpoint)
+    feeds = [orders.clean_orders(spark, base_dir, t, once=False) for t in ("order_feed", "shipment_feed")]
+    left = orders.waiting_for_shipment(orders.match_shipments(*feeds)).select(*WAITING_COLUMNS)
+    held_only, left_only = held.exceptAll(left), left.exceptAll(held)
+    wrong = held_only.withColumn("found", F.lit("only in state")).unionByName(left_only.withColumn("found", F.lit("only in batch")))
+    unpaid = stored_waiting(spark, _match_payments(spark, base_dir, 60.0, lateness).checkpoint)
+    wrong = wrong.unionByName(unpaid.withColumn("found", F.lit("in payment state"))).limit(20).collect()
+    if wrong:
+        raise StateMismatch("; ".join(f"{r.found}: {r.side} {r.event_id} of {r.order_id}" for r in wrong))
+    return held
+
+
+def _match_payments(spark, base_dir, timeout_s, lateness) -> Replay:
     feeds = [
         Feed("order_feed", lambda d: envelope(d, ["order_id"], "event_ts", 0, F.col("event_id"),
                                               _id_payload("payment_id", False))),
@@ -153,7 +217,13 @@ def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s:
                                                 _id_payload("payment_id", True))),
     ]
     proc = P.PaymentMatcher(_s(("payment_id", StringType())), timeout_s)
-    return _ordered_job(spark, base_dir, "order_payment_matching", feeds, ["order_id"], proc, PAYMENT_OUT, lateness=lateness)
+    return _ordered_run(spark, base_dir, "order_payment_matching", feeds, ["order_id"], proc, PAYMENT_OUT, lateness=lateness)
+
+
+def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0,
+        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Order-payment matching with an event-time timeout over both feeds as streams."""
+    return spark.read.schema(PAYMENT_OUT).parquet(_match_payments(spark, base_dir, timeout_s, lateness).out)
 
 
 # Comments and profiles --------------------------------------------------------------------

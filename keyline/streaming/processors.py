@@ -23,6 +23,10 @@ class ShipmentMatcher(OrderedProcessor):
         self.waiting = handle.getValueState(
             "waiting", "us long, side int, eid long, sid string")
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Start from an event that was left waiting by an earlier run."""
+        self.waiting.update(tuple(initialState[c] for c in ("us", "side", "eid", "sid")))
+
     def apply(self, key, rows, wm_us):
         (order_id,) = key
         w = self.waiting.get()
