@@ -14,19 +14,23 @@ key, computed on one summary row per chunk.  Supported kinds:
 ``running_list`` joins the values so far into a string, oldest or newest first; its carry
 is the joined text of the earlier chunks.  Its output grows with the square of a key's rows,
 which is what the job asks for; the chunks keep that work spread over many tasks.
+
+``running_map`` upserts one entry per row.  No window function carries a map along, so the rows are
+sorted and scanned in Arrow batches; the time grows with the rows and the sizes of their maps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructField, StructType
 
-from keyline.functions.maps import put_entry
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK, split_hot
 from keyline.operators.timeline import epoch_micros, is_ntz
+from keyline.session import ship_by_value
 
 KINDS = ("last", "sum", "count", "max", "max_before")
 
@@ -193,18 +197,8 @@ def running_list(
     return out.drop("_chunk_us")
 
 
-# Rows of one key whose running map is folded in one piece.  A running map costs
-# O(rows x rows) within a piece, so long keys are cut into pieces of this size, each
-# starting from the map left by the pieces before it.
-DEFAULT_MAP_ROWS_PER_CHUNK = 256
-
-
-def upsert_fold(entries: Column, map_type: MapType, start: Column | None = None) -> Column:
-    """Fold an ordered array of ``(k, v)`` structs into a map, a later entry replacing an
-    earlier one; entries with a null key are skipped (a map cannot hold them)."""
-    init = start if start is not None else F.create_map().cast(map_type)
-    return F.aggregate(F.filter(entries, lambda x: x["k"].isNotNull()), init,
-                       lambda acc, x: put_entry(acc, x["k"], x["v"]))
+# Entries of running maps that are handed over at once.
+MAP_ENTRIES = 1 << 20
 
 
 def overlay(base: Column, top: Column) -> Column:
@@ -213,9 +207,39 @@ def overlay(base: Column, top: Column) -> Column:
 
 
 def _map_plain(df, keys, order, entry, out_col, map_type):
-    run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out_col, upsert_fold(F.collect_list(entry).over(run), map_type))
+    """One sorted scan that carries the map of the key under way from row to row."""
+    ship_by_value()
+    columns = df.columns
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, {}
+        for batch in batches:
+            fields = batch.schema.field("_entry").type
+            names, values, ends = [], [], [0]
+
+            def filled(upto: int) -> pa.RecordBatch:
+                rows = batch.slice(upto - len(ends) + 1, len(ends) - 1)
+                maps = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names, fields.field("k").type),
+                                               pa.array(values, fields.field("v").type))
+                return pa.RecordBatch.from_arrays([*[rows[c] for c in columns], maps], [*columns, out_col])
+
+            owners = zip(*[batch[c].to_pylist() for c in keys])
+            for row, (own, new) in enumerate(zip(owners, batch["_entry"].to_pylist()), 1):
+                if own != key:
+                    key, held = own, {}
+                if new["k"] is not None:
+                    held.pop(new["k"], None)
+                    held[new["k"]] = new["v"]
+                names += held
+                values += held.values()
+                ends.append(len(names))
+                if len(names) >= MAP_ENTRIES:
+                    yield filled(row)
+                    names, values, ends = [], [], [0]
+            yield filled(batch.num_rows)
+
+    rows = df.withColumn("_entry", entry).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return rows.mapInArrow(scan, StructType([*df.schema.fields, StructField(out_col, map_type)]))
 
 
 def _map_chunked(df, keys, order, entry, out_col, map_type):
@@ -243,10 +267,10 @@ def running_map(
     map_value: Column,
     out_col: str,
     map_type: MapType,
-    rows_per_chunk: int = DEFAULT_MAP_ROWS_PER_CHUNK,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Add ``out_col``: the key's map after upserting ``map_key -> map_value`` of every row so
-    far (last write wins), one map per row."""
+    far (last write wins), one map per row.  A null ``map_key`` changes nothing."""
     keys = list(key_cols)
     order = _cols(order_cols)
     entry = F.struct(map_key.alias("k"), map_value.alias("v"))

@@ -96,3 +96,19 @@ def test_dedup_inside_the_window_equals_dropping_copies_first(spark):
     got_list = running_list(with_copies, ["k"], ["ts", "id"], "ts", value, "out", True,
                             rows_per_chunk=11, dedup=True)
     assert _collect(got_list, ["id", "out"]) == want_list
+
+
+def test_running_map_of_a_busy_key(spark):
+    """Maps of many rows are handed over in parts, and a null map key changes nothing."""
+    n = 50_000
+    df = spark.range(n).select(F.lit(1).alias("k"), F.timestamp_seconds("id").alias("ts"), "id",
+                               F.when(F.col("id") % 7 > 0, F.col("id") % 40).alias("m"))
+    out = running_map(df, ["k"], ["ts", "id"], "ts", F.col("m"), F.col("id"), "out", MapType(LongType(), LongType()))
+    held, want = {}, {}
+    for i in range(n):
+        if i % 7:
+            held[i % 40] = i
+        if i % 4999 == 0:
+            want[i] = dict(held)
+    assert {r.id: r.out for r in out.where("id % 4999 = 0").collect()} == want
+    assert out.count() == n
