@@ -58,7 +58,7 @@ def _finish(df: DataFrame, prev, nxt, grn, run_start, timeout_s: float | None) -
     waits_out = nxt.isNull()
     if timeout_s is not None:
         waits_out = waits_out | (nxt["_t"] >= F.col("_t") + seconds_interval(timeout_s))
-    return df.withColumns({"_paired": paired, "_expired": ~paired & waits_out, "_until": nxt["_t"]})
+    return df.withColumns({"_paired": paired, "_expired": ~paired & waits_out, "_next": nxt})
 
 
 def _plain(df: DataFrame, keys: list[str], timeout_s: float | None, dedup: bool) -> DataFrame:
@@ -144,7 +144,7 @@ def annotate_matches(
     Adds ``_prev`` (the previous row of the key, a struct of ``_side, _t, _o, _l, _r``),
     ``_paired`` (this row pairs with ``_prev``) and ``_expired`` (this row waits and is never
     paired or replaced while live; without a timeout, the row left waiting at the end) and
-    ``_until`` (the time of the key's next row, which ends the wait of a row that is not paired).
+    ``_next`` (the key's next row, which ends the wait of a row that is not paired).
     With ``dedup`` a row equal to its predecessor in side and tie-breakers (a redelivered copy,
     when the tie-breakers hold the event id) is dropped first, inside the same window.
     """
@@ -170,6 +170,28 @@ def matched_pairs(annotated: DataFrame) -> DataFrame:
     )
 
 
+def fates(annotated: DataFrame, timeout_s: float) -> DataFrame:
+    """What became of every row: (key..., side, left, right, t, fate, other, ended_at).
+
+    A row that is not paired on arrival waits for the key's next row.  That one comes too late, and the row
+    times out, or it is of the other side, and both are matched, or it replaces the row.  ``other`` is the
+    row (``_side, _t, _o, _l, _r``) that it was matched with or replaced by.
+    """
+    nxt, deadline = F.col("_next"), F.col("_t") + seconds_interval(timeout_s)
+    fate = (
+        F.when(F.col("_paired"), "matched")
+        .when(F.col("_expired"), "timeout")
+        .when(nxt["_side"] != F.col("_side"), "matched")
+        .otherwise("replaced")
+    )
+    return annotated.withColumn("fate", fate).select(
+        *[c for c in annotated.columns if not c.startswith("_")],
+        F.col("_side").alias("side"), F.col("_l").alias("left"), F.col("_r").alias("right"), F.col("_t").alias("t"), "fate",
+        F.when(F.col("_paired"), F.col("_prev")).when(~F.col("_expired"), nxt).alias("other"),
+        F.when(F.col("_paired"), F.col("_t")).when(F.col("_expired"), deadline).otherwise(nxt["_t"]).alias("ended_at"),
+    )
+
+
 def waiting_rows(annotated: DataFrame) -> DataFrame:
     """Rows still waiting at the end of the input, without a timeout, as ``(key..., side, left, right, t)``."""
     return annotated.where(F.col("_expired")).select(

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.matching import annotate_matches, expired_left_rows, matched_pairs, outcomes, waiting_rows
+from keyline.operators.matching import annotate_matches, expired_left_rows, fates, matched_pairs, outcomes, waiting_rows
+from keyline.operators.running import running_scan
 from keyline.operators.skew import DEFAULT_ROWS_PER_CHUNK
 from keyline.operators.timeline import merge_feeds, seconds_interval, timeline_positions
 from keyline.sources.feeds import clean_feed, distinct_events, read_table
@@ -94,7 +95,7 @@ def backlog_by_day(annotated: DataFrame) -> DataFrame:
     orders, shipments = F.when(order, waits).otherwise(0), F.when(order, 0).otherwise(waits)
     since = F.when(order & ~F.col("_paired"), F.col("_t"))
     comes = F.struct(utc_date("_t").alias("day"), orders.alias("orders"), shipments.alias("shipments"), F.lit(None).cast(annotated.schema["_t"].dataType).alias("since"))
-    goes = F.struct(F.coalesce(utc_date("_until"), F.lit(END_OF_TIME)).alias("day"), (-orders).alias("orders"), (-shipments).alias("shipments"), since.alias("since"))
+    goes = F.struct(F.coalesce(utc_date("_next._t"), F.lit(END_OF_TIME)).alias("day"), (-orders).alias("orders"), (-shipments).alias("shipments"), since.alias("since"))
     changes = annotated.select(F.explode(F.array(comes, goes)).alias("c")).select("c.*").groupBy("day").agg(
         F.sum("orders").alias("orders"), F.sum("shipments").alias("shipments"), F.min("since").alias("since"))
     span = changes.where(F.col("day") < END_OF_TIME).agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
@@ -155,6 +156,63 @@ def order_payment_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*OUTCOME_COLUMNS)
 
 
+def payment_accounts(orders: DataFrame, payments: DataFrame, timeout_s: float = PAYMENT_TIMEOUT_S,
+                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """What became of every event of both feeds (raw, with copies) in payment matching."""
+    def events(feed: DataFrame) -> DataFrame:
+        # All copies of an event are alike.
+        return feed.groupBy("event_id").agg(F.count("*").alias("deliveries"), F.min(F.struct("order_id", "event_ts")).alias("e")).select(
+            "event_id", "deliveries", "e.*")
+
+    sides = [events(orders), events(payments)]
+    known = F.col("order_id").isNotNull() & F.col("event_ts").isNotNull()
+    payload = ["event_id", "deliveries"]
+    tl = merge_feeds(*[s.where(known) for s in sides], ["order_id"], "event_ts", "event_ts", payload, payload)
+    found = fates(annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk), timeout_s)
+    own = F.coalesce("left", "right")
+    placed = found.select(
+        F.when(F.col("side") == 0, "order").otherwise("payment").alias("side"), own["event_id"].alias("event_id"), "order_id",
+        F.col("t").alias("event_ts"), own["deliveries"].alias("deliveries"), "fate",
+        F.coalesce("other._l", "other._r")["event_id"].alias("partner_event_id"), "ended_at")
+    for name, side in zip(("order", "payment"), sides):
+        placed = placed.unionByName(side.where(~known).select(
+            F.lit(name).alias("side"), "event_id", "order_id", "event_ts", "deliveries", F.lit("rejected").alias("fate"),
+            F.lit(None).cast("long").alias("partner_event_id"), F.lit(None).cast("timestamp").alias("ended_at")))
+    return placed
+
+
+def order_payment_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order and payment event: matched, replaced, timed out or rejected, and by what."""
+    return payment_accounts(read_table(spark, base_dir, "order_feed"), read_table(spark, base_dir, "payment_feed"))
+
+
+def late_settlements(accounts: DataFrame, payments: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Timed-out orders in ``payment_accounts`` output, each with the first payment that came after its alert.
+
+    A payment that was matched with nothing belongs to its order's last alert before it.
+    """
+    alerts = accounts.where("side = 'order' and fate = 'timeout'").select(
+        "order_id", F.col("ended_at").alias("t"), F.lit(0).alias("side"), F.col("event_id").alias("id"),
+        F.struct("event_id", "event_ts", F.col("ended_at").alias("alert_at")).alias("alert"))
+    left = accounts.where("side = 'payment' and fate in ('timeout', 'replaced')").select(
+        "order_id", F.col("event_ts").alias("t"), F.lit(1).alias("side"), F.col("event_id").alias("id"),
+        F.lit(None).cast(alerts.schema["alert"].dataType).alias("alert"))
+    placed = running_scan(alerts.unionByName(left), ["order_id"], ["t", "side", "id"], "t", {"last": ("last", F.col("alert"))}, rows_per_chunk)
+    payment = F.when(F.col("side") == 1, F.struct("t", "id"))
+    settled = placed.where("last is not null").groupBy("order_id", "last").agg(F.min(payment).alias("p"))
+    names = distinct_events(payments).select(F.col("event_id").alias("payment_event_id"), "payment_id")
+    return settled.select(
+        "order_id", F.col("last.event_id").alias("order_event_id"), F.col("last.event_ts").alias("order_ts"), "last.alert_at",
+        F.col("p.id").alias("payment_event_id"), F.col("p.t").alias("payment_ts"),
+    ).join(names, "payment_event_id", "left").select(
+        "order_id", "order_event_id", "order_ts", "alert_at", "payment_event_id", "payment_id", "payment_ts")
+
+
+def late_payment_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order that was reported unpaid, with the payment that settled it later, if any."""
+    return late_settlements(order_payment_accounting(spark, base_dir), read_table(spark, base_dir, "payment_feed"))
+
+
 def unpaid_alerts(orders: DataFrame, payments: DataFrame, timeout_s: float = PAYMENT_TIMEOUT_S,
                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
     """Order events that wait a full timeout without a payment (the timed anti join)."""
