@@ -37,14 +37,14 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 class ArrivalReplay:
     """A replay of ``feeds`` (name to stored rows) in spans of ``span`` arrival time, aligned to the epoch.
 
-    Feeds have the column ``ingest_ts``, never null.  ``root`` keeps the checkpoint; a replay made again with
+    ``clock`` is the column with the arrival time, never null.  ``root`` keeps the checkpoint; a replay made again with
     the same root, feeds and span continues where the last one stopped.
     """
 
-    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], span: dt.timedelta, root: str):
-        self.spark, self.seconds, self.root = spark, int(span.total_seconds()), root
+    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], span: dt.timedelta, root: str, clock: str = "ingest_ts"):
+        self.spark, self.seconds, self.root, self.clock = spark, int(span.total_seconds()), root, clock
         self.rows = reduce(DataFrame.unionByName, [df.withColumns({"feed": F.lit(name), "_nth": F.lit(nth)}) for nth, (name, df) in enumerate(feeds.items())])
-        place = F.floor(F.unix_seconds("ingest_ts") / self.seconds)
+        place = F.floor(F.unix_seconds(clock) / self.seconds)
         # One number per span, however many rows it has.
         self.sizes = {r.place: r.n for r in self.rows.groupBy(place.alias("place")).agg(F.count("*").alias("n")).collect()}
 
@@ -59,7 +59,7 @@ class ArrivalReplay:
     def arrived(self, number: int) -> DataFrame:
         """The rows that arrived in a span."""
         low, high = (F.timestamp_seconds(F.lit(self.start(n))) for n in (number, number + 1))
-        return self.rows.where((F.col("ingest_ts") >= low) & (F.col("ingest_ts") < high))
+        return self.rows.where((F.col(self.clock) >= low) & (F.col(self.clock) < high))
 
     def run(self, handle: Handler, spans: int | None = None) -> None:
         """Hand every span's rows to ``handle`` with the span's number; stop after ``spans`` of them, if given.
