@@ -3,10 +3,10 @@
 A source's target divided by its size is the number of copies each of its documents should get on
 average, say 1.3.  Everybody gets the whole part; the remaining 0.3 is a probability that has to
 become 0 or 1.  Rounding each document on its own would leave the source's total to chance, so
-documents are rounded in pairs: words move at random from one to the other until one of the two
-is whole.  Expectations stay as they were and the pair's words in total never change.
+documents are rounded in pairs, a large one against a pool of smaller ones: words move at random
+from one side to the other until the large one is whole.  The pair's words in total never change.
 
-Pairs are formed inside blocks of a source.  Each block leaves at most one document undecided;
+Pairs are formed inside blocks of a source.  Each block leaves at most its smallest document undecided;
 these meet again in the next level's blocks until one is left per source, so a source that holds
 most of the corpus is still rounded by many tasks.
 """
@@ -55,44 +55,50 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
 
 
 def _pivot(block: pa.Table, seed: int) -> pa.Table:
-    """Round the shares of one block; at most one row stays undecided.
+    """Round the shares of one block; at most the smallest document stays undecided.
 
-    Large documents go first: what is left undecided then tends to be small.
+    Each document, largest first, is paired with the pool of all smaller ones.  Words move between
+    the two until the document is whole, and the pool spreads what it gains or gives over its members.
+    If the pool is too small for that, the document goes the way that misses the total by less.
     """
-    block = block.sort_by([("words", "descending"), ("doc", "ascending"), ("size", "ascending")])
-    words = block["words"].to_numpy().astype(float)
-    share = block["share"].to_numpy().copy()
+    block = block.sort_by([("size", "descending"), ("doc", "ascending")])
+    words, before = block["size"].to_numpy().astype(float), block["share"].to_numpy()
+    share = before.copy()
     draws = np.random.default_rng([seed, len(words), int(words.sum())]).random(len(words))
-    a = 0
-    for b in range(1, len(words)):
-        if share[a] in (0.0, 1.0):
-            a = b
-            continue
-        room_a, room_b = (1 - share[a]) * words[a], (1 - share[b]) * words[b]
-        held_a, held_b = share[a] * words[a], share[b] * words[b]
-        gain, loss = min(room_a, held_b), min(held_a, room_b)
-        # Chances in inverse proportion to the step keep both expectations.
-        if draws[b] * (gain + loss) < loss:
-            share[a] = 1.0 if gain == room_a else share[a] + gain / words[a]
-            share[b] = 0.0 if gain == held_b else share[b] - gain / words[b]
-        else:
-            share[a] = 0.0 if loss == held_a else share[a] - loss / words[a]
-            share[b] = 1.0 if loss == room_b else share[b] + loss / words[b]
-        if share[a] in (0.0, 1.0):
-            a = b
-    return block.set_column(block.column_names.index("share"), "share", pa.array(np.clip(share, 0, 1)))
+    pool_words = words[::-1].cumsum()[::-1]
+    pool_held = (words * before)[::-1].cumsum()[::-1]
+    # Every undecided share is now ``base + scale`` times what it was.
+    base, scale = 0.0, 1.0
+    for n in range(len(words) - 1):
+        own = base + scale * before[n]
+        held = base * pool_words[n + 1] + scale * pool_held[n + 1]
+        room = pool_words[n + 1] - held
+        gain, loss = (1 - own) * words[n], own * words[n]
+        missed_up, missed_down = max(0.0, gain - held), max(0.0, loss - room)
+        up = draws[n] < own if missed_up == missed_down else missed_up < missed_down
+        left = max(0.0, 1 - (gain / held if up else loss / room)) if (held if up else room) > 0 else 0.0
+        base, scale = base * left + (0.0 if up else 1 - left), scale * left
+        share[n] = up
+    if len(words):
+        share[-1] = base + scale * before[-1]
+    share = np.clip(np.where(np.abs(share - share.round()) < 1e-9, share.round(), share), 0, 1)
+    return block.set_column(block.column_names.index("share"), "share", pa.array(share))
 
 
 def _rounder(seed: int) -> Callable[[pa.Table], pa.Table]:
     return lambda rows: _pivot(rows.drop_columns("block"), seed)
 
 
-def mix(units: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 7) -> DataFrame:
-    """How many copies of each document the mix takes.
+#: Copies of the ``nth`` of several equal rows.
+COPIES = "whole + cast(nth <= extra + share as long) as copies"
 
-    ``units`` has (doc, source, size).  Returns those columns with ``source_size``, ``target`` and
-    ``copies``.  Rows that repeat all three columns are rounded as one and get equal copies.
-    Documents without words get none.  A source ends within half a document of its target.
+
+def rounded_shares(units: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 7) -> DataFrame:
+    """What each distinct row of ``units`` (doc, source, size) gets: ``COPIES`` tells it for the nth of its ``rows``.
+
+    Of rows that repeat all three columns, at most one is left to chance.  Documents without
+    words get none.  A source ends within half a small document of its target, unless single documents
+    outweigh the rest of their block: these are taken or left, whichever comes nearer.
     """
     ship_by_value()
     units = saved(units.groupBy("doc", "source", "size").agg(F.count("*").alias("rows")), "mix-units")
@@ -111,9 +117,10 @@ def mix(units: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float =
         .drop("of", "weight")
         .withColumn("rate", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)))
         .withColumn("whole", F.floor("rate"))
-        .withColumn("share", F.col("rate") - F.col("whole"))
-        .withColumn("words", F.col("size") * F.col("rows"))
-        .drop("rate")
+        .withColumn("due", (F.col("rate") - F.col("whole")) * F.col("rows"))
+        .withColumn("extra", F.floor("due"))
+        .withColumn("share", F.col("due") - F.col("extra"))
+        .drop("rate", "due")
     )
     settled = (F.col("share") <= 0) | (F.col("share") >= 1)
     done, left = [rated.where(settled)], rated.where(~settled)
@@ -133,10 +140,15 @@ def mix(units: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float =
     decided = done[0]
     for part in done[1:]:
         decided = decided.unionByName(part)
+    return decided
+
+
+def mix(units: DataFrame, **options) -> DataFrame:
+    """``units`` (doc, source, size) with ``source_size``, ``target`` and the ``copies`` that the mix takes."""
     return (
-        decided.withColumn("copies", (F.col("whole") + F.col("share")).cast("long"))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-        .select("doc", "source", "size", "source_size", "target", "copies")
+        rounded_shares(units, **options)
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+        .select("doc", "source", "size", "source_size", "target", F.expr(COPIES))
     )
 
 
@@ -154,14 +166,14 @@ def units_of(docs: DataFrame) -> DataFrame:
 
 def mixture(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as mixed: each document as often as the mix takes it, numbered by ``copy`` from 1."""
-    units = docs.withColumn("size_", word_count(F.col("text")))
-    taken = mix(units_of(docs), **options).where("copies > 0").select(
-        F.col("doc").alias("doc_"), F.col("source").alias("source_"), F.col("size").alias("words_"), "copies"
-    ).distinct()
-    same = (
-        F.col("doc_id").eqNullSafe(F.col("doc_")) & F.col("source").eqNullSafe(F.col("source_")) & (F.col("size_") == F.col("words_"))
-    )
-    return units.join(taken, same).select(*[units[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias("copy"))
+    source, text = F.col("source").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    unit = F.xxhash64(F.col("doc_id").isNull(), "doc_id", source.isNull(), source, text)
+    due = rounded_shares(docs.select(unit.alias("doc"), source.alias("source"), word_count(text).alias("size")), **options)
+    due = due.select(F.col("doc").alias("unit"), "whole", "extra", "share")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() != "copy"]).alias("row"), unit.alias("unit"))
+    numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("unit").orderBy("unit")))
+    taken = numbered.join(due, "unit").select("row", F.expr(COPIES)).where("copies > 0")
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

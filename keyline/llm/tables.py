@@ -32,6 +32,27 @@ def same_doc(a: DataFrame, b: DataFrame) -> Column:
     return a["text_key"].eqNullSafe(b["text_key"]) & a["doc"].eqNullSafe(b["doc"])
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """(row, row_doc, row_key): whole rows beside their key of :func:`keyed`.
+
+    Nothing that is joined to them can clash with a column of ``docs``; ``select("row.*")`` unpacks them.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("row_doc"), F.xxhash64(text).alias("row_key"))
+
+
+def of_row(rows: DataFrame, docs: DataFrame) -> Column:
+    """Join condition between :func:`packed` rows and the (doc, text_key) of keyed documents."""
+    return rows["row_doc"].eqNullSafe(docs["doc"]) & (rows["row_key"] == docs["text_key"])
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, lengthened until no column is called so."""
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
