@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import keyed, read, same_doc, saved
+from keyline.llm.tables import keyed, of_row, packed, read, same_doc, saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: every ASCII character that is neither a digit nor a letter.
@@ -159,9 +159,9 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3)
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` that share no window of words with a test item."""
-    keys = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_key": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))})
+    rows = packed(docs)
     hit = matches(keyed(docs), item_words(items), window).where(F.exists("found", lambda x: x["exact"])).select("doc", "text_key")
-    return keys.join(hit, keys["_doc"].eqNullSafe(hit["doc"]) & (keys["_key"] == hit["text_key"]), "left_anti").select(*docs.columns)
+    return rows.join(hit, of_row(rows, hit), "left_anti").select("row.*")
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from keyline.llm.tables import read, saved
+from keyline.llm.tables import read, saved, unused
 from keyline.session import ship_by_value
 
 #: Hash buckets for words.
@@ -177,8 +177,9 @@ def trained_on(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns as they were."""
     model = trained_on(docs, labels)
-    judged = scored(docs.withColumn("_judged", F.col("text")), model, "_judged", "_chance")
-    return judged.where(F.col("_chance") >= threshold).select(*docs.columns)
+    text, chance = unused("judged_text", docs.columns), unused("chance", docs.columns)
+    judged = scored(docs.withColumn(text, F.col("text")), model, text, chance)
+    return judged.where(F.col(chance) >= threshold).select(*docs.columns)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

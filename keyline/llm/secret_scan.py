@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import keyed, read, same_doc, saved
+from keyline.llm.tables import keyed, of_row, packed, read, same_doc, saved
 
 
 @dataclass(frozen=True)
@@ -136,12 +136,10 @@ def without_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str
         .dropDuplicates(["doc", "text_key"]),
         "redacted",
     )
-    keys = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_key": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))})
-    text = F.coalesce(clean["clean"], keys["text"])
+    rows = packed(docs)
+    text = F.coalesce(clean["clean"], rows["row"]["text"])
     new = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
-    return keys.join(clean, keys["_doc"].eqNullSafe(clean["doc"]) & (keys["_key"] == clean["text_key"]), "left").select(
-        *[new.get(c, keys[c]) for c in docs.columns]
-    )
+    return rows.join(clean, of_row(rows, clean), "left").select(*[new.get(c, rows["row"][c].alias(c)) for c in docs.columns])
 
 
 def _count(rule: int) -> Column:
