@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.components import components
-from keyline.llm.tables import keyed, read, same_doc, saved
+from keyline.llm.tables import keyed, of_row, packed, read, saved
 from keyline.session import ship_by_value
 
-#: Fingerprints from which the trees' vantage points and radii are chosen.
-SAMPLE = 8192
+#: Least and greatest number of fingerprints from which the trees' vantage points and radii are chosen.
+SAMPLE, MOST = 1 << 13, 1 << 18
+#: Sampled fingerprints below which a leaf is not split further.
+SEEN = 16
 #: Fingerprints for which a leaf is split further.
 LEAF = 4000
 #: Comparisons held in memory at once.
@@ -85,7 +87,7 @@ def _vantage(fps: np.ndarray, mask: int) -> tuple[np.uint64, int] | None:
 
 def grow(sample: np.ndarray, mask: int, leaf: float) -> list:
     """A vantage-point tree over a sample: [point, radius, inner, outer], or [] for a leaf."""
-    split = _vantage(sample, mask) if len(sample) > max(leaf, 16) else None
+    split = _vantage(sample, mask) if len(sample) > max(leaf, SEEN) else None
     if not split:
         return []
     inside = _distance(sample, split[0], mask) <= split[1]
@@ -155,12 +157,23 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def sample_size(total: int) -> int:
+    """Fingerprints to sample so that leaves of LEAF rows can still be told apart.
+
+    The sample grows with the table.  From MOST on (65 million fingerprints) it stays at 2 MB, and
+    leaves grow instead: 10 billion fingerprints make leaves of about 600,000, or 5 MB.
+    """
+    return min(MOST, max(SAMPLE, SEEN * total // LEAF))
+
+
 def near_links(fps: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most ``max_bits`` bits apart."""
     ship_by_value()
     total = fps.count()
-    # A fixed-size sample, ordered by a hash, places the vantage points; all fingerprints are routed.
-    sample = np.array([r.fp for r in fps.orderBy(F.xxhash64("fp"), "fp").limit(SAMPLE).collect()], np.int64).view(np.uint64)
+    # A sample, chosen and ordered by a hash, places the vantage points; all fingerprints are routed.
+    scale = 1 << 40
+    chosen = fps.where(F.pmod(F.xxhash64("fp"), F.lit(scale)) < scale * sample_size(total) // max(total, 1))
+    sample = np.array([r.fp for r in chosen.orderBy(F.xxhash64("fp"), "fp").collect()], np.int64).view(np.uint64)
     leaf = len(sample) * LEAF / max(total, 1)
     trees = [(grow(sample, mask, leaf), mask, reach) for mask, reach in thirds(max_bits)]
 
@@ -200,9 +213,8 @@ def first_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFra
     groups = saved(near_duplicates(keyed(docs), words, max_bits), "groups")
     order = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "text_key")
     first = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.doc").alias("doc"), F.col("first.text_key").alias("text_key"))
-    marked = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_key": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))})
-    kept = marked.join(first, marked["_doc"].eqNullSafe(first["doc"]) & (marked["_key"] == first["text_key"]), "left_semi")
-    return kept.dropDuplicates(["_doc", "_key"]).select(*docs.columns)
+    rows = packed(docs)
+    return rows.join(first, of_row(rows, first), "left_semi").dropDuplicates(["row_doc", "row_key"]).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
