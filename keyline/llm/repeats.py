@@ -9,7 +9,9 @@ becomes an array of its own; arrays of like size are merged, so there are few of
 
 An entry that is known as a whole is a repeat.  Two others may still share a part, as where a
 copied passage begins or ends: then they also agree in the 16 bytes before or after the anchor.
-For these the text itself is fetched and all their suffixes are sorted and compared.
+For these the text itself is fetched and all their suffixes are sorted and compared.  Where very
+many documents meet in one shard, as at the edges of a popular passage, their windows become rows,
+and an aggregate finds the smallest id of each.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from keyline.session import ship_by_value
 LONG, ANCHOR = 50, 16
 #: Text bytes whose entries make one shard.
 SHARD_BYTES = 16 << 20
+#: Fetched text bytes of a shard that one task compares; beyond them windows become rows.
+COMPARED_BYTES = 8 << 20
 #: Batches of documents.
 BATCHES = 12
 #: Passage starts looked at in one piece; a position must fit 24 bits.
@@ -52,7 +56,7 @@ def entries(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     """(anchor, before, after, context, first, more) of a text of at least LONG bytes.
 
     An entry stands for the passages starting at ``first`` to ``first + more``, which share an
-    anchor; ``context`` is a hash of all their text, ``before`` and ``after`` are hashes of the anchor
+    anchor or repeat such ones at short distance; ``context`` is a hash of all their text, ``before`` and ``after`` are hashes of the anchor
     with its neighbouring bytes on one side (at the text's ends, where there are none, of the context).
     """
     h, width, by_width = BYTE_HASHES[raw], 1, {}
@@ -75,7 +79,13 @@ def entries(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     wide = by_width[2 * ANCHOR]
     before = np.where(at >= ANCHOR, wide[np.maximum(at - ANCHOR, 0)], context)
     after = np.where(at < len(wide), wide[np.minimum(at, len(wide) - 1)], context)
-    return anchors[at], before, after, context, first, last - first
+    # A run of blanks or a ruler repeats the same entry every few bytes: these overlap and make one.
+    same = _join(_join(context, before, 1), after, 2)
+    order = np.argsort(same, kind="stable")
+    opens = np.flatnonzero(np.append(True, (np.diff(first[order]) > LONG) | (same[order][1:] != same[order][:-1])))
+    closes = order[np.append(opens[1:], len(order)) - 1]
+    opens = order[opens]
+    return anchors[at][opens], before[opens], after[opens], context[opens], first[opens], last[closes] - first[opens]
 
 
 def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -107,7 +117,7 @@ def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
             "after": (after >> np.uint64(32)).astype(np.uint32),
             "context": context,
             "first": first.astype(np.uint32),
-            "more": more.astype(np.uint8),
+            "more": more.astype(np.uint32),
             "doc": doc,
             "key": key,
         }
@@ -119,7 +129,7 @@ def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
     return scan
 
 
-KINDS = {"before": np.uint32, "after": np.uint32, "context": np.uint64, "first": np.uint32, "more": np.uint8, "doc": np.int64, "key": np.int64}
+KINDS = {"before": np.uint32, "after": np.uint32, "context": np.uint64, "first": np.uint32, "more": np.uint32, "doc": np.int64, "key": np.int64}
 FOUND = "shard long, doc long, text_key long, start long, end long, partly boolean"
 
 
@@ -216,6 +226,14 @@ def scan_text(shard: pa.Table) -> pa.Table:
     return pa.table({"doc": doc[row[a]], "text_key": shard["text_key"].to_numpy()[row[a]], "start": start + inside[a], "end": start + inside[z] + LONG})
 
 
+def _windows(parts: DataFrame) -> DataFrame:
+    """What :func:`scan_text` finds, for texts too many for one task: one row for each passage."""
+    rows = parts.select("doc", "text_key", "start", "part", F.explode(F.expr(f"sequence(0, octet_length(part) - {LONG})")).alias("at"))
+    rows = rows.select("doc", "text_key", (F.col("start") + F.col("at")).alias("start"), F.expr(f"substring(part, at + 1, {LONG})").alias("passage"))
+    owners = rows.groupBy("passage").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner < last")
+    return rows.join(owners, "passage").where("doc > owner").select("doc", "text_key", "start", (F.col("start") + LONG).alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, text_key, start, end): bytes that a document with a smaller id already has.
 
@@ -229,12 +247,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "shard long, batch long, before binary, after binary, context binary, first binary, more binary, doc binary, key binary",
     )
     found = saved(dealt.groupBy("shard").applyInArrow(scan_shard, FOUND), "repeat-entries")
-    places = found.where("partly").groupBy("doc", "text_key").agg(F.collect_list(F.struct("shard", "start", "end")).alias("places"))
-    parts = docs.join(places, ["doc", "text_key"]).select("doc", "text_key", "text", "places").mapInArrow(
-        _fetch, "shard long, doc long, text_key long, start long, part binary"
-    )
-    spans = "doc long, text_key long, start long, end long"
-    return found.where("not partly").select("doc", "text_key", "start", "end").unionByName(parts.groupBy("shard").applyInArrow(scan_text, spans))
+    partly = found.where("partly")
+    size = F.sum(F.col("end") - F.col("start"))
+    large = saved(partly.groupBy("shard").agg(size.alias("size")).where(F.col("size") > COMPARED_BYTES).select("shard"), "large-shards")
+
+    def parts(entries: DataFrame) -> DataFrame:
+        places = entries.groupBy("doc", "text_key").agg(F.collect_list(F.struct("shard", "start", "end")).alias("places"))
+        return docs.join(places, ["doc", "text_key"]).select("doc", "text_key", "text", "places").mapInArrow(
+            _fetch, "shard long, doc long, text_key long, start long, part binary"
+        )
+
+    spans = found.where("not partly").select("doc", "text_key", "start", "end")
+    small = parts(partly.join(large, "shard", "left_anti")).groupBy("shard")
+    spans = spans.unionByName(small.applyInArrow(scan_text, "doc long, text_key long, start long, end long"))
+    return spans if large.isEmpty() else spans.unionByName(_windows(parts(partly.join(large, "shard", "left_semi"))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
