@@ -268,9 +268,13 @@ def running_map(
     out_col: str,
     map_type: MapType,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    since: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the key's map after upserting ``map_key -> map_value`` of every row so
-    far (last write wins), one map per row.  A null ``map_key`` changes nothing."""
+    far (last write wins), one map per row.  A null ``map_key`` changes nothing.
+
+    Rows before ``since`` count as well, but are left out of the result.
+    """
     keys = list(key_cols)
     order = _cols(order_cols)
     entry = F.struct(map_key.alias("k"), map_value.alias("v"))
@@ -278,4 +282,4 @@ def running_map(
     out = _map_plain(cold, keys, order, entry, out_col, map_type)
     if hot is not None:
         out = out.unionByName(_map_chunked(hot, keys, order, entry, out_col, map_type))
-    return out.drop("_chunk_us")
+    return (out if since is None else out.where(F.col(time_col) >= since)).drop("_chunk_us")

@@ -8,7 +8,7 @@ last write winning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType
 
@@ -92,15 +92,16 @@ FROM changed WHERE former IS NULL OR former.n IS DISTINCT FROM name OR former.a
 """
 
 
-def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def comment_maps(cm: DataFrame, pf: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                 since: Column | None = None) -> DataFrame:
     """Per comment its code's running map (sequence_num -> event_id) and the latest profile;
-    per profile an empty map and the profile itself."""
+    per profile an empty map and the profile itself.  Rows before ``since`` only fill the maps."""
     tl = with_latest_profile(user_timeline(cm, pf), rows_per_chunk)
     mtype = MapType(IntegerType(), LongType())
     # Each profile row is a group of its own, so a user's many profiles never fold into one map.
     tl = tl.withColumn("_alone", F.when(F.col("_side") == 0, F.col("event_id")).otherwise(F.lit(-1)))
     tl = running_map(tl, ["user_id", "comment_code", "_alone"], ORDER, "event_ts", F.col("sequence_num"),
-                     F.col("event_id"), "_map", mtype)
+                     F.col("event_id"), "_map", mtype, since=since)
     cmap = F.when(F.col("_side") == 1, F.col("_map")).otherwise(F.create_map().cast(mtype))
     return tl.select(
         "event_id",
@@ -152,13 +153,14 @@ def comment_thread_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return thread_snapshots(comments(spark, base_dir), profiles(spark, base_dir))
 
 
-def age_maps(pf: DataFrame) -> DataFrame:
+def age_maps(pf: DataFrame, since: Column | None = None) -> DataFrame:
     """Web and app profile feeds upsert ``age -> name`` into one map per user; each row
-    emits the whole map after its update.  Rows with a null age are skipped."""
+    emits the whole map after its update.  Rows with a null age are skipped, and those before
+    ``since`` only fill the maps."""
     rows = pf.where(F.col("source").isin("web", "app") & F.col("age").isNotNull()).withColumn(
         "_side", F.when(F.col("source") == "web", F.lit(0)).otherwise(F.lit(1)))
     rows = running_map(rows, ["user_id"], ["event_ts", "_side", "event_id"], "event_ts",
-                       F.col("age"), F.col("name"), "users", MapType(IntegerType(), StringType()))
+                       F.col("age"), F.col("name"), "users", MapType(IntegerType(), StringType()), since=since)
     return rows.select("event_id", "user_id", sorted_map(F.col("users")).alias("users"))
 
 

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -33,11 +33,12 @@ from pyspark.sql.types import (
 )
 
 from keyline.functions.maps import put_entry, sorted_map
-from keyline.plans import devices, orders
-from keyline.sources.feeds import read_table
+from keyline.operators.timeline import seconds_interval
+from keyline.plans import comments, credentials, devices, kv, orders, students
+from keyline.sources.feeds import distinct_events, read_table
 from keyline.sources.schemas import SCHEMAS
-from keyline.streaming import processors as P
-from keyline.streaming.ordered import DEFAULT_LATENESS, envelope, ordered_stream
+from keyline.streaming.arrival import write_batch
+from keyline.streaming.event_order import EventOrder, Step, interval_micros, remembered
 from keyline.streaming.replay import (
     replay,
     run_available,
@@ -49,6 +50,10 @@ from keyline.streaming.replay import (
 )
 from keyline.streaming.sinks import KeyedTable, append_parquet
 
+from keyline.streaming import processors as P
+
+from keyline.streaming.ordered import DEFAULT_LATENESS, envelope, ordered_stream
+
 DEFAULT_SLICES = 3
 
 
@@ -101,6 +106,60 @@ class Replay:
             run_available(build())
 
 
+def _needed_lateness(run: Replay, time_cols: dict[str, str]) -> int:
+    """The smallest bound, in microseconds, with which no stored row comes too late."""
+    times = reduce(DataFrame.union, [
+        part.select(F.lit(nth).alias("nth"), F.unix_micros(time_cols[t]).alias("us")) for t, parts in run.slices.items() for nth, part in enumerate(parts)])
+    needed, newest = 0, None
+    for span in times.groupBy("nth").agg(F.min("us").alias("low"), F.max("us").alias("high")).where("high is not null").orderBy("nth").collect():
+        needed = max(needed, 0 if newest is None else newest - span.low)
+        newest = span.high if newest is None else max(newest, span.high)
+    return needed
+
+
+def _event_order(spark, base_dir, job, feeds: list[Feed], keys, step: Step, lateness: str | None, first: DataFrame | None = None,
+                 updates: StructType | None = None) -> Replay:
+    """Run ``step`` on the feeds' rows in event order (``keyline.streaming.event_order``).
+
+    Rows carry their table's name as ``feed``.  Results are appended to the output folder, or with a schema in
+    ``updates`` they update a table there that has the stream's keys.
+    Without ``lateness`` the bound is the one that the stored rows need.
+    """
+    run = Replay(spark, base_dir, job, [f.table for f in feeds])
+    time_col = feeds[0].time_col
+    bound = _needed_lateness(run, {f.table: f.time_col for f in feeds}) if lateness is None else interval_micros(spark, lateness)
+
+    def write(result: DataFrame, number: int) -> None:
+        if updates is None:
+            write_batch(result, run.out, number)
+        else:
+            KeyedTable(run.out, keys, updates).apply(result, number)
+
+    order = EventOrder(spark, run.checkpoint, keys, time_col, bound, step, write, first)
+
+    def build():
+        rows = [f.project(run.stream(f.table)).withColumn("feed", F.lit(f.table)) for f in feeds]
+        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+        return merged.writeStream.foreachBatch(order.handle).option("checkpointLocation", run.checkpoint)
+
+    run.run(build, end=(feeds[0].table, time_col))
+    return run
+
+
+def _appended(spark: SparkSession, run: Replay, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(run.out).select(*schema.fieldNames())
+
+
+def _feed(table: str, *columns: str, time_col: str = "event_ts") -> Feed:
+    return Feed(table, lambda d: d.select(*columns), time_col)
+
+
+def _latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The last row of each key."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("last")).select(*keys, "last.*")
+
+
 def _ordered_run(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema,
                  initial_state=None, slices=DEFAULT_SLICES, lateness=DEFAULT_LATENESS) -> Replay:
     run = Replay(spark, base_dir, job, [f.table for f in feeds], slices)
@@ -269,19 +328,19 @@ def comment_profile_stream(spark: SparkSession, base_dir: str,
 
 
 def age_indexed_user_map_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Age-indexed user maps emitted continuously from the profile feed as a stream."""
-    payload = _s(("name", StringType()), ("age", IntegerType()))
-
-    def project(d: DataFrame) -> DataFrame:
-        d = d.where((F.col("source").isin("web", "app") & F.col("age").isNotNull()) | F.col("user_id").isNull())
-        side = F.when(F.col("source") == "app", F.lit(1)).otherwise(F.lit(0))
-        return envelope(d, ["user_id"], "event_ts", side, F.col("event_id"), F.struct("name", "age"))
-
     out = _s(("event_id", LongType()), ("user_id", LongType()),
              ("users", MapType(IntegerType(), StringType())))
-    return _ordered_job(spark, base_dir, "age_indexed_user_map", [Feed("profile_feed", project)],
-                        ["user_id"], P.AgeIndexedMap(payload), out, lateness=lateness)
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        rows = distinct_events(rows).where(F.col("source").isin("web", "app") & F.col("age").isNotNull())
+        # At equal times web comes before app.
+        keep = _latest(rows.withColumn("app", F.col("source") == "app"), ["user_id", "age"], ["event_ts", "app", "event_id"])
+        return comments.age_maps(rows, since), keep.drop("app")
+
+    feed = _feed("profile_feed", "user_id", "event_ts", "event_id", "source", "name", "age")
+    return _appended(spark, _event_order(spark, base_dir, "age_indexed_user_map", [feed], ["user_id"], step, lateness), out)
 
 
 # Students ---------------------------------------------------------------------------------

@@ -21,6 +21,7 @@ import posixpath
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,10 +42,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def _file_order() -> Column:
-    """Sorts a table's files by folder and part number, also where the numbers outgrow their padding."""
+    """Sorts a table's files by folder and part numbers (``part-3``, ``part-3-12``), also where these outgrow their padding."""
     path = F.col("_metadata.file_path")
-    number = F.regexp_extract(path, r"part-(\d+)[^/]*$", 1)
-    return F.concat(F.regexp_extract(path, r"^(.*/)", 1), F.lpad(number, 12, "0"), path)
+    numbers = [F.lpad(F.regexp_extract(path, pattern, 1), 12, "0") for pattern in (r"part-(\d+)[^/]*$", r"part-\d+-(\d+)\.[^/]*$")]
+    return F.concat(F.regexp_extract(path, r"^(.*/)", 1), *numbers, path)
 
 
 def stored_slices(table: DataFrame, slices: int) -> list[DataFrame]:
@@ -138,11 +139,12 @@ def run_available(query_builder, allow_late: bool = False) -> None:
     """
     q = query_builder.trigger(availableNow=True).start()
     try:
-        q.awaitTermination()
-        if q.exception() is not None:
-            if LATE_ROW_MARKER in str(q.exception()):
-                raise LateDataError(str(q.exception()).split(LATE_ROW_MARKER)[-1][:300])
-            raise q.exception()
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as error:
+            if LATE_ROW_MARKER in str(error):
+                raise LateDataError(str(error).split(LATE_ROW_MARKER)[-1][:300]) from error
+            raise
         late = dropped_late_rows(q.recentProgress)
         if late and not allow_late:
             raise LateDataError(
