@@ -308,6 +308,17 @@ def _user_feeds():
     ]
 
 
+# Comments and profiles --------------------------------------------------------------------
+
+def _user_rows() -> list[Feed]:
+    return [_feed("profile_feed", "user_id", "event_ts", "event_id", "name", "age"),
+            _feed("comment_feed", "user_id", "event_ts", "event_id", "comment_code", "sequence_num")]
+
+
+def _profiles_and_comments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("feed = 'profile_feed'"), rows.where("feed = 'comment_feed'")
+
+
 def profile_lookup_stream(spark: SparkSession, base_dir: str,
         lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Latest-profile lookup of each comment with both feeds read as streams."""
@@ -318,13 +329,19 @@ def profile_lookup_stream(spark: SparkSession, base_dir: str,
 
 
 def comment_profile_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Comment maps and latest profiles over both feeds read as streams."""
     out = _s(("event_id", LongType()), ("kind", StringType()), ("user_id", LongType()),
              ("comments", MapType(IntegerType(), LongType())), ("profile_event_id", LongType()),
              ("profile_name", StringType()), ("profile_age", IntegerType()))
-    return _ordered_job(spark, base_dir, "comment_profile", _user_feeds(), ["user_id"],
-                        P.CommentProfileJoin(PROFILE_PAYLOAD), out, lateness=lateness)
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        profiles, said = _profiles_and_comments(rows)
+        entries = _latest(said, ["user_id", "comment_code", "sequence_num"], ["event_ts", "event_id"])
+        keep = _latest(profiles, ["user_id"], ["event_ts", "event_id"]).unionByName(entries)
+        return comments.comment_maps(said, profiles, since=since), keep
+
+    return _appended(spark, _event_order(spark, base_dir, "comment_profile", _user_rows(), ["user_id"], step, lateness), out)
 
 
 def age_indexed_user_map_stream(spark: SparkSession, base_dir: str,
