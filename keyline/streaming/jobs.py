@@ -573,15 +573,18 @@ CREDENTIAL_OUT = _s(("log_id", LongType()), ("service_key", StringType()), ("rec
 
 
 def credential_cache_stream(spark: SparkSession, base_dir: str, ttl_s: float = 86400.0,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """The 24-hour credential cache over the device log read as a stream."""
-    versions = read_table(spark, base_dir, "credential_versions").select(
-        "service_key", F.unix_micros("valid_from").alias("vf_us"), "version_id", "secret_token")
-    feed = Feed("device_log", lambda d: envelope(d, ["service_key"], "received_at", 0, F.col("log_id"),
-                                                 F.struct("received_at")), "received_at")
-    proc = P.CredentialCache(_s(("received_at", TimestampType())), ttl_s)
-    return _ordered_job(spark, base_dir, "credential_cache", [feed], ["service_key"], proc,
-                        CREDENTIAL_OUT, initial_state=versions.groupBy("service_key"), lateness=lateness)
+    versions = read_table(spark, base_dir, "credential_versions")
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        # The event that opened a service's cache period opens it again.
+        served = credentials.cache_enrichment(rows, versions, ttl_s)
+        opened = _latest(served.where("refreshed").select("service_key", "received_at", "log_id"), ["service_key"], ["received_at", "log_id"])
+        return served.where(F.col("received_at") >= since), opened
+
+    feed = _feed("device_log", "service_key", "received_at", "log_id", time_col="received_at")
+    return _appended(spark, _event_order(spark, base_dir, "credential_cache", [feed], ["service_key"], step, lateness), CREDENTIAL_OUT)
 
 
 def table_replay_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
