@@ -8,7 +8,7 @@ school).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.running import running_list, running_scan
@@ -84,9 +84,11 @@ def accepted_versions(scanned: DataFrame) -> DataFrame:
 
 
 def merge_students_schools(st: DataFrame, sc: DataFrame,
-                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, since: Column | None = None) -> DataFrame:
     """Students pass through unenriched; each school row re-emits its stored students, enriched.
 
+    Students before ``since`` are stored, but do not pass through.
+
     ``st`` may hold redelivered copies: one scan per student drops them and finds the
     accepted versions, and both outputs come from that scan.
 
@@ -96,7 +98,7 @@ def merge_students_schools(st: DataFrame, sc: DataFrame,
     students.  Skewed schools are split by adaptive execution's skew-join handling.
     """
     scanned = scan_versions(st, rows_per_chunk)
-    passthrough = scanned.select(
+    passthrough = (scanned if since is None else scanned.where(F.col("event_ts") >= since)).select(
         F.col("event_id").alias("trigger_event_id"),
         F.lit("student").alias("kind"),
         "school_id",
@@ -134,13 +136,14 @@ CLASS_KEY = ["school_id", "class_name"]
 
 
 def class_rosters(st: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                  dedup: bool = True) -> DataFrame:
-    """For each student row, the class's sections and names so far, oldest first."""
+                  dedup: bool = True, since: Column | None = None) -> DataFrame:
+    """For each student row from ``since`` on, the class's sections and names so far, oldest first."""
     order = ["event_ts", "event_id"]
     out = running_list(st, CLASS_KEY, order, "event_ts", _null_text("section"), "_s",
                        newest_first=False, rows_per_chunk=rows_per_chunk, dedup=dedup)
     out = running_list(out, CLASS_KEY, order, "event_ts", _null_text("student_name"), "_n",
                        newest_first=False, rows_per_chunk=rows_per_chunk)
+    out = out if since is None else out.where(F.col("event_ts") >= since)
     return out.select("event_id", "school_id", "class_name",
                       F.concat_ws(" - ", "_s", "_n").alias("roster"))
 
@@ -150,17 +153,22 @@ def class_section_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return class_rosters(students(spark, base_dir, once=False))
 
 
-def final_rosters(st: DataFrame) -> DataFrame:
-    """Each class's complete section and name lists, in event order."""
+def class_lists(st: DataFrame) -> DataFrame:
+    """Each class as one student row: its last event, with all sections and all names in event order."""
     items = F.sort_array(F.collect_list(F.struct(
         "event_ts", "event_id", _null_text("section").alias("s"), _null_text("student_name").alias("n"))))
     return st.groupBy(*CLASS_KEY).agg(F.count(F.lit(1)).alias("row_count"), items.alias("_i")).select(
-        *CLASS_KEY, "row_count",
-        F.concat_ws(" - ", F.array_join(F.transform("_i", lambda x: x["s"]), ", "),
-                    F.array_join(F.transform("_i", lambda x: x["n"]), ", ")).alias("roster"),
+        *CLASS_KEY, "row_count", F.element_at("_i", -1)["event_ts"].alias("event_ts"), F.element_at("_i", -1)["event_id"].alias("event_id"),
+        F.array_join(F.transform("_i", lambda x: x["s"]), ", ").alias("section"),
+        F.array_join(F.transform("_i", lambda x: x["n"]), ", ").alias("student_name"),
     )
 
 
+def final_rosters(st: DataFrame) -> DataFrame:
+    """Each class's complete section and name lists, in event order."""
+    return class_lists(st).select(*CLASS_KEY, "row_count", F.concat_ws(" - ", "section", "student_name").alias("roster"))
+
+
 def class_roster_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """The complete section and name lists of each class."""
     return final_rosters(students(spark, base_dir))

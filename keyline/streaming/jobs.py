@@ -363,15 +363,17 @@ def age_indexed_user_map_stream(spark: SparkSession, base_dir: str,
 # Students ---------------------------------------------------------------------------------
 
 def class_section_lists_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Running class rosters emitted continuously from the student feed as a stream."""
-    payload = _s(("section", StringType()), ("student_name", StringType()))
-    feed = Feed("student_feed", lambda d: envelope(d, ["school_id", "class_name"], "event_ts", 0,
-                                                   F.col("event_id"), F.struct("section", "student_name")))
     out = _s(("event_id", LongType()), ("school_id", StringType()), ("class_name", StringType()),
              ("roster", StringType()))
-    return _ordered_job(spark, base_dir, "class_section_lists", [feed], ["school_id", "class_name"],
-                        P.ClassRoster(payload), out, lateness=lateness)
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        # A class's lists so far stand in front of its later rows as if they were one row.
+        return students.class_rosters(rows, since=since), students.class_lists(distinct_events(rows)).drop("row_count")
+
+    feed = _feed("student_feed", *students.CLASS_KEY, "event_ts", "event_id", "section", "student_name")
+    return _appended(spark, _event_order(spark, base_dir, "class_section_lists", [feed], students.CLASS_KEY, step, lateness), out)
 
 
 STUDENT_PAYLOAD = _s(("student_id", StringType()), ("seq", IntegerType()), ("mesg", StringType()),
