@@ -425,29 +425,22 @@ GROUPING_OUT = _s(("rec_key", StringType()), ("records", LongType()), ("value_li
 
 
 def key_value_grouping_stream(spark: SparkSession, base_dir: str,
-                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                              lateness: str | None = None) -> DataFrame:
     """Per-key newest-first value lists kept in a keyed table from the feed as a stream."""
-    run = Replay(spark, base_dir, "key_value_grouping", ["kv_feed"])
-    table = KeyedTable(run.out, ["rec_key"], GROUPING_OUT)
-    payload = _s(("rec_value", StringType()))
 
-    def project(d: DataFrame) -> DataFrame:
-        d = d.where((F.col("op") == "put") | F.col("rec_key").isNull())
-        return envelope(d, ["rec_key"], "event_ts", 0, F.col("event_id"), F.struct("rec_value"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("rec_key").agg(
-            F.max_by(F.struct(*[c for c in GROUPING_OUT.fieldNames() if c != "rec_key"]),
-                     F.col("records")).alias("s")).select("rec_key", "s.*")
-        table.apply(latest, batch_id)
-
-    def build():
-        out = ordered_stream(project(run.stream("kv_feed")), ["rec_key"],
-                             P.ValueListGrouping(payload), GROUPING_OUT, lateness)
-        return out.writeStream.foreachBatch(upsert).option("checkpointLocation", run.checkpoint)
-
-    run.run(build, end=("kv_feed", "event_ts"))
-    return table.read(spark)
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        before, new = rows.where("feed = 'lists'"), distinct_events(rows.where("feed = 'kv_feed' and op = 'put'"))
+        lists = kv.final_value_lists(new).join(
+            before.select("rec_key", F.col("event_id").alias("count_before"), F.col("rec_value").alias("list_before")), "rec_key", "left")
+        lists = lists.select(
+            "rec_key", (F.col("records") + F.coalesce("count_before", F.lit(0))).alias("records"),
+            F.concat_ws(", ", "value_list", "list_before").alias("value_list"), "last_event_id")
+        keep = lists.select("rec_key", F.col("records").alias("event_id"), F.col("value_list").alias("rec_value"), F.lit("lists").alias("feed"))
+        return lists, before.join(lists, "rec_key", "left_anti").unionByName(keep, allowMissingColumns=True)
+
+    feed = _feed("kv_feed", "rec_key", "event_ts", "event_id", "op", "rec_value")
+    run = _event_order(spark, base_dir, "key_value_grouping", [feed], ["rec_key"], step, lateness, updates=GROUPING_OUT)
+    return KeyedTable(run.out, ["rec_key"], GROUPING_OUT).read(spark)
 
 
 def _snapshot_job(spark, base_dir, job, tables, build_changes, key_cols, schema, deleted=None):
