@@ -320,12 +320,16 @@ def _profiles_and_comments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_lookup_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Latest-profile lookup of each comment with both feeds read as streams."""
     out = _s(("event_id", LongType()), ("user_id", LongType()), ("profile_event_id", LongType()),
              ("name", StringType()), ("age", IntegerType()))
-    return _ordered_job(spark, base_dir, "profile_lookup", _user_feeds(), ["user_id"],
-                        P.LatestProfileLookup(PROFILE_PAYLOAD), out, lateness=lateness)
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        profiles, said = _profiles_and_comments(rows)
+        return comments.latest_profile_lookup(said, profiles), _latest(profiles, ["user_id"], ["event_ts", "event_id"])
+
+    return _appended(spark, _event_order(spark, base_dir, "profile_lookup", _user_rows(), ["user_id"], step, lateness), out)
 
 
 def comment_profile_stream(spark: SparkSession, base_dir: str,
