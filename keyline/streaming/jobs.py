@@ -407,21 +407,27 @@ def student_school_merge_stream(spark: SparkSession, base_dir: str,
 # Key-value feed ---------------------------------------------------------------------------
 
 def running_state_probe_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Running total and per-entry value on the key-value feed read as a stream."""
-    payload = _s(("map_key", StringType()), ("amount", LongType()))
-
-    def project(d: DataFrame) -> DataFrame:
-        upd = (F.col("op") == "put") & F.col("map_key").isNotNull() & F.col("amount").isNotNull()
-        read = (F.col("op") == "get") & F.col("map_key").isNotNull()
-        d = d.where(upd | read | F.col("rec_key").isNull())
-        return envelope(d, ["rec_key"], "event_ts", F.when(upd, F.lit(0)).otherwise(F.lit(1)),
-                        F.col("event_id"), F.struct("map_key", "amount"))
-
     out = _s(("event_id", LongType()), ("kind", StringType()), ("rec_key", StringType()),
              ("map_key", StringType()), ("total", LongType()), ("entry", LongType()))
-    return _ordered_job(spark, base_dir, "running_state_probe", [Feed("kv_feed", project)],
-                        ["rec_key"], P.RunningProbe(payload), out, lateness=lateness)
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        # Remembered are the last update of each entry, and each key's total.
+        events, entries, totals = (rows.where(F.col("feed") == name) for name in ("kv_feed", "entry", "total"))
+        events = distinct_events(events)
+        updates = events.where("op = 'put' and map_key is not null and amount is not null")
+        entries = _latest(entries.unionByName(updates), ["rec_key", "map_key"], ["event_ts", "event_id"]).withColumn("feed", F.lit("entry"))
+        before = rows.where("feed = 'entry'").select("rec_key", "map_key", F.col("amount").alias("entry_before"))
+        sums = totals.unionByName(updates).groupBy("rec_key").agg(F.sum("amount").alias("amount")).withColumn("feed", F.lit("total"))
+        probed = kv.probe_running_state(events, dedup=False).join(before, ["rec_key", "map_key"], "left").join(
+            totals.select("rec_key", F.col("amount").alias("total_before")), "rec_key", "left")
+        total = F.when(F.coalesce("total", "total_before").isNotNull(), F.coalesce("total", F.lit(0)) + F.coalesce("total_before", F.lit(0)))
+        result = probed.select("event_id", "kind", "rec_key", "map_key", total.alias("total"), F.coalesce("entry", "entry_before").alias("entry"))
+        return result, entries.unionByName(sums, allowMissingColumns=True)
+
+    feed = _feed("kv_feed", "rec_key", "event_ts", "event_id", "op", "map_key", "amount")
+    return _appended(spark, _event_order(spark, base_dir, "running_state_probe", [feed], ["rec_key"], step, lateness), out)
 
 
 GROUPING_OUT = _s(("rec_key", StringType()), ("records", LongType()), ("value_list", StringType()),
