@@ -385,23 +385,19 @@ STUDENT_PAYLOAD = _s(("student_id", StringType()), ("seq", IntegerType()), ("mes
 
 
 def student_school_merge_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Student and school merge over both feeds read as streams."""
-    none_s = F.lit(None).cast("string")
-    feeds = [
-        Feed("student_feed", lambda d: envelope(d, ["school_id"], "event_ts", 0, F.col("event_id"),
-                                                F.struct("student_id", "seq", "mesg",
-                                                         none_s.alias("school_name"), none_s.alias("address")))),
-        Feed("school_feed", lambda d: envelope(d, ["school_id"], "event_ts", 1, F.col("event_id"),
-                                               F.struct(none_s.alias("student_id"),
-                                                        F.lit(None).cast("int").alias("seq"),
-                                                        none_s.alias("mesg"), "school_name", "address"))),
-    ]
     out = _s(("trigger_event_id", LongType()), ("kind", StringType()), ("school_id", StringType()),
              ("school_name", StringType()), ("address", StringType()), ("student_id", StringType()),
              ("combined_message", StringType()))
-    return _ordered_job(spark, base_dir, "student_school_merge", feeds, ["school_id"],
-                        P.StudentSchoolMerge(STUDENT_PAYLOAD), out, lateness=lateness)
+
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        records, schools = rows.where("feed = 'student_feed'"), rows.where("feed = 'school_feed'")
+        schools = distinct_events(schools.select("school_id", "event_ts", "event_id", "school_name", "address"))
+        return students.merge_students_schools(records, schools, since=since), students.latest_versions(records).withColumn("feed", F.lit("student_feed"))
+
+    feeds = [_feed("student_feed", *students.VERSION_COLUMNS), _feed("school_feed", "school_id", "event_ts", "event_id", "school_name", "address")]
+    return _appended(spark, _event_order(spark, base_dir, "student_school_merge", feeds, ["school_id"], step, lateness), out)
 
 
 # Key-value feed ---------------------------------------------------------------------------
