@@ -120,16 +120,26 @@ def _unpaid_message(order_id: str = "order_id"):
                     F.lit(" did not receive a payment within the expected time."))
 
 
+def match_payments(orders: DataFrame, payments: DataFrame, timeout_s: float = PAYMENT_TIMEOUT_S,
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
+    """Order and payment events on one timeline with their matching outcome."""
+    tl = merge_feeds(orders, payments, ["order_id"], "event_ts", "event_ts",
+                     ORDER_PAYLOAD, PAYMENT_PAYLOAD)
+    return annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk, dedup)
+
+
 def payment_outcomes(orders: DataFrame, payments: DataFrame,
                      timeout_s: float = PAYMENT_TIMEOUT_S,
                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, dedup: bool = True) -> DataFrame:
     """Matches and timeouts of orders against payments, plus the order event's channel."""
-    tl = merge_feeds(orders, payments, ["order_id"], "event_ts", "event_ts",
-                     ORDER_PAYLOAD, PAYMENT_PAYLOAD)
-    ann = annotate_matches(tl, ["order_id"], timeout_s, rows_per_chunk, dedup)
+    return payment_outcome_rows(match_payments(orders, payments, timeout_s, rows_per_chunk, dedup), timeout_s)
+
+
+def payment_outcome_rows(annotated: DataFrame, timeout_s: float = PAYMENT_TIMEOUT_S) -> DataFrame:
+    """The matches and timeouts in ``match_payments`` output."""
     is_match = F.col("outcome") == "matched"
     pay_id = F.coalesce(F.col("right.payment_id"), F.lit("null"))
-    return outcomes(ann, timeout_s).select(
+    return outcomes(annotated, timeout_s).select(
         "outcome",
         "order_id",
         F.col("left.event_id").alias("order_event_id"),

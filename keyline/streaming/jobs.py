@@ -5,8 +5,8 @@ slice: it runs until a slice is consumed and restarts from its checkpoint for th
 that hold rows back finish on an end-of-input signal.  The result is read back from the sink, so it shows
 exactly what a downstream reader of the table sees.
 
-* Order-sensitive jobs run an ``OrderedProcessor`` per key (``transformWithState`` with
-  event-time timers) and append to a Parquet folder.
+* Order-sensitive jobs handle the rows that the watermark has passed with the joins and windows of
+  their batch jobs (``keyline.streaming.event_order``).
 * Snapshot jobs whose winner does not depend on arrival order (last write by event time,
   highest version) are streaming aggregations in update mode, merged into a ``KeyedTable``.
 """
@@ -50,10 +50,6 @@ from keyline.streaming.replay import (
 )
 from keyline.streaming.sinks import KeyedTable, append_parquet
 
-from keyline.streaming import processors as P
-
-from keyline.streaming.ordered import DEFAULT_LATENESS, envelope, ordered_stream
-
 DEFAULT_SLICES = 3
 
 
@@ -160,24 +156,6 @@ def _latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("last")).select(*keys, "last.*")
 
 
-def _ordered_run(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema,
-                 initial_state=None, slices=DEFAULT_SLICES, lateness=DEFAULT_LATENESS) -> Replay:
-    run = Replay(spark, base_dir, job, [f.table for f in feeds], slices)
-
-    def build():
-        merged = reduce(DataFrame.unionByName, [f.project(run.stream(f.table)) for f in feeds])
-        out = ordered_stream(merged, key_cols, processor, out_schema, lateness, initial_state)
-        return append_parquet(out, run.out, run.checkpoint, None)
-
-    run.run(build, end=(feeds[0].table, feeds[0].time_col))
-    return run
-
-
-def _ordered_job(spark, base_dir, job, feeds: list[Feed], key_cols, processor, out_schema, **options) -> DataFrame:
-    run = _ordered_run(spark, base_dir, job, feeds, key_cols, processor, out_schema, **options)
-    return spark.read.schema(out_schema).parquet(run.out)
-
-
 # Order matching ---------------------------------------------------------------------------
 
 SHIPMENT_OUT = _s(("order_id", StringType()), ("order_event_id", LongType()),
@@ -191,30 +169,26 @@ PAYMENT_OUT = _s(("outcome", StringType()), ("order_id", StringType()),
                  ("message", StringType()))
 
 
-def _id_payload(name: str, present: bool):
-    return F.struct((F.col(name) if present else F.lit(None).cast("string")).alias(name))
-
-
-def _shipment_feeds(since: dt.datetime | None = None) -> list[Feed]:
-    def project(d: DataFrame, side: int) -> DataFrame:
-        d = d if since is None else d.where(F.col("event_ts") >= F.lit(since))
-        return envelope(d, ["order_id"], "event_ts", side, F.col("event_id"), _id_payload("shipment_id", side == 1))
-
-    return [Feed("order_feed", lambda d: project(d, 0)), Feed("shipment_feed", lambda d: project(d, 1))]
+def _match_shipments(spark, base_dir, lateness, since=None, first=None) -> Replay:
+    def project(d: DataFrame, *columns: str) -> DataFrame:
+        return (d if since is None else d.where(F.col("event_ts") >= F.lit(since))).select("order_id", "event_ts", "event_id", *columns)
 
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        annotated = orders.match_shipments(rows.where("feed = 'order_feed'"), rows.where("feed = 'shipment_feed'"))
+        waiting = orders.waiting_for_shipment(annotated)
+        return orders.shipment_pair_rows(annotated), waiting.withColumn("feed", F.concat("side", F.lit("_feed"))).drop("side")
 
-def _match_shipments(spark, base_dir, lateness, since=None, initial_state=None) -> Replay:
-    return _ordered_run(spark, base_dir, "order_shipment_matching", _shipment_feeds(since), ["order_id"],
-                        P.ShipmentMatcher(_s(("shipment_id", StringType()))), SHIPMENT_OUT, initial_state, lateness=lateness)
+    feeds = [Feed("order_feed", lambda d: project(d, "channel")), Feed("shipment_feed", lambda d: project(d, "shipment_id"))]
+    return _event_order(spark, base_dir, "order_shipment_matching", feeds, ["order_id"], step, lateness, first)
 
 
 def order_shipment_matching_stream(spark: SparkSession, base_dir: str,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+        lateness: str | None = None) -> DataFrame:
     """Order-shipment matching over both feeds read as streams in arrival order."""
-    return spark.read.schema(SHIPMENT_OUT).parquet(_match_shipments(spark, base_dir, lateness).out)
+    return _appended(spark, _match_shipments(spark, base_dir, lateness), SHIPMENT_OUT)
 
 
-def order_shipment_handover(spark: SparkSession, base_dir: str, lateness: str = DEFAULT_LATENESS,
+def order_shipment_handover(spark: SparkSession, base_dir: str, lateness: str | None = None,
                             cutover: dt.datetime = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Order-shipment matching in two phases: a batch run up to ``cutover``, then a stream that goes on.
 
@@ -227,12 +201,10 @@ def order_shipment_handover(spark: SparkSession, base_dir: str, lateness: str =
     orders.shipment_pair_rows(annotated).write.parquet(posixpath.join(root, "history"))
     orders.waiting_for_shipment(annotated).write.parquet(posixpath.join(root, "waiting"))
     waiting = spark.read.parquet(posixpath.join(root, "waiting")).select(
-        "order_id", F.unix_micros("event_ts").alias("us"), (F.col("side") == "shipment").cast("int").alias("side"),
-        F.col("event_id").alias("eid"), F.col("shipment_id").alias("sid"))
-    live = _match_shipments(spark, base_dir, lateness, cutover, waiting.groupBy("order_id"))
-    phases = {"history": posixpath.join(root, "history"), "live": live.out}
-    return reduce(DataFrame.unionByName, [
-        spark.read.schema(SHIPMENT_OUT).parquet(path).select(F.lit(phase).alias("phase"), "*") for phase, path in phases.items()])
+        "order_id", "event_ts", "event_id", "shipment_id", F.concat("side", F.lit("_feed")).alias("feed"))
+    live = _appended(spark, _match_shipments(spark, base_dir, lateness, cutover, waiting), SHIPMENT_OUT)
+    history = spark.read.schema(SHIPMENT_OUT).parquet(posixpath.join(root, "history"))
+    return history.select(F.lit("history").alias("phase"), "*").unionByName(live.select(F.lit("live").alias("phase"), "*"))
 
 
 WAITING_COLUMNS = ["order_id", "side", "event_id", "event_ts"]
@@ -244,13 +216,11 @@ class StateMismatch(RuntimeError):
 
 def stored_waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The waiting events in a stopped matching stream's state: (order_id, side, event_id, event_ts)."""
-    state = spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint)
-    return state.select(
-        "key.order_id", F.when(F.col("value.side") == 0, "order").otherwise("shipment").alias("side"),
-        F.col("value.eid").alias("event_id"), F.timestamp_micros("value.us").alias("event_ts"))
+    state = remembered(spark, checkpoint, "order_id string, event_ts timestamp, event_id long, feed string")
+    return state.select("order_id", F.regexp_replace("feed", "_feed$", "").alias("side"), "event_id", "event_ts")
 
 
-def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str | None = None) -> DataFrame:
     """The events that the stopped order-shipment stream still holds as waiting.
 
     They are read from its checkpoint and compared with those of a batch run.  The payment stream lets
@@ -269,43 +239,26 @@ def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str = DEFA
 
 
 def _match_payments(spark, base_dir, timeout_s, lateness) -> Replay:
-    feeds = [
-        Feed("order_feed", lambda d: envelope(d, ["order_id"], "event_ts", 0, F.col("event_id"),
-                                              _id_payload("payment_id", False))),
-        Feed("payment_feed", lambda d: envelope(d, ["order_id"], "event_ts", 1, F.col("event_id"),
-                                                _id_payload("payment_id", True))),
-    ]
-    proc = P.PaymentMatcher(_s(("payment_id", StringType())), timeout_s)
-    return _ordered_run(spark, base_dir, "order_payment_matching", feeds, ["order_id"], proc, PAYMENT_OUT, lateness=lateness)
-
-
-def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0,
-        lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Order-payment matching with an event-time timeout over both feeds as streams."""
-    return spark.read.schema(PAYMENT_OUT).parquet(_match_payments(spark, base_dir, timeout_s, lateness).out)
-
-
-# Comments and profiles --------------------------------------------------------------------
-
-PROFILE_PAYLOAD = _s(("name", StringType()), ("age", IntegerType()),
-                     ("comment_code", IntegerType()), ("sequence_num", IntegerType()))
+    columns = ["order_id", "event_ts", "event_id"]
 
+    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        annotated = orders.match_payments(rows.where("feed = 'order_feed'"), rows.where("feed = 'payment_feed'"), timeout_s)
+        # The key's last event waits on while rows may still come that are in time for it.
+        waits = F.col("_next").isNull() & ~F.col("_paired") & (F.col("_t") + seconds_interval(timeout_s) > until)
+        order = F.col("_side") == 0
+        left = annotated.where(waits).select(
+            "order_id", F.col("_t").alias("event_ts"), F.col("_o.event_id").alias("event_id"), F.col("_l.channel").alias("channel"),
+            F.col("_r.payment_id").alias("payment_id"), F.when(order, "order_feed").otherwise("payment_feed").alias("feed"))
+        return orders.payment_outcome_rows(annotated.where(~waits), timeout_s).select(*orders.OUTCOME_COLUMNS), left
 
-def _profile_payload(d: DataFrame, is_profile: bool):
-    if is_profile:
-        return F.struct("name", "age", F.lit(None).cast("int").alias("comment_code"),
-                        F.lit(None).cast("int").alias("sequence_num"))
-    return F.struct(F.lit(None).cast("string").alias("name"), F.lit(None).cast("int").alias("age"),
-                    "comment_code", "sequence_num")
+    feeds = [_feed("order_feed", *columns, "channel"), _feed("payment_feed", *columns, "payment_id")]
+    return _event_order(spark, base_dir, "order_payment_matching", feeds, ["order_id"], step, lateness)
 
 
-def _user_feeds():
-    return [
-        Feed("profile_feed", lambda d: envelope(d, ["user_id"], "event_ts", 0, F.col("event_id"),
-                                                _profile_payload(d, True))),
-        Feed("comment_feed", lambda d: envelope(d, ["user_id"], "event_ts", 1, F.col("event_id"),
-                                                _profile_payload(d, False))),
-    ]
+def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0,
+        lateness: str | None = None) -> DataFrame:
+    """Order-payment matching with an event-time timeout over both feeds as streams."""
+    return _appended(spark, _match_payments(spark, base_dir, timeout_s, lateness), PAYMENT_OUT)
 
 
 # Comments and profiles --------------------------------------------------------------------
@@ -380,10 +333,6 @@ def class_section_lists_stream(spark: SparkSession, base_dir: str,
     return _appended(spark, _event_order(spark, base_dir, "class_section_lists", [feed], students.CLASS_KEY, step, lateness), out)
 
 
-STUDENT_PAYLOAD = _s(("student_id", StringType()), ("seq", IntegerType()), ("mesg", StringType()),
-                     ("school_name", StringType()), ("address", StringType()))
-
-
 def student_school_merge_stream(spark: SparkSession, base_dir: str,
         lateness: str | None = None) -> DataFrame:
     """Student and school merge over both feeds read as streams."""
@@ -474,11 +423,11 @@ def changelog_snapshot_upsert_stream(spark: SparkSession, base_dir: str) -> Data
     """Put/remove log merged into a snapshot table (insert, update, delete) as a stream."""
 
     def changes(streams):
-        kv = streams["kv_feed"].where(F.col("op").isin("put", "remove") & F.col("map_key").isNotNull()
+        changed = streams["kv_feed"].where(F.col("op").isin("put", "remove") & F.col("map_key").isNotNull()
                                       & F.col("rec_key").isNotNull())
         w = F.max_by(F.struct("op", F.col("rec_value").alias("value"), "amount", "event_id"),
                      F.struct("event_ts", "event_id"))
-        return kv.groupBy("rec_key", "map_key").agg(w.alias("w")).select(
+        return changed.groupBy("rec_key", "map_key").agg(w.alias("w")).select(
             "rec_key", "map_key", "w.value", "w.amount", "w.event_id",
             (F.col("w.op") == "remove").alias("_removed"))
 

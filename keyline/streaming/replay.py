@@ -30,8 +30,7 @@ from keyline.session import checkpoint_root
 
 HEARTBEAT_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 
-# Marks the failure a stateful processor raises for a row that arrives after later rows of
-# its key were processed (see ``keyline.streaming.ordered``).
+# Marks the failure that is raised for a row that arrives after later rows were processed (see ``keyline.streaming.event_order``).
 LATE_ROW_MARKER = "late row beyond the lateness bound"
 
 
