@@ -34,6 +34,7 @@ def shuffled(spark, sf0001, tmp_path_factory):
     (jobs.running_state_probe_stream, kv.running_state_probe),
     (jobs.student_school_merge_stream, students.student_school_merge),
     (jobs.order_payment_matching_stream, orders.order_payment_matching),
+    (jobs.order_shipment_matching_stream, orders.order_shipment_matching),
 ], ids=lambda f: f.__name__)
 def test_any_stored_order_gives_the_batch_result(spark, shuffled, stream, batch):
     want = batch(spark, shuffled)
