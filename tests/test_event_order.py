@@ -40,3 +40,9 @@ def test_any_stored_order_gives_the_batch_result(spark, shuffled, stream, batch)
     want = batch(spark, shuffled)
     got = stream(spark, shuffled).select(*want.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_handover_in_any_stored_order(spark, shuffled):
+    want = orders.order_shipment_matching(spark, shuffled)
+    got = jobs.order_shipment_handover(spark, shuffled).select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
