@@ -46,3 +46,8 @@ def test_handover_in_any_stored_order(spark, shuffled):
     want = orders.order_shipment_matching(spark, shuffled)
     got = jobs.order_shipment_handover(spark, shuffled).select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_waiting_events_in_any_stored_order(spark, shuffled):
+    last = orders.shipping_backlog_daily(spark, shuffled).orderBy(F.desc("day")).first()
+    assert jobs.waiting_state_audit(spark, shuffled).count() == last.waiting_orders + last.waiting_shipments
