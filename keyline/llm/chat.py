@@ -22,7 +22,11 @@ RULES = 64
 
 def _divided(said: DataFrame, limit: int, instructions: str) -> DataFrame:
     """``said`` with ``part``, and with the turns that later parts show again, which are ``known``."""
-    placed = positions(said, [F.col(c) for c in ("conv_id", "turn", "role", "content")]).withColumn("block", F.floor(F.col("pos") / BLOCK))
+    placed = positions(said, [F.col(c) for c in ("conv_id", "turn", "role", "content")])
+    # Counted from the conversation's own first turn, so that other conversations don't move its parts.
+    opens = placed.groupBy(F.col("conv_id").alias("of")).agg(F.min("pos").alias("first"))
+    placed = placed.join(opens, F.col("conv_id").eqNullSafe(F.col("of"))).withColumn("pos", F.col("pos") - F.col("first")).drop("of", "first")
+    placed = placed.withColumn("block", F.floor(F.col("pos") / BLOCK))
     sizes = placed.groupBy(F.col("conv_id").alias("of"), F.col("block").alias("b")).agg(F.sum(F.length("content") + MESSAGE).alias("size"))
     so_far = Window.partitionBy("of").orderBy("b")
     blocks = sizes.withColumn("part", F.floor((F.sum("size").over(so_far) - F.col("size")) / limit)).withColumn("next", F.lead("part").over(so_far))
@@ -56,14 +60,12 @@ def perspectives(turns: DataFrame, limit: int = PART, instructions: str = "syste
     user's without a name.  Null texts are empty, repeated rows count once, and turns with the same
     number follow in the order of role and text; turns without a number come first.
     """
-    content = F.coalesce("text", F.lit(""))
-    said = turns.select("conv_id", "turn", "role", content.alias("content")).distinct()
-    sizes = turns.groupBy(F.col("conv_id").alias("of")).agg(F.sum(F.length(content) + MESSAGE).alias("size"))
-    large = saved(sizes.where(F.col("size") > limit).select("of"), "large-conversations")
-    rows = said.withColumns({"part": F.lit(0).cast("long"), "known": F.lit(False)})
-    if not large.isEmpty():
-        same = F.col("conv_id").eqNullSafe(F.col("of"))
-        rows = rows.join(large, same, "left_anti").union(_divided(said.join(large, same, "left_semi"), limit, instructions))
+    said = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("content"))
+    sizes = said.groupBy(F.col("conv_id").alias("of")).agg(F.sum(F.length("content") + MESSAGE).alias("size"))
+    # All others would come out of the division as they are, in part 0.
+    large, same = saved(sizes.where(F.col("size") > limit).select("of"), "large-conversations"), F.col("conv_id").eqNullSafe(F.col("of"))
+    whole = said.join(large, same, "left_anti").distinct().withColumns({"part": F.lit(0).cast("long"), "known": F.lit(False)})
+    rows = whole.union(_divided(said.join(large, same, "left_semi").distinct(), limit, instructions))
     parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "content", "known"))).alias("turns"))
     speaking = F.filter("turns", lambda t: ~t["known"] & t["role"].isNotNull() & (t["role"] != instructions))
     views = parts.withColumn("speaker", F.explode(F.array_distinct(F.transform(speaking, lambda t: t["role"]))))
