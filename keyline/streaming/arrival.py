@@ -56,6 +56,10 @@ class ArrivalReplay:
         """How many rows arrived before a span."""
         return sum(n for place, n in self.sizes.items() if place < min(self.sizes) + number)
 
+    def spans_before(self, number: int) -> int:
+        """How many spans with rows come before a span."""
+        return sum(place < min(self.sizes) + number for place in self.sizes)
+
     def arrived(self, number: int) -> DataFrame:
         """The rows that arrived in a span."""
         low, high = (F.timestamp_seconds(F.lit(self.start(n))) for n in (number, number + 1))

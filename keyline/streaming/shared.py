@@ -3,7 +3,10 @@
 The change log is read as a stream, a day per micro-batch.  What must hold for every key of a micro-batch
 is fixed before it starts: the shared config as of midnight is written to a table of versions, and
 a micro-batch that is repeated after a failure finds its version there.  A key's own entries come from the
-winners of earlier days, one row per entry and day, and from the day's own changes.
+winners of earlier days and from the day's own changes.
+
+The winners lie in runs of 1, 2, 4, ... days.  A day's winners are merged with the runs before them that are no longer
+than what is merged so far, so a day reads few runs, and a change is written again only as often as its run's length doubles.
 """
 
 from __future__ import annotations
@@ -30,6 +33,15 @@ def _winners(changes: DataFrame) -> DataFrame:
     return changes.groupBy("rec_key", "map_key").agg(last.alias("w")).select("rec_key", "map_key", "w.*")
 
 
+def _runs(days: int) -> list[int]:
+    """The last days of the runs that hold the first ``days`` days, newest first: 7 days make runs of 1, 2 and 4."""
+    runs = []
+    while days:
+        runs.append(days - 1)
+        days &= days - 1
+    return runs
+
+
 def _version(spark: SparkSession, config: DataFrame, midnight: int, table: str, number: int) -> DataFrame:
     """The shared config that holds for a micro-batch, written once and found again when it is repeated."""
     path = posixpath.join(table, f"batch={number}")
@@ -55,14 +67,21 @@ def shared_config_lookup(spark: SparkSession, base_dir: str, shared_key: str = "
     entries, answers = posixpath.join(root, "entries"), posixpath.join(root, "answers")
     columns = [c.split()[0] for c in CHANGE.split(", ")]
 
+    def kept(rows: DataFrame, table: str, number: int) -> DataFrame:
+        write_batch(rows, posixpath.join(root, table), number)
+        return spark.read.schema(CHANGE).parquet(posixpath.join(root, table, f"batch={number}"))
+
+    def winners(runs: list[int]) -> DataFrame:
+        return spark.read.schema(CHANGE).parquet(*[posixpath.join(entries, f"batch={last}") for last in runs])
+
     def answer(rows: DataFrame, number: int) -> None:
         shared = _version(spark, config, run.start(number), posixpath.join(root, "versions"), number)
-        rows = rows.select(*columns).dropDuplicates(["event_id"])
-        timeline = rows
-        if run.rows_before(number):
+        # The day is read from the feed once, and what its gets need of earlier days is looked up once.
+        rows = kept(rows.select(*columns).dropDuplicates(["event_id"]), "days", number)
+        day, timeline = run.spans_before(number), rows
+        if day:
             asked = rows.where("op = 'get'").select("rec_key", "map_key").distinct()
-            known = spark.read.schema(f"{CHANGE}, batch int").parquet(entries).where(F.col("batch") < number)
-            timeline = rows.unionByName(known.select(*columns).join(asked, ["rec_key", "map_key"], "left_semi"))
+            timeline = rows.unionByName(kept(winners(_runs(day)).join(asked, ["rec_key", "map_key"], "left_semi"), "asked", number))
         state = F.when(F.col("op") != "get", F.struct("op", "event_id", "rec_value", "amount"))
         found = running_scan(timeline, ["rec_key", "map_key"], ["event_ts", "event_id"], "event_ts", {"own": ("last", state)})
         common = shared.where("op = 'put'").select(
@@ -74,7 +93,8 @@ def shared_config_lookup(spark: SparkSession, base_dir: str, shared_key: str = "
             "event_id", "rec_key", "map_key", origin.alias("origin"), F.coalesce("own", "common").alias("e"))
         write_batch(given.select("event_id", "rec_key", "map_key", "origin", F.col("e.event_id").alias("put_event_id"),
                                  F.col("e.rec_value").alias("value"), F.col("e.amount").alias("amount")), answers, number)
-        write_batch(_winners(entry_ops(rows)).select(*columns), entries, number)
+        changes, merged = entry_ops(rows), [last for last in _runs(day) if last not in _runs(day + 1)]
+        write_batch(_winners(changes.unionByName(winners(merged)) if merged else changes).select(*columns), entries, day)
 
     run.run(answer, days)
     if not run.sizes:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from keyline.plans import kv
+from keyline.sources.schemas import SCHEMAS
 from keyline.streaming.shared import shared_config_lookup
 
 
@@ -29,3 +33,17 @@ def test_every_get_across_a_restart(spark, sf001, scratch):
     assert {w[2] for w in want.values()} == {"own", "shared", "none"}
     answered = {r.event_id for r in kv.changelog_get_lookup(spark, sf001).where("found").collect()}
     assert {i for i, w in want.items() if w[2] == "own"} == {i for i in answered if i in want}
+
+
+def test_earlier_days_are_merged(spark, scratch):
+    day = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    # Day 3 has no rows.
+    rows = [(n, "k", "old" if n == 0 else "new", day + dt.timedelta(days=n), "put", f"v{n}") for n in (0, 1, 2, 4)]
+    rows += [(10 + n, "k", name, day + dt.timedelta(days=5), "get", None) for n, name in enumerate(("old", "new"))]
+    feed = spark.createDataFrame(rows, "event_id long, rec_key string, map_key string, event_ts timestamp, op string, rec_value string")
+    feed.select(*[(F.col(f.name) if f.name in feed.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["kv_feed"].fields]).write.parquet(
+        os.path.join(scratch, "kv_feed.parquet"))
+    answers = shared_config_lookup(spark, scratch, root=os.path.join(scratch, "run"))
+    assert {(r.map_key, r.value) for r in answers.collect()} == {("old", "v0"), ("new", "v4")}
+    merged = spark.read.parquet(os.path.join(scratch, "run", "entries", "batch=3"))
+    assert {(r.map_key, r.rec_value) for r in merged.collect()} == {("old", "v0"), ("new", "v4")}
