@@ -32,8 +32,10 @@ from keyline.session import ship_by_value
 LONG, ANCHOR = 50, 16
 #: Text bytes whose entries make one shard.
 SHARD_BYTES = 16 << 20
-#: Fetched text bytes of a shard that one task compares; beyond them windows become rows.
-COMPARED_BYTES = 8 << 20
+#: Fetched text bytes of a shard that one task compares; beyond them windows become rows, many times their size.
+COMPARED_BYTES = 32 << 20
+#: Fetched text bytes whose passages are sorted at once.
+SORTED_BYTES = 8 << 20
 #: Batches of documents.
 BATCHES = 12
 #: Passage starts looked at in one piece; a position must fit 24 bits.
@@ -199,31 +201,47 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({n: pa.array(out[n], pa.binary() if n == "part" else pa.int64()) for n in ("shard", "doc", "text_key", "start", "part")})
 
 
-def scan_text(shard: pa.Table) -> pa.Table:
-    """Sort all passages of the fetched texts; each belongs to the smallest id that has it."""
-    sizes = np.array([len(x.as_buffer()) for x in shard["part"]])
-    raw = np.frombuffer(b"".join(x.as_py() for x in shard["part"]), np.uint8)
-    offsets = np.cumsum(sizes) - sizes
-    counts = sizes - LONG + 1
-    row = np.repeat(np.arange(len(sizes)), counts)
-    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    doc = shard["doc"].to_numpy()
-    suffixes = np.lib.stride_tricks.sliding_window_view(raw, LONG)[offsets[row] + inside]
+def _repeats(raw: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Those of the passages starting at ``at`` that a smaller id in ``doc`` has as well."""
+    passages = np.lib.stride_tricks.sliding_window_view(raw, LONG)[at]
     # Big-endian numbers sort as the bytes do; the last one overlaps.
-    parts = [np.ascontiguousarray(suffixes[:, at : at + 8]).view(">u8").ravel().astype(np.uint64) for at in (*range(0, LONG - 8, 8), LONG - 8)]
-    order = np.lexsort((doc[row], *reversed(parts)))
+    parts = [np.ascontiguousarray(passages[:, k : k + 8]).view(">u8").ravel().astype(np.uint64) for k in (*range(0, LONG - 8, 8), LONG - 8)]
+    order = np.lexsort((doc, *reversed(parts)))
     differs = np.zeros(max(0, len(order) - 1), bool)
     for part in parts:
         differs |= part[order][1:] != part[order][:-1]
     heads = np.flatnonzero(np.append(True, differs))
-    owner = np.repeat(doc[row[order]][heads], np.diff(heads, append=len(order)))
-    repeat = np.sort(order[doc[row[order]] > owner])
+    owner = np.repeat(doc[order][heads], np.diff(heads, append=len(order)))
+    return at[order[doc[order] > owner]]
+
+
+def scan_text(shard: pa.Table) -> pa.Table:
+    """Sort all passages of the fetched texts; each belongs to the smallest id that has it.
+
+    Equal passages meet in one round, as a few of their bytes decide on it.
+    """
+    sizes = np.array([len(x.as_buffer()) for x in shard["part"]])
+    raw = np.frombuffer(b"".join(x.as_py() for x in shard["part"]), np.uint8)
+    offsets = np.cumsum(sizes) - sizes
+    doc = shard["doc"].to_numpy()
+    starts = np.ones(len(raw), bool)
+    for back in range(1, LONG):
+        starts[offsets + sizes - back] = False
+    rounds, mixed = -(-len(raw) // SORTED_BYTES), np.zeros(len(raw), np.uint8)
+    for k, at in enumerate(range(0, LONG, 7)):
+        mixed[: len(raw) - at] += (BYTE_HASHES >> np.uint64(7 * k)).astype(np.uint8)[raw[at:]]
+    found = []
+    for n in range(rounds):
+        at = np.flatnonzero(starts & (mixed % rounds == n))
+        if len(at):
+            found.append(_repeats(raw, at, doc[np.searchsorted(offsets, at, "right") - 1]))
+    repeat = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+    row = np.searchsorted(offsets, repeat, "right") - 1
     # Neighbouring passages of one text make one span.
-    begins = np.append(True, (np.diff(repeat) != 1) | (np.diff(row[repeat]) != 0))[: len(repeat)]
+    begins = np.append(True, (np.diff(repeat) != 1) | (np.diff(row) != 0))[: len(repeat)]
     ends = np.append(begins[1:], True)[: len(repeat)]
-    a, z = repeat[begins], repeat[ends]
-    start = shard["start"].to_numpy()[row[a]]
-    return pa.table({"doc": doc[row[a]], "text_key": shard["text_key"].to_numpy()[row[a]], "start": start + inside[a], "end": start + inside[z] + LONG})
+    of, start = row[begins], shard["start"].to_numpy() - offsets
+    return pa.table({"doc": doc[of], "text_key": shard["text_key"].to_numpy()[of], "start": start[of] + repeat[begins], "end": start[of] + repeat[ends] + LONG})
 
 
 def _windows(parts: DataFrame) -> DataFrame:

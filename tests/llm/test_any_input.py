@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,5 +102,16 @@ def test_runs_of_blanks_and_popular_passages(spark, monkeypatch, compared):
     assert {r.doc: (r.kept, r.n_removed, r.n_spans) for r in got.collect()} == want
 
 
+def test_popular_texts_are_compared_in_rounds(monkeypatch):
+    draw = random.Random(6)
+    passage = "".join(draw.choices("abcdefgh ", k=90))
+    parts = ["".join(draw.choices("xyz ", k=draw.randint(0, 60))) + passage[draw.randint(0, 30):] for _ in range(200)]
+    numbers = pa.array(range(200), pa.int64())
+    shard = pa.table({"doc": numbers, "text_key": numbers, "start": numbers, "part": pa.array([p.encode() for p in parts], pa.binary())})
+    at_once = repeats.scan_text(shard)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 2000)
+    assert at_once.num_rows > 150 and repeats.scan_text(shard).equals(at_once)
+
+
 def test_a_run_of_blanks_makes_few_entries():
     assert len(repeats.entries(np.full(100_000, 32, np.uint8))[0]) < 50
