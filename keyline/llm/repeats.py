@@ -34,12 +34,16 @@ LONG, ANCHOR = 50, 16
 SHARD_BYTES = 16 << 20
 #: Fetched text bytes of a shard that one task compares; beyond them windows become rows, many times their size.
 COMPARED_BYTES = 32 << 20
-#: Fetched text bytes whose passages are sorted at once.
-SORTED_BYTES = 8 << 20
+#: Fetched text bytes whose passages are sorted at once; sorting takes about 90 times their size.
+SORTED_BYTES = 1 << 20
 #: Batches of documents.
 BATCHES = 12
 #: Passage starts looked at in one piece; a position must fit 24 bits.
-PIECE = 1 << 23
+PIECE = 1 << 20
+#: Entries that a task holds before it hands them on.
+HELD_ENTRIES = 1 << 19
+#: Documents cut and handed on at once.
+CUT_ROWS = 1000
 #: Stands for a missing id: such documents come last.
 LAST = (1 << 63) - 1
 
@@ -94,38 +98,37 @@ def _deal(shards: int, cuts: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
     """Turns documents into entries, packed into one row for each shard and batch of documents."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
         for b in batches:
-            parts, size = [], 0
             for doc, key, text in zip(b["doc"].to_pylist(), b["text_key"].to_pylist(), b["text"], strict=True):
                 raw = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.zeros(0, np.uint8)
+                batch = np.searchsorted(cuts, doc, "right")
                 for at in range(0, len(raw) - LONG + 1, PIECE):
                     anchor, before, after, context, first, more = entries(raw[at : at + PIECE + LONG - 1])
-                    parts.append((anchor, before, after, context, first + at, more, np.full(len(first), doc), np.full(len(first), key)))
+                    held["group"].append((anchor % np.uint64(shards)).astype(np.int64) * (len(cuts) + 1) + batch)
+                    new = {"before": before >> np.uint64(32), "after": after >> np.uint64(32), "context": context, "first": first + at, "more": more}
+                    for name, values in new.items():
+                        held[name].append(values.astype(KINDS[name]))
+                    held["owner"].append((doc, key, len(first)))
                     size += len(first)
-                if size > 1 << 20:
-                    yield packed(parts)
-                    parts, size = [], 0
-            if parts:
-                yield packed(parts)
-
-    def packed(parts: list[tuple]) -> pa.RecordBatch:
-        anchor, before, after, context, first, more, doc, key = (np.concatenate(x) for x in zip(*parts, strict=True))
-        shard, batch = (anchor % np.uint64(shards)).astype(np.int64), np.searchsorted(cuts, doc, "right")
-        group = shard * (len(cuts) + 1) + batch
+                    if size >= HELD_ENTRIES:
+                        yield packed(held)
+                        held, size = defaultdict(list), 0
+        if size:
+            yield packed(held)
+
+    def packed(held: dict[str, list]) -> pa.RecordBatch:
+        """Empties ``held`` column by column, so that its entries are not in memory twice."""
+        group = np.concatenate(held.pop("group"))
         order = np.argsort(group, kind="stable")
-        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-        columns = {
-            "before": (before >> np.uint64(32)).astype(np.uint32),
-            "after": (after >> np.uint64(32)).astype(np.uint32),
-            "context": context,
-            "first": first.astype(np.uint32),
-            "more": more.astype(np.uint32),
-            "doc": doc,
-            "key": key,
-        }
-        out = {"shard": group[order][starts] // (len(cuts) + 1), "batch": group[order][starts] % (len(cuts) + 1)}
-        for name, values in columns.items():
-            out[name] = pa.array([x.tobytes() for x in np.split(values[order], starts[1:])], pa.binary())
+        group = group[order]
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        out = {"shard": group[starts] // (len(cuts) + 1), "batch": group[starts] % (len(cuts) + 1)}
+        doc, key, count = (np.array(x, np.int64) for x in zip(*held.pop("owner"), strict=True))
+        for name in KINDS:
+            values = np.repeat(doc if name == "doc" else key, count) if name in ("doc", "key") else np.concatenate(held.pop(name))
+            ends = np.append(starts, len(order)) * values.itemsize
+            out[name] = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values[order])])
         return pa.RecordBatch.from_pydict(out)
 
     return scan
@@ -203,9 +206,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats(raw: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Those of the passages starting at ``at`` that a smaller id in ``doc`` has as well."""
-    passages = np.lib.stride_tricks.sliding_window_view(raw, LONG)[at]
+    eights = np.lib.stride_tricks.sliding_window_view(raw, 8)
     # Big-endian numbers sort as the bytes do; the last one overlaps.
-    parts = [np.ascontiguousarray(passages[:, k : k + 8]).view(">u8").ravel().astype(np.uint64) for k in (*range(0, LONG - 8, 8), LONG - 8)]
+    parts = [eights[at + k].view(">u8").ravel().astype(np.uint64) for k in (*range(0, LONG - 8, 8), LONG - 8)]
     order = np.lexsort((doc, *reversed(parts)))
     differs = np.zeros(max(0, len(order) - 1), bool)
     for part in parts:
@@ -283,7 +286,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its spans."""
-    for b in batches:
+    for b in (b.slice(at, CUT_ROWS) for b in batches for at in range(0, b.num_rows, CUT_ROWS)):
         kept, removed, runs = [], [], []
         for text, spans in zip(b["text"], b["spans"].to_pylist(), strict=True):
             raw = text.as_buffer().to_pybytes()

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -115,3 +116,17 @@ def test_popular_texts_are_compared_in_rounds(monkeypatch):
 
 def test_a_run_of_blanks_makes_few_entries():
     assert len(repeats.entries(np.full(100_000, 32, np.uint8))[0]) < 50
+
+
+@pytest.mark.parametrize("documents", [1, 300])
+def test_entries_are_handed_on_before_they_fill_the_memory(documents):
+    text = np.random.default_rng(1).integers(97, 123, 12_000_000 // documents, np.uint8).tobytes()
+    numbers = pa.array(range(documents), pa.int64())
+    rows = pa.RecordBatch.from_pydict({"doc": numbers, "text_key": numbers, "text": pa.array([text] * documents, pa.binary())})
+    tracemalloc.start()
+    try:
+        made = sum(len(x) // 8 for b in repeats._deal(4, [5])(iter([rows])) for x in b["context"].to_pylist())
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert made > 600_000 and most < (130 if documents == 1 else 50) << 20
