@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.session import computed_once
 from keyline.sources.feeds import has_nulls
 from keyline.streaming.arrival import write_batch
 from keyline.streaming.replay import LATE_ROW_MARKER
@@ -48,13 +50,15 @@ class EventOrder:
 
     Rows without a key or time are dropped, but their times move the watermark.  A row behind the watermark is
     an error, as the result would differ from that of the stored tables.  ``first`` are rows to remember from
-    the start, and ``write`` takes a micro-batch's result and number.
+    the start, and ``write`` takes a micro-batch's result and number.  With ``prepare`` the step gets what that
+    makes of the rows and ``until``, computed once for both the result and the rows to remember.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, keys: Sequence[str], time_col: str, lateness: int, step: Step,
-                 write: Callable[[DataFrame, int], None], first: DataFrame | None = None):
+                 write: Callable[[DataFrame, int], None], first: DataFrame | None = None,
+                 prepare: Callable[[DataFrame, Column], DataFrame] | None = None):
         self.spark, self.keys, self.time_col, self.lateness = spark, list(keys), time_col, lateness
-        self.step, self.write, self.first = step, write, first
+        self.step, self.write, self.first, self.prepare = step, write, first, prepare
         self.waiting, self.remembered, self.newest = (posixpath.join(checkpoint, n) for n in ("waiting", "remembered", "newest"))
 
     def _newest_before(self, number: int) -> int | None:
@@ -79,8 +83,11 @@ class EventOrder:
         ready = rows.where(micros < until)
         if known is not None:
             ready = known.unionByName(ready, allowMissingColumns=True)
-        result, keep = self.step(ready, *(F.timestamp_micros(F.lit(t)) for t in (since, until)))
-        self.write(result, number)
-        write_batch(keep, self.remembered, number)
+        bounds = [F.timestamp_micros(F.lit(t)) for t in (since, until)]
+        prepared = nullcontext(ready) if self.prepare is None else computed_once(self.prepare(ready, bounds[1]))
+        with prepared as ready:
+            result, keep = self.step(ready, *bounds)
+            self.write(result, number)
+            write_batch(keep, self.remembered, number)
         write_batch(rows.where(micros >= until), self.waiting, number)
         write_batch(self.spark.range(1).select(F.lit(newest).cast("long").alias("newest")), self.newest, number)

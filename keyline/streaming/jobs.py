@@ -114,7 +114,7 @@ def _needed_lateness(run: Replay, time_cols: dict[str, str]) -> int:
 
 
 def _event_order(spark, base_dir, job, feeds: list[Feed], keys, step: Step, lateness: str | None, first: DataFrame | None = None,
-                 updates: StructType | None = None) -> Replay:
+                 updates: StructType | None = None, prepare: Callable[[DataFrame, Column], DataFrame] | None = None) -> Replay:
     """Run ``step`` on the feeds' rows in event order (``keyline.streaming.event_order``).
 
     Rows carry their table's name as ``feed``.  Results are appended to the output folder, or with a schema in
@@ -131,7 +131,7 @@ def _event_order(spark, base_dir, job, feeds: list[Feed], keys, step: Step, late
         else:
             KeyedTable(run.out, keys, updates).apply(result, number)
 
-    order = EventOrder(spark, run.checkpoint, keys, time_col, bound, step, write, first)
+    order = EventOrder(spark, run.checkpoint, keys, time_col, bound, step, write, first, prepare)
 
     def build():
         rows = [f.project(run.stream(f.table)).withColumn("feed", F.lit(f.table)) for f in feeds]
@@ -169,17 +169,24 @@ PAYMENT_OUT = _s(("outcome", StringType()), ("order_id", StringType()),
                  ("message", StringType()))
 
 
+def _ended(annotated: DataFrame) -> DataFrame:
+    """The rows of matched timelines that pairs, timeouts and waiting events are taken from, without what these don't need."""
+    return annotated.where("_paired or _expired").drop("_o", "_next", "_runpos")
+
+
 def _match_shipments(spark, base_dir, lateness, since=None, first=None) -> Replay:
     def project(d: DataFrame, *columns: str) -> DataFrame:
         return (d if since is None else d.where(F.col("event_ts") >= F.lit(since))).select("order_id", "event_ts", "event_id", *columns)
 
-    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
-        annotated = orders.match_shipments(rows.where("feed = 'order_feed'"), rows.where("feed = 'shipment_feed'"))
+    def match(rows: DataFrame, until: Column) -> DataFrame:
+        return _ended(orders.match_shipments(rows.where("feed = 'order_feed'"), rows.where("feed = 'shipment_feed'")))
+
+    def step(annotated: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
         waiting = orders.waiting_for_shipment(annotated)
         return orders.shipment_pair_rows(annotated), waiting.withColumn("feed", F.concat("side", F.lit("_feed"))).drop("side")
 
     feeds = [Feed("order_feed", lambda d: project(d, "channel")), Feed("shipment_feed", lambda d: project(d, "shipment_id"))]
-    return _event_order(spark, base_dir, "order_shipment_matching", feeds, ["order_id"], step, lateness, first)
+    return _event_order(spark, base_dir, "order_shipment_matching", feeds, ["order_id"], step, lateness, first, prepare=match)
 
 
 def order_shipment_matching_stream(spark: SparkSession, base_dir: str,
@@ -220,6 +227,13 @@ def stored_waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select("order_id", F.regexp_replace("feed", "_feed$", "").alias("side"), "event_id", "event_ts")
 
 
+def waiting_differences(held: DataFrame, left: DataFrame) -> DataFrame:
+    """Waiting events that only a stream's state (``held``) or only a batch run (``left``) has, with where they were ``found``."""
+    both = held.withColumn("more", F.lit(1)).unionByName(left.withColumn("more", F.lit(-1)))
+    more = both.groupBy(*WAITING_COLUMNS).agg(F.sum("more").alias("more")).where("more != 0")
+    return more.select(*WAITING_COLUMNS, F.when(F.col("more") > 0, "only in state").otherwise("only in batch").alias("found"))
+
+
 def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str | None = None) -> DataFrame:
     """The events that the stopped order-shipment stream still holds as waiting.
 
@@ -229,8 +243,7 @@ def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str | None
     held = stored_waiting(spark, _match_shipments(spark, base_dir, lateness).checkpoint)
     feeds = [orders.clean_orders(spark, base_dir, t, once=False) for t in ("order_feed", "shipment_feed")]
     left = orders.waiting_for_shipment(orders.match_shipments(*feeds)).select(*WAITING_COLUMNS)
-    held_only, left_only = held.exceptAll(left), left.exceptAll(held)
-    wrong = held_only.withColumn("found", F.lit("only in state")).unionByName(left_only.withColumn("found", F.lit("only in batch")))
+    wrong = waiting_differences(held, left)
     unpaid = stored_waiting(spark, _match_payments(spark, base_dir, 60.0, lateness).checkpoint)
     wrong = wrong.unionByName(unpaid.withColumn("found", F.lit("in payment state"))).limit(20).collect()
     if wrong:
@@ -241,18 +254,21 @@ def waiting_state_audit(spark: SparkSession, base_dir: str, lateness: str | None
 def _match_payments(spark, base_dir, timeout_s, lateness) -> Replay:
     columns = ["order_id", "event_ts", "event_id"]
 
-    def step(rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+    def match(rows: DataFrame, until: Column) -> DataFrame:
         annotated = orders.match_payments(rows.where("feed = 'order_feed'"), rows.where("feed = 'payment_feed'"), timeout_s)
         # The key's last event waits on while rows may still come that are in time for it.
         waits = F.col("_next").isNull() & ~F.col("_paired") & (F.col("_t") + seconds_interval(timeout_s) > until)
+        return _ended(annotated.withColumn("_waits", waits))
+
+    def step(annotated: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
         order = F.col("_side") == 0
-        left = annotated.where(waits).select(
-            "order_id", F.col("_t").alias("event_ts"), F.col("_o.event_id").alias("event_id"), F.col("_l.channel").alias("channel"),
+        left = annotated.where("_waits").select(
+            "order_id", F.col("_t").alias("event_ts"), F.coalesce("_l.event_id", "_r.event_id").alias("event_id"), F.col("_l.channel").alias("channel"),
             F.col("_r.payment_id").alias("payment_id"), F.when(order, "order_feed").otherwise("payment_feed").alias("feed"))
-        return orders.payment_outcome_rows(annotated.where(~waits), timeout_s).select(*orders.OUTCOME_COLUMNS), left
+        return orders.payment_outcome_rows(annotated.where("not _waits"), timeout_s).select(*orders.OUTCOME_COLUMNS), left
 
     feeds = [_feed("order_feed", *columns, "channel"), _feed("payment_feed", *columns, "payment_id")]
-    return _event_order(spark, base_dir, "order_payment_matching", feeds, ["order_id"], step, lateness)
+    return _event_order(spark, base_dir, "order_payment_matching", feeds, ["order_id"], step, lateness, prepare=match)
 
 
 def order_payment_matching_stream(spark: SparkSession, base_dir: str, timeout_s: float = 60.0,

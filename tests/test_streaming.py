@@ -145,3 +145,30 @@ def test_stream_equals_batch_on_the_stored_feeds(spark, sf0001, stream, batch):
 
 def test_replayed_table_equals_the_stored_one(spark, sf0001):
     assert _same(jobs.table_replay_roundtrip(spark, sf0001), read_table(spark, sf0001, "order_feed"))
+
+
+@pytest.mark.parametrize("stream, taken", [
+    (jobs.order_shipment_matching_stream, ["shipment_pair_rows", "waiting_for_shipment"]),
+    (jobs.order_payment_matching_stream, ["payment_outcome_rows"]),
+], ids=["shipments", "payments"])
+def test_a_micro_batch_is_matched_once(spark, sf0001, monkeypatch, stream, taken):
+    kept, before = [], len(spark.sparkContext._jsc.getPersistentRDDs())
+    for name in taken:
+        def watched(annotated, *rest, take=getattr(orders, name)):
+            kept.append("InMemoryRelation" in annotated._jdf.queryExecution().withCachedData().toString())
+            return take(annotated, *rest)
+        monkeypatch.setattr(orders, name, watched)
+    stream(spark, sf0001)
+    assert kept and all(kept)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
+def test_differences_of_waiting_events(spark):
+    # Made up for the test: one event on both sides, one with another time, one without a time.
+    schema, day = "order_id string, side string, event_id long, event_ts timestamp", dt.datetime(2026, 1, 1)
+    held = spark.createDataFrame([("a", "order", 1, day), ("b", "order", 2, day), ("c", "shipment", 3, None)], schema)
+    left = spark.createDataFrame([("a", "order", 1, day), ("b", "order", 2, day + dt.timedelta(1)), ("c", "shipment", 3, None)], schema)
+    found = jobs.waiting_differences(held, left)
+    assert {(r.order_id, r.event_ts, r.found) for r in found.collect()} == {("b", day, "only in state"), ("b", day + dt.timedelta(1), "only in batch")}
+    assert not jobs.waiting_differences(held, held).count()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
