order_shipment_handover: match the history once for pairs and waiting events

Symptom: The handover matched all events before the cutover twice, once to write the pairs and once to write the events still waiting.
Evidence: Over the sf0.1 feeds it read 2,474,487 rows, wrote 16 MB of shuffle and took 0.03 GB of disk.
Fix: The history's matches are computed once and kept on the executors' disks until both tables are written. Rows kept this way now have their small partitions merged by adaptive execution, also in the matching streams.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 1110 s, shuffle 2.15 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 7.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6041 -> 4643 s, shuffle 24.47 -> 14.32 GB, spill 1.26 -> 0.61 GB, read 57.32 -> 50.18 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 1711 -> 1745 MB; with hot keys, at 1 GB of input CPU 1243 -> 1136 s, shuffle 2.15 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 7.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -46,8 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` for several writes: the first one computes them, the others read them from the executors' disks."""
-    rows = rows.persist(StorageLevel.DISK_ONLY)
+    """``rows`` for several writes: the first one computes them, the others read them from the executors' disks.
+
+    Adaptive execution merges their small partitions, as it does when they are written straight away.
+    """
+    conf, key = rows.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        conf.set(key, before)
     try:
         yield rows
     finally:

@@ -35,6 +35,7 @@ from pyspark.sql.types import (
 from keyline.functions.maps import put_entry, sorted_map
 from keyline.operators.timeline import seconds_interval
 from keyline.plans import comments, credentials, devices, kv, orders, students
+from keyline.session import computed_once
 from keyline.sources.feeds import distinct_events, read_table
 from keyline.sources.schemas import SCHEMAS
 from keyline.streaming.arrival import write_batch
@@ -204,9 +205,9 @@ def order_shipment_handover(spark: SparkSession, base_dir: str, lateness: str |
     """
     root = work_dir(spark, "shipment_handover")
     past = [orders.clean_orders(spark, base_dir, t, once=False).where(F.col("event_ts") < F.lit(cutover)) for t in ("order_feed", "shipment_feed")]
-    annotated = orders.match_shipments(*past)
-    orders.shipment_pair_rows(annotated).write.parquet(posixpath.join(root, "history"))
-    orders.waiting_for_shipment(annotated).write.parquet(posixpath.join(root, "waiting"))
+    with computed_once(_ended(orders.match_shipments(*past))) as annotated:
+        orders.shipment_pair_rows(annotated).write.parquet(posixpath.join(root, "history"))
+        orders.waiting_for_shipment(annotated).write.parquet(posixpath.join(root, "waiting"))
     waiting = spark.read.parquet(posixpath.join(root, "waiting")).select(
         "order_id", "event_ts", "event_id", "shipment_id", F.concat("side", F.lit("_feed")).alias("feed"))
     live = _appended(spark, _match_shipments(spark, base_dir, lateness, cutover, waiting), SHIPMENT_OUT)

@@ -150,8 +150,9 @@ def test_replayed_table_equals_the_stored_one(spark, sf0001):
 @pytest.mark.parametrize("stream, taken", [
     (jobs.order_shipment_matching_stream, ["shipment_pair_rows", "waiting_for_shipment"]),
     (jobs.order_payment_matching_stream, ["payment_outcome_rows"]),
-], ids=["shipments", "payments"])
-def test_a_micro_batch_is_matched_once(spark, sf0001, monkeypatch, stream, taken):
+    (jobs.order_shipment_handover, ["shipment_pair_rows", "waiting_for_shipment"]),
+], ids=["shipments", "payments", "handover"])
+def test_events_are_matched_once(spark, sf0001, monkeypatch, stream, taken):
     kept, before = [], len(spark.sparkContext._jsc.getPersistentRDDs())
     for name in taken:
         def watched(annotated, *rest, take=getattr(orders, name)):
