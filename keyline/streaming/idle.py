idle_key_archiving: read each span's rows and stored entries once

Symptom: Every span of the change log was read and freed of copies again for each table it fills, and so were the live and archived entries of all earlier spans.
Evidence: Over the sf0.1 feed it read 4,077,272 rows and wrote 30 MB of shuffle for 10,517 rows of output, at 2,280 CPU seconds a GB.
Fix: A span's distinct rows, and the entries that it needs from before, are computed once and kept on the executors' disks until the span is handled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1641 -> 1246 s, shuffle 3.84 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.44 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 208 -> 122 MB; at 6 GB of input CPU 4149 -> 2971 s, shuffle 29.21 -> 20.76 GB, spill 0.00 -> 0.00 GB, read 27.97 -> 20.68 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 285 -> 206 MB; with hot keys, at 1 GB of input CPU 1525 -> 1385 s, shuffle 3.49 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.12 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 143 -> 111 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyline.operators.running import running_scan
 from keyline.plans.kv import entry_ops, kv_events
 from keyline.plans.snapshots import entries_at
+from keyline.session import computed_once
 from keyline.streaming.arrival import ArrivalReplay, write_batch
 from keyline.streaming.replay import work_dir
 
@@ -52,38 +53,43 @@ def idle_key_archiving(spark: SparkSession, base_dir: str, idle: dt.timedelta =
     idle_us = int(idle.total_seconds() * 1_000_000)
     slot = F.floor(F.unix_micros("event_ts") / idle_us).alias("slot")
 
+    def entries_before(rows: DataFrame, number: int) -> DataFrame:
+        """Live entries, and the archived ones of keys that ``rows`` use again; only the latter have ``archived_at``."""
+        if not run.rows_before(number):
+            return spark.createDataFrame([], HELD)
+        before = spark.read.schema(HELD).parquet(held).where(F.col("batch") < number)
+        latest = max(n for n in range(number) if min(run.sizes) + n in run.sizes)
+        live = before.where((F.col("batch") == latest) & F.col("archived_at").isNull())
+        gone = spark.read.schema(RESTORED).parquet(restored).where(F.col("batch") < number)
+        away = before.where("archived_at is not null and restored_at is null").join(gone, ["rec_key", "last_used_at"], "left_anti")
+        return live.unionByName(away.join(rows.select("rec_key").distinct(), "rec_key", "left_semi"))
+
     def handle(rows: DataFrame, number: int) -> None:
-        rows = rows.select(*COLUMNS).dropDuplicates(["event_id"])
-        clock = rows.agg(F.max("event_ts")).first()[0]
-        live = back = spark.createDataFrame([], HELD)
-        if run.rows_before(number):
-            before = spark.read.schema(HELD).parquet(held).where(F.col("batch") < number)
-            latest = max(n for n in range(number) if min(run.sizes) + n in run.sizes)
-            live = before.where((F.col("batch") == latest) & F.col("archived_at").isNull())
-            gone = spark.read.schema(RESTORED).parquet(restored).where(F.col("batch") < number)
-            away = before.where("archived_at is not null and restored_at is null").join(gone, ["rec_key", "last_used_at"], "left_anti")
-            back = away.join(rows.select("rec_key").distinct(), "rec_key", "left_semi")
-        first = rows.groupBy("rec_key").agg(F.min("event_ts").alias("back_at"))
-        write_batch(back.select("rec_key", "last_used_at").distinct().join(first, "rec_key"), restored, number)
-
-        known = live.unionByName(back).select(*COLUMNS)
-        state = F.when(F.col("op") != "get", F.struct("op", "rec_value", "amount"))
-        told = running_scan(rows.unionByName(known), ["rec_key", "map_key"], ["event_ts", "event_id"], "event_ts", {"now": ("last", state)})
-        put = F.coalesce(F.col("now.op") == "put", F.lit(False))
-        write_batch(told.where("op = 'get'").select(
-            "event_id", "rec_key", "map_key", put.alias("found"), F.when(put, F.col("now.rec_value")).alias("value"),
-            F.when(put, F.col("now.amount")).alias("amount")), answered, number)
-
-        carried = live.select("rec_key", F.col("last_used_at").alias("event_ts")).distinct()
-        stretches = _stretches(rows.select("rec_key", "event_ts").unionByName(carried).select("rec_key", "event_ts", slot), idle_us)
-        since = entry_ops(rows).select("*", slot).join(stretches.select("rec_key", "slot", F.col("nth").alias("since")), ["rec_key", "slot"])
-        changes = since.drop("slot").unionByName(known.withColumn("since", F.lit(0).cast("long")))
-        entries = entries_at(changes, stretches.groupBy("rec_key").agg(F.max("nth").alias("last")))
-        ends = stretches.where("ends").select("rec_key", "nth", "last_used_at", F.col("next_use").alias("restored_at"))
-        due = F.timestamp_micros(F.unix_micros("last_used_at") + idle_us)
-        write_batch(entries.join(ends, ["rec_key", "nth"]).select(
-            "rec_key", "map_key", "event_ts", "event_id", F.lit("put").alias("op"), F.col("value").alias("rec_value"), "amount",
-            "last_used_at", F.when(due <= F.lit(clock), due).alias("archived_at"), "restored_at"), held, number)
+        with (computed_once(rows.select(*COLUMNS).dropDuplicates(["event_id"])) as rows,
+              computed_once(entries_before(rows, number).select(*COLUMNS, "last_used_at", "archived_at")) as stored):
+            clock = rows.agg(F.max("event_ts")).first()[0]
+            live, back = stored.where("archived_at is null"), stored.where("archived_at is not null")
+            first = rows.groupBy("rec_key").agg(F.min("event_ts").alias("back_at"))
+            write_batch(back.select("rec_key", "last_used_at").distinct().join(first, "rec_key"), restored, number)
+
+            known = stored.select(*COLUMNS)
+            state = F.when(F.col("op") != "get", F.struct("op", "rec_value", "amount"))
+            told = running_scan(rows.unionByName(known), ["rec_key", "map_key"], ["event_ts", "event_id"], "event_ts", {"now": ("last", state)})
+            put = F.coalesce(F.col("now.op") == "put", F.lit(False))
+            write_batch(told.where("op = 'get'").select(
+                "event_id", "rec_key", "map_key", put.alias("found"), F.when(put, F.col("now.rec_value")).alias("value"),
+                F.when(put, F.col("now.amount")).alias("amount")), answered, number)
+
+            carried = live.select("rec_key", F.col("last_used_at").alias("event_ts")).distinct()
+            stretches = _stretches(rows.select("rec_key", "event_ts").unionByName(carried).select("rec_key", "event_ts", slot), idle_us)
+            since = entry_ops(rows).select("*", slot).join(stretches.select("rec_key", "slot", F.col("nth").alias("since")), ["rec_key", "slot"])
+            changes = since.drop("slot").unionByName(known.withColumn("since", F.lit(0).cast("long")))
+            entries = entries_at(changes, stretches.groupBy("rec_key").agg(F.max("nth").alias("last")))
+            ends = stretches.where("ends").select("rec_key", "nth", "last_used_at", F.col("next_use").alias("restored_at"))
+            due = F.timestamp_micros(F.unix_micros("last_used_at") + idle_us)
+            write_batch(entries.join(ends, ["rec_key", "nth"]).select(
+                "rec_key", "map_key", "event_ts", "event_id", F.lit("put").alias("op"), F.col("value").alias("rec_value"), "amount",
+                "last_used_at", F.when(due <= F.lit(clock), due).alias("archived_at"), "restored_at"), held, number)
 
     run.run(handle, spans)
     if not run.sizes:
